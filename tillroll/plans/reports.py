@@ -179,35 +179,42 @@ def contribution_percent(purchases: DataFrame) -> DataFrame:
     ).withColumn(SHARE_COLUMN, percent_of(F.col("PART"), F.col("TOTAL")))
 
 
-def subcategory_contribution(purchases: DataFrame, k: int = 5) -> DataFrame:
-    """Report 2: each store's top ``k`` sub-categories by discounted sales and their share.
+def contribution_from_sales(store_subcategory_sales: DataFrame, k: int = 5) -> DataFrame:
+    """Report 2 from the (store, sub-category) sales aggregate of named stores.
 
-    ``STORE_NAME, SUB_CATEGORY, INDIVIDUAL_ITEM_TOTAL_PRICE`` (list-price sales),
-    ``TOTAL_REVENUE`` (the store's discounted total over all its sub-categories) and
-    ``REVENUE_CONTRIBUTION_BY_PCT = floor(discounted * 100 / total)``.
-
-    One aggregate per (store, sub-category); the store total is a window sum over those
-    already-aggregated rows, so the purchases are scanned and shuffled once. The null store is
-    filtered out before the aggregate, as the reference's equi-join drops it.
+    The store total is a window sum over the already-aggregated rows of the store, taken in
+    the same window as the ranking, so no second aggregate or join is needed.
     """
-    sales = agg_store_subcategory_sales(purchases.where(F.col("STORE_NAME").isNotNull()))
     w = Window.partitionBy("STORE_NAME")
-    ranked = sales.select(
+    ranked = store_subcategory_sales.select(
         "*",
         F.sum("INDIVIDUAL_ITEM_TOTAL_SALE_DISCOUNTED_PRICE").over(w).alias("TOTAL_REVENUE"),
         F.row_number().over(w.orderBy(*[o.window_column() for o in SUBCATEGORY_ORDER])).alias("__rank"),
     )
+    share = percent_of(F.col("INDIVIDUAL_ITEM_TOTAL_SALE_DISCOUNTED_PRICE"), F.col("TOTAL_REVENUE"))
     return ranked.where(F.col("__rank") <= F.lit(int(k))).select(
         "STORE_NAME",
         "SUB_CATEGORY",
         "INDIVIDUAL_ITEM_TOTAL_PRICE",
         "TOTAL_REVENUE",
-        percent_of(F.col("INDIVIDUAL_ITEM_TOTAL_SALE_DISCOUNTED_PRICE"), F.col("TOTAL_REVENUE")).alias(
-            SHARE_COLUMN
-        ),
+        share.alias(SHARE_COLUMN),
     )
 
 
+def subcategory_contribution(purchases: DataFrame, k: int = 5) -> DataFrame:
+    """Report 2: each store's top ``k`` sub-categories by discounted sales and their share.
+
+    ``STORE_NAME, SUB_CATEGORY, INDIVIDUAL_ITEM_TOTAL_PRICE`` (list-price sales),
+    ``TOTAL_REVENUE`` (the store's discounted total over all its sub-categories) and
+    ``REVENUE_CONTRIBUTION_BY_PCT = floor(discounted * 100 / total)``.
+
+    Purchases are aggregated and shuffled once. The null store is filtered out before the
+    aggregate, as an equi-join on the store name would drop it.
+    """
+    named = purchases.where(F.col("STORE_NAME").isNotNull())
+    return contribution_from_sales(agg_store_subcategory_sales(named), k)
+
+
 # Top item ------------------------------------------------------------------------------
 
 
