@@ -116,7 +116,7 @@ def csv_files_as_lines(spark: SparkSession, path: str) -> DataFrame:
     Each file is read whole by one task (files are uploads, not bulk exports); files are
     spread over all tasks.
     """
-    files = spark.read.option("wholetext", "true").text(path).select(
+    files = spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_path").alias("file_name"), "value"
     )
     return split_file_text(files)
