@@ -49,17 +49,20 @@ def agg_distinct_customers(purchases: DataFrame) -> DataFrame:
     )
 
 
-# Relative standard deviation of the distinct-customer sketch. 2% keeps 95% of estimates
-# within about 4% and costs about 3 KB of sketch per group and map task.
-APPROX_RSD = 0.02
+# Sketch size of the distinct-customer estimate: 2^12 buckets, about 1.6% standard error.
+# Small groups stay in the sketch's list mode, which is exact up to hash collisions of
+# 26-bit coupons, so counts of a few customers come out right.
+SKETCH_LG_K = 12
 
 
-def approx_distinct_customers(purchases: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
-    """Estimated distinct users per (state, item) with a HyperLogLog++ sketch.
+def approx_distinct_customers(purchases: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Estimated distinct users per (state, item) with a mergeable HLL sketch.
 
-    One shuffle of fixed-size sketches instead of the (state, item, user) triples the exact
-    count moves; repeats never change a sketch and an all-null group estimates 0.
+    One shuffle of compact per-group sketches instead of the (state, item, user) triples the
+    exact count moves. Repeats never change a sketch, nulls are skipped, and an all-null group
+    estimates 0.
     """
+    sketch = F.hll_sketch_agg(F.col("USER_ID"), lg_k)
     return purchases.groupBy("STORE_STATE", "RECEIPT_DESCRIPTION").agg(
-        F.approx_count_distinct("USER_ID", rsd).alias("CUSTOMER_COUNT")
+        F.hll_sketch_estimate(sketch).alias("CUSTOMER_COUNT")
     )
