@@ -91,3 +91,13 @@ def test_state_with_one_store_is_best_and_least(edge):
     perf = R.store_performance(recent_purchases(*edge, 1)).where(F.col("STORE_STATE") == "Other")
     assert sorted(r.KIND for r in perf.collect()) == ["best", "least"]
     assert {r.STORE_NAME for r in perf.collect()} == {"Dogwood"}
+
+
+@pytest.mark.parametrize("probe_size", [1, 2, 1024])
+def test_anchor_probe_and_fallback_agree(spark, edge, probe_size):
+    receipts, items = edge
+    # With a probe of one receipt only r10, which has no lines, is probed: the full
+    # semi-join decides. Larger probes find r01.
+    anchor = P.anchor_date(receipts, items, probe_size)
+    (row,) = spark.range(1).select(anchor.alias("a")).collect()
+    assert row.a == datetime(2021, 6, 30, 0, 0, 0)

@@ -43,7 +43,7 @@ def latest_purchase_date(receipts: DataFrame, items: DataFrame) -> DataFrame:
 
     Receipts without lines do not move the anchor. The line side is reduced to distinct ids
     before the shuffle (map-side partial aggregation), and only the id and date of receipts
-    travel, so this costs one narrow shuffle next to the main join.
+    travel. :func:`anchor_date` gives the same value without any shuffle in almost all cases.
     """
     with_lines = items.select(F.col("REWARDS_RECEIPT_ID").alias("RECEIPT_ID")).distinct()
     return (
@@ -53,30 +53,57 @@ def latest_purchase_date(receipts: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
+# Number of latest receipts probed for lines when resolving the anchor date.
+ANCHOR_PROBE_SIZE = 1024
+
+
+def anchor_date(receipts: DataFrame, items: DataFrame, probe_size: int = ANCHOR_PROBE_SIZE) -> Column:
+    """The anchor of :func:`latest_purchase_date` as a column, resolved without a shuffle.
+
+    The ``probe_size`` latest receipts (a per-task top-k, so at most that many rows leave
+    each task) are broadcast and semi-joined against the line ids in one map-only pass. If
+    any of them has lines, the latest of those is the anchor: every receipt outside the
+    probe is no later than all receipts inside it. Only when none has lines does the plan
+    fall back to the full semi-join, as a scalar subquery.
+
+    The probe runs one small Spark job when this is called; the anchor then enters the plan
+    as a literal.
+    """
+    latest = (
+        receipts.where(F.col("RECEIPT_PURCHASE_DATE").isNotNull())
+        .select("RECEIPT_ID", "RECEIPT_PURCHASE_DATE")
+        .orderBy(F.col("RECEIPT_PURCHASE_DATE").desc())
+        .limit(int(probe_size))
+    )
+    line_ids = items.select(F.col("REWARDS_RECEIPT_ID").alias("RECEIPT_ID"))
+    probed = line_ids.join(F.broadcast(latest), "RECEIPT_ID", "inner").agg(
+        F.max(F.unix_micros("RECEIPT_PURCHASE_DATE")).alias("micros")
+    )
+    micros = probed.first()["micros"]
+    if micros is None:
+        return latest_purchase_date(receipts, items).scalar()
+    return F.timestamp_micros(F.lit(micros))
+
+
 def month_age(df: DataFrame, anchor: Column, date_col: str = "RECEIPT_PURCHASE_DATE") -> Column:
     """Rounded age in months of ``date_col`` at ``anchor``, on UTC calendar dates."""
     tz = df.sparkSession.conf.get("spark.sql.session.timeZone")
     return age_in_months(utc_wall_clock(anchor, tz), utc_wall_clock(F.col(date_col), tz))
 
 
-def with_purchase_age(receipts: DataFrame, anchor: DataFrame) -> DataFrame:
-    """Add ``MAX_DATE`` and ``DATE_DIFF`` (rounded month age) to every receipt.
-
-    ``anchor`` is the one-row frame of :func:`latest_purchase_date`; it is planned as a scalar
-    subquery, computed once and inlined, so the receipts are never shuffled for it.
-    """
-    max_date = anchor.scalar()
-    return receipts.withColumn("MAX_DATE", max_date).withColumn(
+def with_purchase_age(receipts: DataFrame, anchor: Column) -> DataFrame:
+    """Add ``MAX_DATE`` (the anchor) and ``DATE_DIFF`` (rounded month age) to every receipt."""
+    return receipts.withColumn("MAX_DATE", anchor).withColumn(
         "DATE_DIFF", month_age(receipts, F.col("MAX_DATE"))
     )
 
 
-def filter_recent_months(receipts: DataFrame, anchor: DataFrame, months: int) -> DataFrame:
-    """Receipts whose rounded month age before the anchor is at most ``months``.
+def filter_recent_months(receipts: DataFrame, anchor: Column, months: int) -> DataFrame:
+    """Receipts whose rounded month age before ``anchor`` is at most ``months``.
 
     Adds ``DATE_DIFF``. Null dates drop out. ``months = 0`` keeps about half a month.
     """
-    aged = receipts.withColumn("DATE_DIFF", month_age(receipts, anchor.scalar()))
+    aged = receipts.withColumn("DATE_DIFF", month_age(receipts, anchor))
     return aged.where(F.col("DATE_DIFF") <= F.lit(int(months)))
 
 

@@ -17,22 +17,28 @@ from tillroll.operators import aggregates as A
 from tillroll.operators import prepare as P
 from tillroll.plans import reports as R
 from tillroll.plans.purchases import recent_purchases as _recent_purchases
-from tillroll.schema import OTHER, RECEIPT_COLUMNS
+from tillroll.schema import (
+    ITEMS_TABLE_SCHEMA,
+    OTHER,
+    RECEIPT_COLUMNS,
+    RECEIPTS_TABLE_SCHEMA,
+    UPLOAD_LINES_SCHEMA,
+)
 from tillroll.sources import uploads as U
 
 MONTHS = 20
 
 
 def receipts_table(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(folder, "receipts.parquet"))
+    return spark.read.schema(RECEIPTS_TABLE_SCHEMA).parquet(os.path.join(folder, "receipts.parquet"))
 
 
 def items_table(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(folder, "receipt_items.parquet"))
+    return spark.read.schema(ITEMS_TABLE_SCHEMA).parquet(os.path.join(folder, "receipt_items.parquet"))
 
 
 def upload_lines_table(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(folder, "upload_lines.parquet"))
+    return spark.read.schema(UPLOAD_LINES_SCHEMA).parquet(os.path.join(folder, "upload_lines.parquet"))
 
 
 def _purchases(spark, folder, months=MONTHS):
@@ -141,7 +147,7 @@ def latest_purchase_date(spark: SparkSession, folder: str) -> DataFrame:
 
 def purchase_age_months(spark: SparkSession, folder: str) -> DataFrame:
     receipts = P.project_receipts(receipts_table(spark, folder))
-    anchor = P.latest_purchase_date(receipts, P.project_items(items_table(spark, folder)))
+    anchor = P.anchor_date(receipts, P.project_items(items_table(spark, folder)))
     return P.with_purchase_age(receipts, anchor).select(
         "RECEIPT_ID", "RECEIPT_PURCHASE_DATE", "MAX_DATE", "DATE_DIFF"
     )
@@ -149,7 +155,7 @@ def purchase_age_months(spark: SparkSession, folder: str) -> DataFrame:
 
 def filter_recent_months(spark: SparkSession, folder: str, months: int = MONTHS) -> DataFrame:
     receipts = P.project_receipts(receipts_table(spark, folder))
-    anchor = P.latest_purchase_date(receipts, P.project_items(items_table(spark, folder)))
+    anchor = P.anchor_date(receipts, P.project_items(items_table(spark, folder)))
     return P.filter_recent_months(receipts, anchor, months).select(*RECEIPT_COLUMNS, "DATE_DIFF")
 
 

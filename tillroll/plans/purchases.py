@@ -1,8 +1,9 @@
 """The recent purchases table every report reads.
 
-Plan shape: the anchor date is a scalar subquery over receipts semi-joined to distinct line
-ids; receipts are aged and filtered against it before the join, lines get their sub-category
-before the join, and the join itself is a plain equi-join left to Spark's planner.
+Plan shape: the anchor date is resolved first by a bounded probe (see
+:func:`tillroll.operators.prepare.anchor_date`); receipts are aged and filtered against it
+before the join, lines get their sub-category before the join, and the join itself is a plain
+equi-join left to Spark's planner (sort-merge at scale, broadcast when a side is small).
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from tillroll.operators.prepare import (
     fill_state,
     filter_recent_months,
     join_receipt_items,
-    latest_purchase_date,
+    anchor_date,
     project_items,
     project_receipts,
     with_subcategory,
@@ -28,7 +29,7 @@ def purchases_with_age(receipts: DataFrame, items: DataFrame, months: int) -> Da
         raise ValueError("months must be zero or more")
     receipts = project_receipts(receipts)
     items = project_items(items)
-    anchor = latest_purchase_date(receipts, items)
+    anchor = anchor_date(receipts, items)
     recent = filter_recent_months(fill_state(receipts), anchor, months)
     lines = with_subcategory(fill_category(items)).drop("CATEGORY")
     return join_receipt_items(recent, lines).select(*PURCHASE_COLUMNS, "DATE_DIFF")

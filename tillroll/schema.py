@@ -110,3 +110,21 @@ TOP_ITEM_SCHEMA = T.StructType(
         T.StructField("CUSTOMER_COUNT", T.LongType()),
     ]
 )
+
+# Stored layouts of the receipt tables, given up front so that reads need no schema pass.
+RECEIPTS_TABLE_SCHEMA = T.StructType(
+    list(RECEIPT_SCHEMA.fields)
+    + [T.StructField("SCANNED_AT", T.TimestampType()), T.StructField("RECEIPT_STATUS", T.StringType())]
+)
+
+ITEMS_TABLE_SCHEMA = T.StructType(
+    [ITEM_SCHEMA.fields[0], T.StructField("ITEM_INDEX", T.IntegerType())] + list(ITEM_SCHEMA.fields[1:])
+)
+
+UPLOAD_LINES_SCHEMA = T.StructType(
+    [
+        T.StructField("file_name", T.StringType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("text", T.StringType()),
+    ]
+)
