@@ -112,3 +112,19 @@ def test_purchases_table_round_trip(spark, scratch, edge):
     assert rows(R.top_item_by_state(back)) == rows(R.top_item_by_state(purchases))
     with pytest.raises(FileExistsError):
         jobs.write_purchases_table(purchases, scratch + "/purchases")
+
+
+def test_cli_rejects_bad_arguments_without_a_session(capsys):
+    from tillroll.cli import main
+
+    assert main(["analytics1", "20", "json", "/tmp/x"]) == 2
+    assert main(["analytics9", "20", "json", "/tmp/x", RECEIPTS, ITEMS]) == 2
+    assert main(["analytics1", "2o", "json", "/tmp/x", RECEIPTS, ITEMS]) == 2
+    assert "invalid arguments" in capsys.readouterr().err
+
+
+def test_cli_runs_a_report(spark, scratch):
+    from tillroll.cli import main
+
+    assert main(["Analytics3", "1", "parquet", scratch + "/top", RECEIPTS, ITEMS]) == 0
+    assert spark.read.parquet(scratch + "/top").count() == 4

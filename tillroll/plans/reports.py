@@ -1,7 +1,7 @@
 """The three reports and their building blocks.
 
 Rankings resolve ties deterministically: by the measure, then by the group's name ascending
-with nulls last. The contract allows any tied row; a fixed choice keeps results repeatable.
+with nulls last. Any tied row would be a correct answer; a fixed choice keeps results repeatable.
 """
 
 from __future__ import annotations

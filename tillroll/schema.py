@@ -1,6 +1,6 @@
-"""Column names and types of the receipt data contract.
+"""Column names and types of receipts, lines, purchases and reports.
 
-The names are the data contract shared with the files users already have, so they are kept
+The names are the ones the receipt export and existing report files use, so they are kept
 exactly as the receipt export spells them.
 """
 

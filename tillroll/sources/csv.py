@@ -2,7 +2,7 @@
 
 Two modes:
 
-* ``infer=True`` reads with Spark's type inference, as the original export was read. It
+* ``infer=True`` reads with Spark's type inference. It
   costs an extra pass over the files and turns all-digit ids into numbers.
 * ``infer=False`` (the default) reads every field as text, selects the wanted columns by
   header name and converts them with ``try_cast``: one pass, no surprise types, and an
