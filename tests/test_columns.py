@@ -1,6 +1,6 @@
 """Scalar rules: sub-category path, half-even rounding, floored share, month age."""
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -65,3 +65,22 @@ def test_percent_of(spark, part, total, expected):
 def test_age_in_months(spark, anchor, date, expected):
     df = spark.createDataFrame([(anchor, date)], "a timestamp, d timestamp")
     assert df.select(age_in_months(F.col("a"), F.col("d")).alias("x")).first().x == expected
+
+
+@pytest.mark.parametrize("months", [0, 1, 7, 20, 31])
+@pytest.mark.parametrize(
+    "anchor",
+    [datetime(2021, 6, 30, 22, 53, 17), datetime(2021, 3, 31), datetime(2020, 2, 29, 12), datetime(2021, 1, 1)],
+)
+def test_window_start_never_cuts_a_kept_row(spark, months, anchor):
+    from tillroll.operators.prepare import window_start_micros
+
+    micros = int(anchor.replace(tzinfo=timezone.utc).timestamp()) * 1_000_000
+    start = window_start_micros(micros, months)
+    # Every hour over the four years before the anchor, and odd seconds near month ends.
+    dates = spark.range(0, 4 * 366 * 24).select(
+        F.timestamp_micros(F.lit(micros) - F.col("id") * 3_600_000_000 - (F.col("id") % 7) * 1_000_000).alias("d")
+    )
+    kept = dates.where(age_in_months(F.timestamp_micros(F.lit(micros)), F.col("d")) <= months)
+    earliest = kept.agg(F.min(F.unix_micros("d")).alias("m")).first().m
+    assert earliest >= start

@@ -6,6 +6,8 @@ inputs and any column order are accepted and a missing column fails at analysis
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,21 +55,19 @@ def latest_purchase_date(receipts: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
-# Number of latest receipts probed for lines when resolving the anchor date.
-ANCHOR_PROBE_SIZE = 1024
+# Number of latest receipts probed for lines when resolving the anchor date. The top-k keeps
+# this many rows per map task and merges them in one task, so it stays small; with a few
+# percent of receipts lacking lines, the fallback is practically never taken.
+ANCHOR_PROBE_SIZE = 32
 
 
-def anchor_date(receipts: DataFrame, items: DataFrame, probe_size: int = ANCHOR_PROBE_SIZE) -> Column:
-    """The anchor of :func:`latest_purchase_date` as a column, resolved without a shuffle.
+def probe_anchor_micros(receipts: DataFrame, items: DataFrame, probe_size: int = ANCHOR_PROBE_SIZE) -> int | None:
+    """Anchor date in epoch microseconds from the ``probe_size`` latest receipts, or None.
 
-    The ``probe_size`` latest receipts (a per-task top-k, so at most that many rows leave
-    each task) are broadcast and semi-joined against the line ids in one map-only pass. If
-    any of them has lines, the latest of those is the anchor: every receipt outside the
-    probe is no later than all receipts inside it. Only when none has lines does the plan
-    fall back to the full semi-join, as a scalar subquery.
-
-    The probe runs one small Spark job when this is called; the anchor then enters the plan
-    as a literal.
+    The latest receipts (a per-task top-k) are broadcast, a bounded side, and semi-joined
+    against the line ids in one map-only pass. If any of them has lines, the latest of those
+    is the anchor: every receipt outside the probe is no later than all receipts inside it.
+    None means no probed receipt has lines and the full semi-join must decide.
     """
     latest = (
         receipts.where(F.col("RECEIPT_PURCHASE_DATE").isNotNull())
@@ -79,12 +79,43 @@ def anchor_date(receipts: DataFrame, items: DataFrame, probe_size: int = ANCHOR_
     probed = line_ids.join(F.broadcast(latest), "RECEIPT_ID", "inner").agg(
         F.max(F.unix_micros("RECEIPT_PURCHASE_DATE")).alias("micros")
     )
-    micros = probed.first()["micros"]
+    return probed.first()["micros"]
+
+
+def anchor_date(receipts: DataFrame, items: DataFrame, probe_size: int = ANCHOR_PROBE_SIZE) -> Column:
+    """The anchor of :func:`latest_purchase_date` as a column, resolved without a shuffle.
+
+    Uses :func:`probe_anchor_micros`; only when the probe finds no lines does the plan fall
+    back to the full semi-join, as a scalar subquery. The probe runs one small Spark job when
+    this is called, and the anchor then enters the plan as a literal.
+    """
+    micros = probe_anchor_micros(receipts, items, probe_size)
     if micros is None:
         return latest_purchase_date(receipts, items).scalar()
     return F.timestamp_micros(F.lit(micros))
 
 
+def anchor_date_and_micros(receipts: DataFrame, items: DataFrame) -> tuple[Column, int | None]:
+    """:func:`anchor_date` together with its value when the probe found it (else None)."""
+    micros = probe_anchor_micros(receipts, items)
+    if micros is None:
+        return latest_purchase_date(receipts, items).scalar(), None
+    return F.timestamp_micros(F.lit(micros)), micros
+
+
+def window_start_micros(anchor_micros: int, months: int) -> int:
+    """A pushable lower bound on purchase dates that can be N months old at the anchor.
+
+    Start of the UTC month ``months + 1`` months before the anchor's month: any earlier date
+    lies at least ``months + 2`` calendar months back, so its month age exceeds
+    ``months + 1`` and the exact test drops it anyway.
+    """
+    anchor = datetime.fromtimestamp(anchor_micros / 1_000_000, tz=timezone.utc)
+    index = anchor.year * 12 + anchor.month - 1 - (int(months) + 1)
+    start = datetime(index // 12, index % 12 + 1, 1, tzinfo=timezone.utc)
+    return int(start.timestamp()) * 1_000_000
+
+
 def month_age(df: DataFrame, anchor: Column, date_col: str = "RECEIPT_PURCHASE_DATE") -> Column:
     """Rounded age in months of ``date_col`` at ``anchor``, on UTC calendar dates."""
     tz = df.sparkSession.conf.get("spark.sql.session.timeZone")
@@ -98,12 +129,19 @@ def with_purchase_age(receipts: DataFrame, anchor: Column) -> DataFrame:
     )
 
 
-def filter_recent_months(receipts: DataFrame, anchor: Column, months: int) -> DataFrame:
+def filter_recent_months(
+    receipts: DataFrame, anchor: Column, months: int, anchor_micros: int | None = None
+) -> DataFrame:
     """Receipts whose rounded month age before ``anchor`` is at most ``months``.
 
-    Adds ``DATE_DIFF``. Null dates drop out. ``months = 0`` keeps about half a month.
+    Adds ``DATE_DIFF``. Null dates drop out. ``months = 0`` keeps about half a month. When
+    the anchor's value is known, a plain date bound implied by the test is added as well, so
+    the Parquet scan can skip row groups and partitions that are too old.
     """
     aged = receipts.withColumn("DATE_DIFF", month_age(receipts, anchor))
+    if anchor_micros is not None:
+        bound = F.timestamp_micros(F.lit(window_start_micros(anchor_micros, months)))
+        aged = aged.where(F.col("RECEIPT_PURCHASE_DATE") >= bound)
     return aged.where(F.col("DATE_DIFF") <= F.lit(int(months)))
 
 

@@ -15,7 +15,7 @@ from tillroll.operators.prepare import (
     fill_state,
     filter_recent_months,
     join_receipt_items,
-    anchor_date,
+    anchor_date_and_micros,
     project_items,
     project_receipts,
     with_subcategory,
@@ -29,8 +29,8 @@ def purchases_with_age(receipts: DataFrame, items: DataFrame, months: int) -> Da
         raise ValueError("months must be zero or more")
     receipts = project_receipts(receipts)
     items = project_items(items)
-    anchor = anchor_date(receipts, items)
-    recent = filter_recent_months(fill_state(receipts), anchor, months)
+    anchor, micros = anchor_date_and_micros(receipts, items)
+    recent = filter_recent_months(fill_state(receipts), anchor, months, micros)
     lines = with_subcategory(fill_category(items)).drop("CATEGORY")
     return join_receipt_items(recent, lines).select(*PURCHASE_COLUMNS, "DATE_DIFF")
 
