@@ -40,6 +40,8 @@ CASES = {
     "store_performance_by_horizon": S.STORE_PERFORMANCE_BY_HORIZON_SQL,
     "store_revenue_ranking": S.STORE_REVENUE_RANKING_SQL,
     "top_items_by_state_k": S.TOP_ITEMS_BY_STATE_K_SQL,
+    "receipts_latest_version": S.RECEIPTS_LATEST_VERSION_SQL,
+    "store_performance_normalized": S.STORE_PERFORMANCE_NORMALIZED_SQL,
 }
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import subcategory, whole_units
 from tillroll.operators import aggregates as A
+from tillroll.operators import cleaning as C
 from tillroll.operators import prepare as P
 from tillroll.plans import reports as R
 from tillroll.plans.purchases import recent_purchases as _recent_purchases
@@ -219,3 +220,15 @@ def sort_by_customer_count(spark: SparkSession, folder: str, months: int = MONTH
 
 def limit_preview(spark: SparkSession, folder: str, months: int = MONTHS) -> DataFrame:
     return R.limit_preview(A.agg_distinct_customers(_purchases(spark, folder, months)))
+
+
+# Cleaning -------------------------------------------------------------------------------
+
+
+def receipts_latest_version(spark: SparkSession, folder: str) -> DataFrame:
+    return C.latest_receipt_versions(receipts_table(spark, folder))
+
+
+def store_performance_normalized(spark: SparkSession, folder: str, months: int = MONTHS) -> DataFrame:
+    receipts = C.normalize_store_names(C.latest_receipt_versions(receipts_table(spark, folder)))
+    return R.store_performance(_recent_purchases(receipts, items_table(spark, folder), months))

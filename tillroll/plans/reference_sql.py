@@ -6,17 +6,19 @@ date, rounding and string functions, not Spark's. Months are 20 and ties are bro
 library breaks them (measure, then name ascending with nulls last).
 """
 
-# Anchor, month age and recent purchases (20 months) as common table expressions.
-_PURCHASES_CTES = """
+
+def _purchase_ctes(receipts: str) -> str:
+    """Anchor, month age and recent purchases (20 months) over the named receipts relation."""
+    return """
 anchor AS (
-  SELECT max(RECEIPT_PURCHASE_DATE) AS MAX_DATE FROM receipts
+  SELECT max(RECEIPT_PURCHASE_DATE) AS MAX_DATE FROM {receipts}
   WHERE RECEIPT_ID IN (SELECT REWARDS_RECEIPT_ID FROM receipt_items)
 ),
 clock AS (
   SELECT r.RECEIPT_ID, r.USER_ID, r.STORE_NAME, r.STORE_CITY, r.STORE_STATE,
          r.RECEIPT_PURCHASE_DATE, r.RECEIPT_TOTAL, r.RECEIPT_ITEM_COUNT, anchor.MAX_DATE,
          timezone('UTC', r.RECEIPT_PURCHASE_DATE) AS d, timezone('UTC', anchor.MAX_DATE) AS a
-  FROM receipts r CROSS JOIN anchor
+  FROM {receipts} r CROSS JOIN anchor
 ),
 aged AS (
   SELECT * EXCLUDE (d, a),
@@ -36,7 +38,10 @@ purchases AS (
          g.DATE_DIFF
   FROM aged g JOIN receipt_items i ON g.RECEIPT_ID = i.REWARDS_RECEIPT_ID
   WHERE g.DATE_DIFF <= 20
-)"""
+)""".format(receipts=receipts)
+
+
+_PURCHASES_CTES = _purchase_ctes("receipts")
 
 _STATE_STORE_REVENUE_CTE = """,
 state_store_revenue AS (
@@ -269,3 +274,28 @@ SELECT nullif(STORE_NAME, '') AS STORE_NAME, nullif(SUB_CATEGORY, '') AS SUB_CAT
        INDIVIDUAL_ITEM_TOTAL_PRICE, TOTAL_REVENUE, REVENUE_CONTRIBUTION_BY_PCT
 FROM (""" + SUBCATEGORY_CONTRIBUTION_SQL + """
 )"""
+
+# Latest version of every receipt by scan time, ties by the other columns.
+RECEIPTS_LATEST_VERSION_SQL = """
+SELECT * EXCLUDE (k) FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY RECEIPT_ID
+    ORDER BY SCANNED_AT DESC NULLS LAST, RECEIPT_STATUS ASC NULLS LAST, RECEIPT_TOTAL ASC NULLS LAST,
+             RECEIPT_PURCHASE_DATE ASC NULLS LAST, USER_ID ASC NULLS LAST, STORE_NAME ASC NULLS LAST,
+             STORE_CITY ASC NULLS LAST, STORE_STATE ASC NULLS LAST, RECEIPT_ITEM_COUNT ASC NULLS LAST) AS k
+  FROM receipts) WHERE k = 1"""
+
+# Report 1 over latest receipt versions with trimmed, upper-cased store names and states.
+STORE_PERFORMANCE_NORMALIZED_SQL = (
+    "WITH latest_receipts AS (" + RECEIPTS_LATEST_VERSION_SQL + """
+),
+normalized_receipts AS (
+  SELECT * EXCLUDE (STORE_NAME, STORE_STATE),
+         nullif(upper(trim(STORE_NAME)), '') AS STORE_NAME,
+         nullif(upper(trim(STORE_STATE)), '') AS STORE_STATE
+  FROM latest_receipts
+),""" + _purchase_ctes("normalized_receipts") + _STATE_STORE_REVENUE_CTE + _BEST_LEAST_CTE + """
+SELECT STORE_STATE, 'best' AS KIND, STORE_NAME, TOTAL_REVENUE FROM ranked_stores WHERE best_rank = 1
+UNION ALL
+SELECT STORE_STATE, 'least' AS KIND, STORE_NAME, TOTAL_REVENUE FROM ranked_stores WHERE least_rank = 1"""
+)
