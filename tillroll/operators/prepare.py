@@ -64,22 +64,27 @@ ANCHOR_PROBE_SIZE = 32
 def probe_anchor_micros(receipts: DataFrame, items: DataFrame, probe_size: int = ANCHOR_PROBE_SIZE) -> int | None:
     """Anchor date in epoch microseconds from the ``probe_size`` latest receipts, or None.
 
-    The latest receipts (a per-task top-k) are broadcast, a bounded side, and semi-joined
-    against the line ids in one map-only pass. If any of them has lines, the latest of those
-    is the anchor: every receipt outside the probe is no later than all receipts inside it.
-    None means no probed receipt has lines and the full semi-join must decide.
+    The latest receipts come from a per-task top-k; their ids (at most ``probe_size``) are
+    looked up in the lines with a literal ``IN`` filter, which the Parquet scan receives as a
+    pushed filter and can answer from row-group statistics. If any probed receipt has lines,
+    the latest of those is the anchor: every receipt outside the probe is no later than all
+    receipts inside it. None means no probed receipt has lines and the full semi-join must
+    decide. Both results brought to the driver are bounded by ``probe_size`` rows.
     """
     latest = (
         receipts.where(F.col("RECEIPT_PURCHASE_DATE").isNotNull())
-        .select("RECEIPT_ID", "RECEIPT_PURCHASE_DATE")
-        .orderBy(F.col("RECEIPT_PURCHASE_DATE").desc())
+        .select("RECEIPT_ID", F.unix_micros("RECEIPT_PURCHASE_DATE").alias("micros"))
+        .orderBy(F.col("micros").desc())
         .limit(int(probe_size))
+        .collect()
     )
-    line_ids = items.select(F.col("REWARDS_RECEIPT_ID").alias("RECEIPT_ID"))
-    probed = line_ids.join(F.broadcast(latest), "RECEIPT_ID", "inner").agg(
-        F.max(F.unix_micros("RECEIPT_PURCHASE_DATE")).alias("micros")
-    )
-    return probed.first()["micros"]
+    ids = sorted({row.RECEIPT_ID for row in latest if row.RECEIPT_ID is not None})
+    if not ids:
+        return None
+    found = items.where(F.col("REWARDS_RECEIPT_ID").isin(ids)).select("REWARDS_RECEIPT_ID").distinct()
+    with_lines = {row.REWARDS_RECEIPT_ID for row in found.collect()}
+    dates = [row.micros for row in latest if row.RECEIPT_ID in with_lines]
+    return max(dates) if dates else None
 
 
 def anchor_date(receipts: DataFrame, items: DataFrame, probe_size: int = ANCHOR_PROBE_SIZE) -> Column:
