@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import rows
@@ -44,23 +45,30 @@ def _write(df, path):
     df.coalesce(1).write.parquet(path)
 
 
-def test_live_reports_equal_batch_with_late_lines(spark, scratch, edge):
+@pytest.mark.parametrize("report", ["store_performance", "subcategory_contribution", "top_item_by_state"])
+@pytest.mark.parametrize("months", [0, 1, 2])
+def test_live_reports_equal_batch_with_late_lines(spark, scratch, edge, report, months):
     receipts, items = edge
     r_in, i_in = scratch + "/r", scratch + "/i"
-    # Lines of some receipts arrive before them, others long after.
+    # Lines of some receipts arrive before them, others long after; the first batch pairs
+    # nothing.
     _write(items.where(F.col("REWARDS_RECEIPT_ID").isin("r08", "r09", "r99")), i_in + "/c0")
-    _write(receipts.where(~F.col("RECEIPT_ID").isin("r01", "r02")), r_in + "/c0")
+    _write(receipts.where(F.col("RECEIPT_ID") == "r99"), r_in + "/c0")
+    _write(receipts.where(~F.col("RECEIPT_ID").isin("r01", "r02", "r99")), r_in + "/c1")
     _write(items.where(~F.col("REWARDS_RECEIPT_ID").isin("r08", "r09", "r99", "r01")), i_in + "/c1")
-    _write(receipts.where(F.col("RECEIPT_ID").isin("r01", "r02")), r_in + "/c1")
+    _write(receipts.where(F.col("RECEIPT_ID").isin("r01", "r02")), r_in + "/c2")
     _write(items.where(F.col("REWARDS_RECEIPT_ID") == "r01"), i_in + "/c2")
     work = scratch + "/live"
+
     def start():
         return live.start_live_report(
-            spark, r_in + "/*", i_in + "/*", RECEIPT_SCHEMA, ITEM_SCHEMA, work, report="store_performance",
-            months=1, available_now=True)
+            spark, r_in + "/*", i_in + "/*", RECEIPT_SCHEMA, ITEM_SCHEMA, work, report=report,
+            months=months, available_now=True)
 
     _run(start)
     _run(start)
-    batch = recent_purchases(receipts, items, 1)
-    assert rows(live.read_live_purchases(spark, work, 1)) == rows(batch)
-    assert rows(live.read_live_report(spark, work)) == rows(R.store_performance(batch))
+    batch = recent_purchases(receipts, items, months)
+    assert rows(live.read_live_purchases(spark, work, months)) == rows(batch)
+    expected = {"store_performance": R.store_performance, "subcategory_contribution": R.subcategory_contribution,
+                "top_item_by_state": R.top_item_by_state}[report](batch)
+    assert rows(live.read_live_report(spark, work)) == rows(expected)

@@ -3,12 +3,22 @@
 A stream-stream inner join pairs every receipt with every line of it, whichever arrives
 first. No watermark is set, on purpose: a line may come long after its receipt and must still
 join, so join state is kept (use the RocksDB state store for large state). Each micro-batch
-of new pairs is written under its batch id, which makes a replayed batch overwrite itself
-instead of counting twice.
+is written under its batch id, which makes a replayed batch overwrite itself instead of
+counting twice.
 
 The N-month window is anchored at the latest joined purchase seen so far, so rows leave the
-window as newer purchases arrive. That makes the window a function of all pairs: after each
-batch the chosen report is recomputed from the pairs table and written under the batch id.
+window as newer purchases arrive. Reports are therefore kept as partial aggregates that still
+carry the purchase time, and the window is applied when the report is refreshed:
+
+* report 1 and report 2 keep sums per key and UTC purchase day, plus per-timestamp sums
+  in files sorted by day, so that one day is found from row-group statistics. The dates a window keeps form an up-set (a later date than a kept one
+  is kept: the rounding threshold is at N + 0.5 and the whole-month rules move ages by less
+  than 0.15), so every day is kept whole or dropped whole except at most one boundary day,
+  read from the per-timestamp sums of that day alone;
+* report 3 keeps the latest purchase per (state, item, user): by the same property a user
+  counts exactly when that latest purchase is in the window.
+
+A refresh reads aggregates, never the pairs, and its cost grows with keys times days.
 """
 
 from __future__ import annotations
@@ -20,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from tillroll.functions import whole_units
 from tillroll.operators.prepare import (
     fill_category,
     fill_state,
@@ -30,7 +41,7 @@ from tillroll.operators.prepare import (
     with_subcategory,
 )
 from tillroll.plans import reports as R
-from tillroll.schema import PURCHASE_COLUMNS, PURCHASE_SCHEMA
+from tillroll.schema import CONTRIBUTION_SCHEMA, PURCHASE_COLUMNS, PURCHASE_SCHEMA, TOP_ITEM_SCHEMA
 
 LIVE_REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "store_performance": R.store_performance,
@@ -73,6 +84,106 @@ def read_live_report(spark: SparkSession, work: str) -> DataFrame:
     return results.where(F.col("batch_id") == latest.scalar()).drop("batch_id")
 
 
+# Partial aggregates per report: grain keys and the sums kept for them.
+_SUM_KEYS = {
+    "store_performance": ("STORE_STATE", "STORE_NAME"),
+    "subcategory_contribution": ("STORE_NAME", "SUB_CATEGORY"),
+}
+_DAY_MICROS = 86_400_000_000
+_EMPTY_SCHEMAS = {
+    "store_performance": "STORE_STATE string, KIND string, STORE_NAME string, TOTAL_REVENUE double",
+    "subcategory_contribution": CONTRIBUTION_SCHEMA,
+    "top_item_by_state": TOP_ITEM_SCHEMA,
+}
+
+
+def _purchase_day(col: str = "RECEIPT_PURCHASE_DATE"):
+    return F.date_from_unix_date(F.floor(F.unix_micros(col) / F.lit(_DAY_MICROS)).cast("int"))
+
+
+def _sums(df: DataFrame, keys) -> list:
+    cols = [F.sum(whole_units(F.col("ITEM_PRICE"))).alias("LIST_SALES")]
+    if "SUB_CATEGORY" in keys:
+        cols.append(F.sum(whole_units(F.col("DISCOUNTED_PRICE"))).alias("DISCOUNTED_SALES"))
+    return cols
+
+
+def _merge(df: DataFrame, keys) -> DataFrame:
+    cols = [F.sum("LIST_SALES").alias("LIST_SALES")]
+    if "DISCOUNTED_SALES" in df.columns:
+        cols.append(F.sum("DISCOUNTED_SALES").alias("DISCOUNTED_SALES"))
+    return df.groupBy(*keys).agg(*cols)
+
+
+def write_partials(batch: DataFrame, report: str, work: str, batch_id: int) -> None:
+    """Write the partial aggregates of one micro-batch of pairs for ``report``."""
+    root = f"{work}/partials"
+    dated = batch.where(F.col("RECEIPT_PURCHASE_DATE").isNotNull())
+    dated.agg(F.max("RECEIPT_PURCHASE_DATE").alias("MAX_DATE")).write.mode("overwrite").parquet(
+        f"{root}/anchor/batch_id={batch_id}"
+    )
+    if report == "top_item_by_state":
+        latest = dated.groupBy("STORE_STATE", "RECEIPT_DESCRIPTION", "USER_ID").agg(
+            F.max("RECEIPT_PURCHASE_DATE").alias("LATEST")
+        )
+        latest.write.mode("overwrite").parquet(f"{root}/latest/batch_id={batch_id}")
+        return
+    keys = _SUM_KEYS[report]
+    if report == "subcategory_contribution":
+        dated = dated.where(F.col("STORE_NAME").isNotNull())
+    day = dated.withColumn("PURCHASE_DAY", _purchase_day())
+    day.groupBy(*keys, "PURCHASE_DAY").agg(*_sums(day, keys)).write.mode("overwrite").parquet(
+        f"{root}/daily/batch_id={batch_id}"
+    )
+    detail = day.groupBy(*keys, "PURCHASE_DAY", "RECEIPT_PURCHASE_DATE").agg(*_sums(day, keys))
+    detail.sortWithinPartitions("PURCHASE_DAY").write.mode("overwrite").parquet(f"{root}/detail/batch_id={batch_id}")
+
+
+def refresh_report(spark: SparkSession, report: str, work: str, months: int) -> DataFrame:
+    """The report over everything seen so far, from the partial aggregates only."""
+    root = f"{work}/partials"
+    micros = spark.read.parquet(f"{root}/anchor").agg(F.max(F.unix_micros("MAX_DATE"))).first()[0]
+    if micros is None:
+        return spark.createDataFrame([], _EMPTY_SCHEMAS[report])
+    anchor_col = F.timestamp_micros(F.lit(micros))
+    if report == "top_item_by_state":
+        latest = spark.read.parquet(f"{root}/latest").groupBy(
+            "STORE_STATE", "RECEIPT_DESCRIPTION", "USER_ID"
+        ).agg(F.max("LATEST").alias("LATEST"))
+        kept = latest.where(month_age(latest, anchor_col, "LATEST") <= F.lit(int(months)))
+        counts = kept.groupBy("STORE_STATE", "RECEIPT_DESCRIPTION").agg(F.count("USER_ID").alias("CUSTOMER_COUNT"))
+        return R.rank_items_by_state(counts)
+    keys = _SUM_KEYS[report]
+    daily = _merge(spark.read.parquet(f"{root}/daily").drop("batch_id"), (*keys, "PURCHASE_DAY"))
+    first = F.timestamp_micros(F.unix_date("PURCHASE_DAY").cast("long") * F.lit(_DAY_MICROS))
+    last = F.timestamp_micros((F.unix_date("PURCHASE_DAY").cast("long") + 1) * F.lit(_DAY_MICROS) - 1)
+    n = F.lit(int(months))
+    days = daily.select("PURCHASE_DAY").distinct().select(
+        "PURCHASE_DAY", first.alias("FIRST"), last.alias("LAST")
+    )
+    whole = days.where(month_age(days, anchor_col, "FIRST") <= n).select("PURCHASE_DAY")
+    boundary = [
+        row.PURCHASE_DAY
+        for row in days.where((month_age(days, anchor_col, "FIRST") > n) & (month_age(days, anchor_col, "LAST") <= n))
+        .select("PURCHASE_DAY").collect()
+    ]
+    parts = daily.join(whole, "PURCHASE_DAY", "left_semi").drop("PURCHASE_DAY")
+    if boundary:
+        detail = spark.read.parquet(f"{root}/detail").where(F.col("PURCHASE_DAY").isin(boundary))
+        detail = detail.where(month_age(detail, anchor_col) <= n)
+        parts = parts.unionByName(detail.select(*parts.columns))
+    merged = _merge(parts, keys)
+    if report == "store_performance":
+        revenue = merged.select("STORE_STATE", "STORE_NAME", F.col("LIST_SALES").alias("TOTAL_REVENUE"))
+        return R.store_performance_from_revenue(revenue)
+    sales = merged.select(
+        "STORE_NAME", "SUB_CATEGORY",
+        F.col("LIST_SALES").alias("INDIVIDUAL_ITEM_TOTAL_PRICE"),
+        F.col("DISCOUNTED_SALES").alias("INDIVIDUAL_ITEM_TOTAL_SALE_DISCOUNTED_PRICE"),
+    )
+    return R.contribution_from_sales(sales)
+
+
 def start_live_report(
     spark: SparkSession,
     receipts_source: str,
@@ -101,10 +212,13 @@ def start_live_report(
     pairs = purchase_pairs(read(receipts_schema, receipts_source), read(items_schema, items_source))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         batch.write.mode("overwrite").parquet(f"{work}/pairs/batch_id={batch_id}")
         if report is not None:
-            result = LIVE_REPORTS[report](read_live_purchases(batch.sparkSession, work, months))
+            write_partials(batch, report, work, batch_id)
+            result = refresh_report(batch.sparkSession, report, work, months)
             result.write.mode("overwrite").parquet(f"{work}/result/batch_id={batch_id}")
+        batch.unpersist()
 
     writer = pairs.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{work}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
