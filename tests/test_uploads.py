@@ -116,3 +116,12 @@ def test_files_read_whole_match_line_table(spark, made_up, scratch):
             handle.write("\n".join(group.sort_values("line_no").text) + "\n")
     from_files = scan_receipts_typed(csv_files_as_lines(spark, scratch))
     assert _spark_rows(from_files) == brute_force(made_up, "/receipts_", RECEIPT_COLUMNS, RECEIPT_SCHEMA)
+
+
+def test_shuffle_join_beyond_broadcast_limit(spark, made_up, monkeypatch):
+    from tillroll.sources import uploads
+
+    table = spark.createDataFrame(made_up)
+    expected = _spark_rows(scan_receipts_typed(table))
+    monkeypatch.setattr(uploads, "MAX_BROADCAST_HEADERS", 0)
+    assert _spark_rows(uploads.scan_receipts_typed(table)) == expected

@@ -3,9 +3,10 @@
 Every file carries its own header in line 0 and may order or add columns as it likes, so
 fields are bound to columns by header name per file. The parse runs in Spark: each line is
 split with the JVM CSV parser (``from_csv``, doubled quotes inside quotes), joined to its
-file's header on ``file_name`` and picked by header position. The header join is an ordinary
-equi-join: adaptive execution broadcasts the header side when it is small and splits a hot
-file when one file holds many lines.
+file's header on ``file_name`` and picked by header position. Headers are one row per file:
+they are counted first and broadcast when they fit :data:`MAX_BROADCAST_HEADERS`, so the
+lines are never shuffled; beyond that the join is an ordinary shuffle join, where adaptive
+execution splits a file holding many lines.
 """
 
 from __future__ import annotations
@@ -22,6 +23,9 @@ from tillroll.sources.csv import typed_columns
 # Widest line the parser splits; fields past it are ignored.
 MAX_FIELDS = 32
 
+# Most header rows (files) broadcast to the line scan; each is at most MAX_FIELDS short texts.
+MAX_BROADCAST_HEADERS = 200_000
+
 # File-name markers of the two upload kinds.
 RECEIPT_FILES = "/receipts_"
 ITEM_FILES = "/receipt_items_"
@@ -55,7 +59,8 @@ def parse_upload_lines(lines: DataFrame, columns: Sequence[str], file_marker: st
 
     A trailing carriage return belongs to the line break; blank lines give no row; a short
     line gives nulls for its missing fields; an empty field is null; a column absent from a
-    file's header is null. Text is otherwise kept exactly.
+    file's header is null. Text is otherwise kept exactly. Counting the headers runs one small
+    job when this is called.
     """
     if file_marker is not None:
         lines = lines.where(F.col("file_name").contains(file_marker))
@@ -66,6 +71,8 @@ def parse_upload_lines(lines: DataFrame, columns: Sequence[str], file_marker: st
     body = clean.where((F.col("line_no") > 0) & _data_line(F.col("line"))).select(
         "file_name", _fields(F.col("line")).alias("fields")
     )
+    if headers.count() <= MAX_BROADCAST_HEADERS:
+        headers = F.broadcast(headers)
     return bind_by_header(body.join(headers, "file_name", "inner"), columns)
 
 
