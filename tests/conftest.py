@@ -1,4 +1,3 @@
-import os
 import sys
 import tempfile
 from pathlib import Path
@@ -7,13 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
-
-DATA = Path(__file__).parent / "data"
-
-
-def data_root() -> Path:
-    """Folder holding sf0.001, sf0.01 and sf0.1 (and the odd copy beside them)."""
-    return Path(os.environ["TEST_DATA_DIR"])
+sys.path.insert(0, str(Path(__file__).resolve().parent))
 
 
 @pytest.fixture(scope="session")
@@ -42,12 +35,9 @@ def scratch():
 @pytest.fixture(scope="session")
 def edge(spark):
     """The hand-made edge tables: receipts and lines covering every rule of the reports."""
+    from support import DATA
     from tillroll.schema import ITEM_SCHEMA, RECEIPT_SCHEMA
 
     receipts = spark.read.csv(str(DATA / "edge_receipts.csv"), header=True, schema=RECEIPT_SCHEMA)
     items = spark.read.csv(str(DATA / "edge_items.csv"), header=True, schema=ITEM_SCHEMA)
     return receipts, items
-
-
-def rows(df):
-    return sorted((tuple(r) for r in df.collect()), key=repr)

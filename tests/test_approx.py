@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from support import data_root
 from tillroll.plans import folder
 
 

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from conftest import rows
+from support import rows
 from tillroll.operators.cleaning import latest_receipt_versions, normalize_store_names
 from tillroll.schema import RECEIPTS_TABLE_SCHEMA
 

@@ -9,7 +9,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows
+from support import rows
 from tillroll.functions import percent_of
 from tillroll.operators import aggregates as A
 from tillroll.operators import prepare as P

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from conftest import data_root, rows
+from support import data_root, rows
 from tillroll.plans import folder
 from tillroll.plans import reports as R
 from tillroll.plans.purchases import recent_purchases

@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import DATA, rows
+from support import DATA, rows
 from tillroll.plans import jobs
 from tillroll.plans import reports as R
 from tillroll.plans.purchases import recent_purchases

@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import data_root
+from support import data_root
 from tillroll.plans import folder
 
 

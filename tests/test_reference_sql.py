@@ -6,7 +6,7 @@ import math
 import duckdb
 import pytest
 
-from conftest import data_root
+from support import data_root
 from tillroll.plans import folder
 from tillroll.plans import reference_sql as S
 

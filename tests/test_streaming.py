@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows
+from support import rows
 from tillroll.plans import reports as R
 from tillroll.plans.purchases import recent_purchases
 from tillroll.schema import ITEM_SCHEMA, RECEIPT_SCHEMA

@@ -7,7 +7,7 @@ import re
 import pandas as pd
 import pytest
 
-from conftest import data_root
+from support import data_root
 from tillroll.schema import ITEM_COLUMNS, ITEM_SCHEMA, RECEIPT_COLUMNS, RECEIPT_SCHEMA
 from tillroll.sources.uploads import csv_files_as_lines, scan_items_typed, scan_receipts_typed
 
