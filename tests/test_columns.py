@@ -84,3 +84,23 @@ def test_window_start_never_cuts_a_kept_row(spark, months, anchor):
     kept = dates.where(age_in_months(F.timestamp_micros(F.lit(micros)), F.col("d")) <= months)
     earliest = kept.agg(F.min(F.unix_micros("d")).alias("m")).first().m
     assert earliest >= start
+
+
+def _split_model(category: str) -> str:
+    """Second field of the path when split on '|' with trailing empty fields dropped."""
+    fields = category.split("|")
+    while fields and fields[-1] == "":
+        fields.pop()
+    if not fields:
+        return ""
+    return fields[1] if len(fields) >= 2 else fields[0]
+
+
+def test_subcategory_matches_split_model(spark):
+    import itertools
+
+    alphabet = ["a", "B", "|", " "]
+    cases = ["".join(p) for n in range(0, 6) for p in itertools.product(alphabet, repeat=n)]
+    df = spark.createDataFrame([(c,) for c in cases], "c string")
+    got = {r.c: r.s for r in df.select("c", subcategory(F.col("c")).alias("s")).collect()}
+    assert got == {c: _split_model(c) for c in cases}
