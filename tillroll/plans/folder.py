@@ -232,3 +232,7 @@ def receipts_latest_version(spark: SparkSession, folder: str) -> DataFrame:
 def store_performance_normalized(spark: SparkSession, folder: str, months: int = MONTHS) -> DataFrame:
     receipts = C.normalize_store_names(C.latest_receipt_versions(receipts_table(spark, folder)))
     return R.store_performance(_recent_purchases(receipts, items_table(spark, folder), months))
+
+
+def late_receipts_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    return R.late_receipts_by_state(receipts_table(spark, folder))

@@ -299,3 +299,15 @@ SELECT STORE_STATE, 'best' AS KIND, STORE_NAME, TOTAL_REVENUE FROM ranked_stores
 UNION ALL
 SELECT STORE_STATE, 'least' AS KIND, STORE_NAME, TOTAL_REVENUE FROM ranked_stores WHERE least_rank = 1"""
 )
+
+# Arrival delay of receipt rows per state (late: scanned more than 30 days after purchase).
+LATE_RECEIPTS_BY_STATE_SQL = """
+WITH d AS (
+  SELECT coalesce(STORE_STATE, 'Other') AS STORE_STATE,
+         (epoch_us(SCANNED_AT) - epoch_us(RECEIPT_PURCHASE_DATE)) / 86400000000.0 AS DELAY_DAYS
+  FROM receipts WHERE RECEIPT_PURCHASE_DATE IS NOT NULL
+)
+SELECT STORE_STATE, count(*) AS RECEIPTS, count(*) FILTER (WHERE DELAY_DAYS > 30) AS LATE_RECEIPTS,
+       (count(*) FILTER (WHERE DELAY_DAYS > 30)) / count(*)::DOUBLE AS LATE_SHARE,
+       max(DELAY_DAYS) AS MAX_DELAY_DAYS
+FROM d GROUP BY STORE_STATE"""

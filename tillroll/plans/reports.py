@@ -250,3 +250,34 @@ def sort_by_customer_count(customer_counts: DataFrame) -> DataFrame:
 def limit_preview(customer_counts: DataFrame, n: int = 20) -> DataFrame:
     """The first ``n`` rows of :func:`sort_by_customer_count`."""
     return preview(customer_counts, PREVIEW_ORDER, n)
+
+
+# Arrival delays ------------------------------------------------------------------------
+
+# Days after purchase from which a receipt counts as late.
+LATE_AFTER_DAYS = 30
+
+
+def late_receipts_by_state(receipts: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """How late receipts arrive, per state: the input for sizing live-report join state.
+
+    Over receipt rows with a purchase date: ``RECEIPTS`` rows, ``LATE_RECEIPTS`` scanned more
+    than ``late_after_days`` days after purchase, ``LATE_SHARE`` their share, and
+    ``MAX_DELAY_DAYS`` the longest delay. A null state counts as ``'Other'``.
+    """
+    delay = (F.unix_micros("SCANNED_AT") - F.unix_micros("RECEIPT_PURCHASE_DATE")) / F.lit(86_400_000_000)
+    dated = receipts.where(F.col("RECEIPT_PURCHASE_DATE").isNotNull()).select(
+        F.coalesce(F.col("STORE_STATE"), F.lit("Other")).alias("STORE_STATE"), delay.alias("DELAY_DAYS")
+    )
+    counts = dated.groupBy("STORE_STATE").agg(
+        F.count(F.lit(1)).alias("RECEIPTS"),
+        F.count(F.when(F.col("DELAY_DAYS") > F.lit(late_after_days), 1)).alias("LATE_RECEIPTS"),
+        F.max("DELAY_DAYS").alias("MAX_DELAY_DAYS"),
+    )
+    return counts.select(
+        "STORE_STATE",
+        "RECEIPTS",
+        "LATE_RECEIPTS",
+        (F.col("LATE_RECEIPTS") / F.col("RECEIPTS")).alias("LATE_SHARE"),
+        "MAX_DELAY_DAYS",
+    )
