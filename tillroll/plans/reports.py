@@ -15,7 +15,6 @@ from tillroll.functions import percent_of, whole_units
 from tillroll.operators.aggregates import (
     agg_distinct_customers,
     agg_state_store_revenue,
-    agg_store_revenue,
     agg_store_subcategory_sales,
     approx_distinct_customers,
 )
