@@ -18,7 +18,9 @@ carry the purchase time, and the window is applied when the report is refreshed:
 * report 3 keeps the latest purchase per (state, item, user): by the same property a user
   counts exactly when that latest purchase is in the window.
 
-A refresh reads aggregates, never the pairs, and its cost grows with keys times days.
+A refresh reads aggregates, never the pairs: the merged day-level aggregate of the previous
+refresh (a snapshot) and the partials written since, so its cost grows with keys times days,
+not with the number of batches.
 """
 
 from __future__ import annotations
@@ -139,25 +141,59 @@ def write_partials(batch: DataFrame, report: str, work: str, batch_id: int) -> N
     detail.sortWithinPartitions("PURCHASE_DAY").write.mode("overwrite").parquet(f"{root}/detail/batch_id={batch_id}")
 
 
-def refresh_report(spark: SparkSession, report: str, work: str, months: int) -> DataFrame:
-    """The report over everything seen so far, from the partial aggregates only."""
+def _compacted(spark: SparkSession, root: str, name: str, keys, merge, batch_id: int, snapshots: dict) -> DataFrame:
+    """All partials of ``name`` merged by ``keys``, written as the snapshot of ``batch_id``.
+
+    Reads the previous snapshot of this run and only the partials written after it (pruned by
+    ``batch_id``), so a refresh does not re-read every batch. After a restart the first
+    refresh merges all partials once.
+    """
+    parts = spark.read.parquet(f"{root}/{name}")
+    previous = snapshots.get(name)
+    if previous is not None:
+        newer = parts.where(F.col("batch_id") > F.lit(previous)).drop("batch_id")
+        parts = spark.read.parquet(f"{root}/{name}_snapshot/batch_id={previous}").unionByName(newer)
+    else:
+        parts = parts.drop("batch_id")
+    target = f"{root}/{name}_snapshot/batch_id={batch_id}"
+    merge(parts, keys).write.mode("overwrite").parquet(target)
+    snapshots[name] = batch_id
+    return spark.read.parquet(target)
+
+
+def _latest(df: DataFrame, keys) -> DataFrame:
+    return df.groupBy(*keys).agg(F.max("LATEST").alias("LATEST"))
+
+
+def refresh_report(
+    spark: SparkSession, report: str, work: str, months: int, batch_id: int | None = None, snapshots: dict | None = None
+) -> DataFrame:
+    """The report over everything seen so far, from the partial aggregates only.
+
+    With ``batch_id`` and a ``snapshots`` dict kept across calls, merged aggregates are
+    written as snapshots and later refreshes read only newer partials.
+    """
     root = f"{work}/partials"
     micros = spark.read.parquet(f"{root}/anchor").agg(F.max(F.unix_micros("MAX_DATE"))).first()[0]
     if micros is None:
         return spark.createDataFrame([], _EMPTY_SCHEMAS[report])
     anchor_col = F.timestamp_micros(F.lit(micros))
+    n = F.lit(int(months))
+
+    def merged(name, keys, merge):
+        if batch_id is None or snapshots is None:
+            return merge(spark.read.parquet(f"{root}/{name}").drop("batch_id"), keys)
+        return _compacted(spark, root, name, keys, merge, batch_id, snapshots)
+
     if report == "top_item_by_state":
-        latest = spark.read.parquet(f"{root}/latest").groupBy(
-            "STORE_STATE", "RECEIPT_DESCRIPTION", "USER_ID"
-        ).agg(F.max("LATEST").alias("LATEST"))
-        kept = latest.where(month_age(latest, anchor_col, "LATEST") <= F.lit(int(months)))
+        latest = merged("latest", ("STORE_STATE", "RECEIPT_DESCRIPTION", "USER_ID"), _latest)
+        kept = latest.where(month_age(latest, anchor_col, "LATEST") <= n)
         counts = kept.groupBy("STORE_STATE", "RECEIPT_DESCRIPTION").agg(F.count("USER_ID").alias("CUSTOMER_COUNT"))
         return R.rank_items_by_state(counts)
     keys = _SUM_KEYS[report]
-    daily = _merge(spark.read.parquet(f"{root}/daily").drop("batch_id"), (*keys, "PURCHASE_DAY"))
+    daily = merged("daily", (*keys, "PURCHASE_DAY"), _merge)
     first = F.timestamp_micros(F.unix_date("PURCHASE_DAY").cast("long") * F.lit(_DAY_MICROS))
     last = F.timestamp_micros((F.unix_date("PURCHASE_DAY").cast("long") + 1) * F.lit(_DAY_MICROS) - 1)
-    n = F.lit(int(months))
     days = daily.select("PURCHASE_DAY").distinct().select(
         "PURCHASE_DAY", first.alias("FIRST"), last.alias("LAST")
     )
@@ -172,11 +208,11 @@ def refresh_report(spark: SparkSession, report: str, work: str, months: int) ->
         detail = spark.read.parquet(f"{root}/detail").where(F.col("PURCHASE_DAY").isin(boundary))
         detail = detail.where(month_age(detail, anchor_col) <= n)
         parts = parts.unionByName(detail.select(*parts.columns))
-    merged = _merge(parts, keys)
+    merged_sums = _merge(parts, keys)
     if report == "store_performance":
-        revenue = merged.select("STORE_STATE", "STORE_NAME", F.col("LIST_SALES").alias("TOTAL_REVENUE"))
+        revenue = merged_sums.select("STORE_STATE", "STORE_NAME", F.col("LIST_SALES").alias("TOTAL_REVENUE"))
         return R.store_performance_from_revenue(revenue)
-    sales = merged.select(
+    sales = merged_sums.select(
         "STORE_NAME", "SUB_CATEGORY",
         F.col("LIST_SALES").alias("INDIVIDUAL_ITEM_TOTAL_PRICE"),
         F.col("DISCOUNTED_SALES").alias("INDIVIDUAL_ITEM_TOTAL_SALE_DISCOUNTED_PRICE"),
@@ -211,12 +247,14 @@ def start_live_report(
 
     pairs = purchase_pairs(read(receipts_schema, receipts_source), read(items_schema, items_source))
 
+    snapshots: dict = {}
+
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         batch.write.mode("overwrite").parquet(f"{work}/pairs/batch_id={batch_id}")
         if report is not None:
             write_partials(batch, report, work, batch_id)
-            result = refresh_report(batch.sparkSession, report, work, months)
+            result = refresh_report(batch.sparkSession, report, work, months, batch_id, snapshots)
             result.write.mode("overwrite").parquet(f"{work}/result/batch_id={batch_id}")
         batch.unpersist()
 
