@@ -128,3 +128,11 @@ def test_cli_runs_a_report(spark, scratch):
 
     assert main(["Analytics3", "1", "parquet", scratch + "/top", RECEIPTS, ITEMS]) == 0
     assert spark.read.parquet(scratch + "/top").count() == 4
+
+
+def test_all_reports_outputs_read_the_checkpoint_not_the_files(spark):
+    receipts, items = read_receipts_csv(spark, RECEIPTS), read_items_csv(spark, ITEMS)
+    inputs = jobs.materialize(jobs.report_inputs(recent_purchases(receipts, items, 1)))
+    for report in jobs.reports_from_inputs(inputs).values():
+        plan = report._jdf.queryExecution().executedPlan().toString()
+        assert "FileScan csv" not in plan and "Scan csv" not in plan
