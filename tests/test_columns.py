@@ -104,3 +104,39 @@ def test_subcategory_matches_split_model(spark):
     df = spark.createDataFrame([(c,) for c in cases], "c string")
     got = {r.c: r.s for r in df.select("c", subcategory(F.col("c")).alias("s")).collect()}
     assert got == {c: _split_model(c) for c in cases}
+
+
+def _month_age_model(a: datetime, d: datetime) -> float:
+    """Month age by the stated rule, in whole seconds, rounded to 8 decimals then half-up."""
+    import calendar
+    import math
+
+    months = (a.year * 12 + a.month) - (d.year * 12 + d.month)
+    a_end = a.day == calendar.monthrange(a.year, a.month)[1]
+    d_end = d.day == calendar.monthrange(d.year, d.month)[1]
+    if a.day == d.day or (a_end and d_end):
+        value = float(months)
+    else:
+        def seconds(t):
+            return (t.day - 1) * 86400 + t.hour * 3600 + t.minute * 60 + t.second
+
+        value = months + (seconds(a) - seconds(d)) / 2678400.0
+        value = math.floor(value * 1e8 + 0.5) / 1e8
+    return float(math.floor(abs(value) + 0.5)) * (1 if value >= 0 else -1)
+
+
+def test_age_in_months_matches_model(spark):
+    base = 1577836800  # 2020-01-01 00:00:00 UTC
+    pairs = spark.range(20000).select(
+        F.timestamp_seconds(F.lit(base) + (F.abs(F.xxhash64("id", F.lit(1))) % (700 * 86400))).alias("a"),
+        F.timestamp_seconds(F.lit(base) + (F.abs(F.xxhash64("id", F.lit(2))) % (700 * 86400))).alias("d"),
+    )
+    month_ends = spark.range(0, 800, 7).select(
+        F.timestamp_seconds(F.unix_timestamp(F.last_day(F.date_add(F.lit("2020-01-01"), F.col("id").cast("int"))))
+                            + F.col("id") * 37 % 86400).alias("a"),
+        F.timestamp_seconds(F.unix_timestamp(F.last_day(F.date_add(F.lit("2019-02-01"), F.col("id").cast("int") * 3)))
+                            + F.col("id") * 101 % 86400).alias("d"),
+    )
+    rows = pairs.unionByName(month_ends).select("a", "d", age_in_months(F.col("a"), F.col("d")).alias("x")).collect()
+    mismatches = [(r.a, r.d, r.x, _month_age_model(r.a, r.d)) for r in rows if r.x != _month_age_model(r.a, r.d)]
+    assert not mismatches[:5]
