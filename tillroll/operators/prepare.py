@@ -87,27 +87,26 @@ def probe_anchor_micros(receipts: DataFrame, items: DataFrame, probe_size: int =
     return max(dates) if dates else None
 
 
-def anchor_date(receipts: DataFrame, items: DataFrame, probe_size: int = ANCHOR_PROBE_SIZE) -> Column:
-    """The anchor of :func:`latest_purchase_date` as a column, resolved without a shuffle.
+def anchor_date_and_micros(
+    receipts: DataFrame, items: DataFrame, probe_size: int = ANCHOR_PROBE_SIZE
+) -> tuple[Column, int | None]:
+    """The anchor as a column, and its value in epoch microseconds when the probe found it.
 
     Uses :func:`probe_anchor_micros`; only when the probe finds no lines does the plan fall
-    back to the full semi-join, as a scalar subquery. The probe runs one small Spark job when
-    this is called, and the anchor then enters the plan as a literal.
+    back to the full semi-join of :func:`latest_purchase_date`, as a scalar subquery (value
+    None). The probe runs two small Spark jobs when this is called.
     """
     micros = probe_anchor_micros(receipts, items, probe_size)
-    if micros is None:
-        return latest_purchase_date(receipts, items).scalar()
-    return F.timestamp_micros(F.lit(micros))
-
-
-def anchor_date_and_micros(receipts: DataFrame, items: DataFrame) -> tuple[Column, int | None]:
-    """:func:`anchor_date` together with its value when the probe found it (else None)."""
-    micros = probe_anchor_micros(receipts, items)
     if micros is None:
         return latest_purchase_date(receipts, items).scalar(), None
     return F.timestamp_micros(F.lit(micros)), micros
 
 
+def anchor_date(receipts: DataFrame, items: DataFrame, probe_size: int = ANCHOR_PROBE_SIZE) -> Column:
+    """The anchor of :func:`latest_purchase_date` as a column, resolved without a shuffle."""
+    return anchor_date_and_micros(receipts, items, probe_size)[0]
+
+
 def window_start_micros(anchor_micros: int, months: int) -> int:
     """A pushable lower bound on purchase dates that can be N months old at the anchor.
 
