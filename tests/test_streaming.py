@@ -46,8 +46,8 @@ def _write(df, path):
 
 
 @pytest.mark.parametrize("report", ["store_performance", "subcategory_contribution", "top_item_by_state"])
-@pytest.mark.parametrize("months", [0, 1, 2])
-def test_live_reports_equal_batch_with_late_lines(spark, scratch, edge, report, months):
+@pytest.mark.parametrize("months, compact_every", [(0, 20), (1, 1), (1, 20), (2, 2)])
+def test_live_reports_equal_batch_with_late_lines(spark, scratch, edge, report, months, compact_every):
     receipts, items = edge
     r_in, i_in = scratch + "/r", scratch + "/i"
     # Lines of some receipts arrive before them, others long after; the first batch pairs
@@ -63,7 +63,7 @@ def test_live_reports_equal_batch_with_late_lines(spark, scratch, edge, report,
     def start():
         return live.start_live_report(
             spark, r_in + "/*", i_in + "/*", RECEIPT_SCHEMA, ITEM_SCHEMA, work, report=report,
-            months=months, available_now=True)
+            months=months, available_now=True, compact_every=compact_every)
 
     _run(start)
     _run(start)

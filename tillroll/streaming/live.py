@@ -161,12 +161,42 @@ def _compacted(spark: SparkSession, root: str, name: str, keys, merge, batch_id:
     return spark.read.parquet(target)
 
 
+# Batches between compactions of the per-timestamp detail of live reports.
+DETAIL_COMPACT_EVERY = 20
+
+
+def _detail(spark: SparkSession, root: str, keys, batch_id, snapshots, compact_every: int) -> DataFrame:
+    """Per-timestamp detail of all batches; every ``compact_every`` batches it is merged into a
+    snapshot sorted by day, so reads touch one snapshot and the few batches since."""
+    detail_keys = (*keys, "PURCHASE_DAY", "RECEIPT_PURCHASE_DATE")
+    parts = spark.read.parquet(f"{root}/detail")
+    previous = None if snapshots is None else snapshots.get("detail")
+    if previous is None:
+        base = parts.drop("batch_id")
+    else:
+        newer = parts.where(F.col("batch_id") > F.lit(previous)).drop("batch_id")
+        base = spark.read.parquet(f"{root}/detail_snapshot/batch_id={previous}").unionByName(newer)
+    due = batch_id is not None and snapshots is not None and batch_id - (-1 if previous is None else previous) >= compact_every
+    if not due:
+        return base
+    target = f"{root}/detail_snapshot/batch_id={batch_id}"
+    _merge(base, detail_keys).sortWithinPartitions("PURCHASE_DAY").write.mode("overwrite").parquet(target)
+    snapshots["detail"] = batch_id
+    return spark.read.parquet(target)
+
+
 def _latest(df: DataFrame, keys) -> DataFrame:
     return df.groupBy(*keys).agg(F.max("LATEST").alias("LATEST"))
 
 
 def refresh_report(
-    spark: SparkSession, report: str, work: str, months: int, batch_id: int | None = None, snapshots: dict | None = None
+    spark: SparkSession,
+    report: str,
+    work: str,
+    months: int,
+    batch_id: int | None = None,
+    snapshots: dict | None = None,
+    compact_every: int = DETAIL_COMPACT_EVERY,
 ) -> DataFrame:
     """The report over everything seen so far, from the partial aggregates only.
 
@@ -205,7 +235,8 @@ def refresh_report(
     ]
     parts = daily.join(whole, "PURCHASE_DAY", "left_semi").drop("PURCHASE_DAY")
     if boundary:
-        detail = spark.read.parquet(f"{root}/detail").where(F.col("PURCHASE_DAY").isin(boundary))
+        detail = _detail(spark, root, keys, batch_id, snapshots, compact_every)
+        detail = detail.where(F.col("PURCHASE_DAY").isin(boundary))
         detail = detail.where(month_age(detail, anchor_col) <= n)
         parts = parts.unionByName(detail.select(*parts.columns))
     merged_sums = _merge(parts, keys)
@@ -232,6 +263,7 @@ def start_live_report(
     max_files_per_trigger: int = 1,
     available_now: bool = False,
     processing_time: str = "1 minute",
+    compact_every: int = DETAIL_COMPACT_EVERY,
 ) -> StreamingQuery:
     """Keep the pairs table under ``work`` current and, if ``report`` is named, the report.
 
@@ -254,7 +286,7 @@ def start_live_report(
         batch.write.mode("overwrite").parquet(f"{work}/pairs/batch_id={batch_id}")
         if report is not None:
             write_partials(batch, report, work, batch_id)
-            result = refresh_report(batch.sparkSession, report, work, months, batch_id, snapshots)
+            result = refresh_report(batch.sparkSession, report, work, months, batch_id, snapshots, compact_every)
             result.write.mode("overwrite").parquet(f"{work}/result/batch_id={batch_id}")
         batch.unpersist()
 
