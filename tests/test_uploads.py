@@ -125,3 +125,24 @@ def test_shuffle_join_beyond_broadcast_limit(spark, made_up, monkeypatch):
     expected = _spark_rows(scan_receipts_typed(table))
     monkeypatch.setattr(uploads, "MAX_BROADCAST_HEADERS", 0)
     assert _spark_rows(uploads.scan_receipts_typed(table)) == expected
+
+
+def test_read_upload_files_binds_each_header_and_infers_types(spark, scratch):
+    from tillroll.sources.uploads import read_upload_files
+
+    # Two made-up upload files; the second orders its columns differently and adds one.
+    files = {
+        "receipts_0001.csv": ["RECEIPT_ID,STORE_NAME,RECEIPT_PURCHASE_DATE,RECEIPT_TOTAL,RECEIPT_ITEM_COUNT",
+                              "a1,Elm,2021-06-30 10:00:00,1.5,2", 'a2,"Oak, Ltd",2021-06-01T08:00:00Z,,3'],
+        "receipts_0002.csv": ["RECEIPT_ITEM_COUNT,RECEIPT_STATUS,RECEIPT_TOTAL,RECEIPT_ID,STORE_NAME",
+                              "4,FINISHED,12,b1,Fir"],
+    }
+    for name, lines in files.items():
+        with open(f"{scratch}/{name}", "w") as handle:
+            handle.write("\r\n".join(lines) + "\r\n")
+    df = read_upload_files(spark, scratch, "receipts")
+    types = dict(df.dtypes)
+    assert types["RECEIPT_ITEM_COUNT"] == "bigint" and types["RECEIPT_TOTAL"] == "double"
+    assert types["RECEIPT_PURCHASE_DATE"] == "timestamp" and types["USER_ID"] == "string"
+    got = {r.RECEIPT_ID: (r.STORE_NAME, r.RECEIPT_TOTAL, r.RECEIPT_ITEM_COUNT) for r in df.collect()}
+    assert got == {"a1": ("Elm", 1.5, 2), "a2": ("Oak, Ltd", None, 3), "b1": ("Fir", 12.0, 4)}

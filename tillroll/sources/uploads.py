@@ -127,3 +127,42 @@ def csv_files_as_lines(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_path").alias("file_name"), "value"
     )
     return split_file_text(files)
+
+
+def infer_text_types(text: DataFrame) -> DataFrame:
+    """Give each text column the narrowest type all its non-null values read as.
+
+    Order of preference: bigint, double, timestamp, else string (also for all-null columns).
+    One aggregate pass decides every column; only a single row of flags reaches the driver.
+    """
+    checks = []
+    for name in text.columns:
+        col = F.col(name)
+        for label, data_type in (("long", T.LongType()), ("double", T.DoubleType()), ("ts", T.TimestampType())):
+            fits = col.isNull() | col.try_cast(data_type).isNotNull()
+            checks.append(F.bool_and(fits).alias(f"{name}\u0001{label}"))
+        checks.append(F.count(col).alias(f"{name}\u0001count"))
+    flags = text.agg(*checks).first().asDict()
+    cols = []
+    for name in text.columns:
+        data_type = T.StringType()
+        if flags[f"{name}\u0001count"]:
+            for label, candidate in (("long", T.LongType()), ("double", T.DoubleType()), ("ts", T.TimestampType())):
+                if flags[f"{name}\u0001{label}"]:
+                    data_type = candidate
+                    break
+        cols.append(F.col(name) if isinstance(data_type, T.StringType) else F.col(name).try_cast(data_type).alias(name))
+    return text.select(*cols)
+
+
+def read_upload_files(spark: SparkSession, path: str, kind: str, infer: bool = True) -> DataFrame:
+    """CSV upload files under ``path``, each bound by its own header, receipt or line columns.
+
+    ``kind`` is ``'receipts'`` or ``'items'``. With ``infer`` the column types are inferred
+    from the data; otherwise the fixed schema is applied as in :func:`scan_receipts_typed`.
+    Each file is read whole by one task, which suits many upload files; for one large export
+    use the splittable readers in :mod:`tillroll.sources.csv`.
+    """
+    columns, schema = (RECEIPT_COLUMNS, RECEIPT_SCHEMA) if kind == "receipts" else (ITEM_COLUMNS, ITEM_SCHEMA)
+    text = parse_upload_lines(csv_files_as_lines(spark, path), columns)
+    return infer_text_types(text) if infer else typed_columns(text, schema, strict=True)
