@@ -136,3 +136,20 @@ def test_all_reports_outputs_read_the_checkpoint_not_the_files(spark):
     for report in jobs.reports_from_inputs(inputs).values():
         plan = report._jdf.queryExecution().executedPlan().toString()
         assert "FileScan csv" not in plan and "Scan csv" not in plan
+
+
+def test_staged_inputs_are_removed_after_the_job(spark, scratch):
+    import glob
+
+    jobs.run_report(spark, "analytics2", "1", "parquet", scratch + "/c", RECEIPTS, ITEMS)
+    base = spark.sparkContext.getCheckpointDir().replace("file:", "")
+    assert not glob.glob(base + "/staged-inputs-*")
+
+
+def test_jobs_without_checkpoint_directory_use_the_cache(spark, scratch, monkeypatch, edge):
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    paths = jobs.run_all_reports(spark, "1", "parquet", scratch + "/all", RECEIPTS, ITEMS)
+    best, _ = R.split_store_performance(R.store_performance(recent_purchases(*edge, 1)))
+    assert rows(spark.read.parquet(paths["1"])) == rows(best)
+    (path,) = jobs.run_report(spark, "analytics3", "1", "parquet", scratch + "/top", RECEIPTS, ITEMS)
+    assert rows(spark.read.schema(TOP_ITEM_SCHEMA).parquet(path)) == rows(R.top_item_by_state(recent_purchases(*edge, 1)))

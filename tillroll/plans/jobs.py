@@ -11,6 +11,8 @@ so a bad call neither computes nor writes anything.
 from __future__ import annotations
 
 import re
+import uuid
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,16 +79,52 @@ def _refuse_existing(spark: SparkSession, paths: list[str]) -> None:
         raise FileExistsError(f"output path already exists: {', '.join(taken)}")
 
 
+def delete_path(spark: SparkSession, path: str) -> None:
+    """Remove ``path`` recursively; only used for folders a job created itself."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+
+
+@contextmanager
+def staged_inputs(spark: SparkSession, receipts: DataFrame, items: DataFrame):
+    """The two inputs, each parsed once, in a form that later steps can read selectively.
+
+    Text inputs allow no column pruning or pushed filters, and the reports read their inputs
+    more than once (the anchor probe, then the join). With a checkpoint directory the projected,
+    typed inputs are written there as Parquet and removed again when the block ends; without
+    one they are cached.
+    """
+    base = spark.sparkContext.getCheckpointDir()
+    if not base:
+        cached = (receipts.persist(), items.persist())
+        try:
+            yield cached
+        finally:
+            for df in cached:
+                df.unpersist()
+        return
+    root = f"{base.rstrip('/')}/staged-inputs-{uuid.uuid4().hex}"
+    try:
+        receipts.write.parquet(root + "/receipts")
+        items.write.parquet(root + "/items")
+        yield spark.read.parquet(root + "/receipts"), spark.read.parquet(root + "/items")
+    finally:
+        delete_path(spark, root)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of a small intermediate result so that several writes reuse it.
 
     Uses a reliable checkpoint in the session's checkpoint directory, which survives lost
-    executors; without one configured it falls back to caching.
+    executors; without one configured it falls back to caching, computed right away.
     """
     sc = df.sparkSession.sparkContext
     if sc.getCheckpointDir():
         return df.checkpoint(eager=True)
-    return df.persist()
+    cached = df.persist()
+    cached.count()
+    return cached
 
 
 def report_paths(params: JobParameters) -> list[str]:
@@ -118,17 +156,18 @@ def run_report(
     _refuse_existing(spark, paths)
     receipts = read_receipts_csv(spark, params.receipts_path, infer, timestamp_format)
     items = read_items_csv(spark, params.items_path, infer, timestamp_format)
-    purchases = recent_purchases(receipts, items, params.months)
-    if params.report == "analytics1":
-        performance = materialize(store_performance_from_revenue(agg_state_store_revenue(purchases)))
-        best, least = split_store_performance(performance)
-        write_report(best, params.fmt, paths[0])
-        write_report(least, params.fmt, paths[1])
-        performance.unpersist()
-    elif params.report == "analytics2":
-        write_report(subcategory_contribution(purchases), params.fmt, paths[0])
-    else:
-        write_report(top_item_by_state(purchases), params.fmt, paths[0])
+    with staged_inputs(spark, receipts, items) as (receipts, items):
+        purchases = recent_purchases(receipts, items, params.months)
+        if params.report == "analytics1":
+            performance = materialize(store_performance_from_revenue(agg_state_store_revenue(purchases)))
+            best, least = split_store_performance(performance)
+            write_report(best, params.fmt, paths[0])
+            write_report(least, params.fmt, paths[1])
+            performance.unpersist()
+        elif params.report == "analytics2":
+            write_report(subcategory_contribution(purchases), params.fmt, paths[0])
+        else:
+            write_report(top_item_by_state(purchases), params.fmt, paths[0])
     return paths
 
 
@@ -197,15 +236,17 @@ def run_all_reports(
     """Read both inputs once and write all three reports for the same ``months``.
 
     Best stores go to ``output + '1'``, least stores to ``+ '2'``, sub-category shares to
-    ``+ '3'`` and top items to ``+ '4'``. The shared pre-aggregate is checkpointed once, so
-    the four writes never go back to the input files. Returns the paths by output tag.
+    ``+ '3'`` and top items to ``+ '4'``. Each input file is parsed once (see
+    :func:`staged_inputs`), and the shared pre-aggregate is checkpointed, so the four writes
+    never go back to the inputs. Returns the paths by output tag.
     """
     params = validate("analytics1", months, fmt, output, receipts_path, items_path)
     paths = {tag: params.output + tag for tag in ("1", "2", "3", "4")}
     _refuse_existing(spark, list(paths.values()))
     receipts = read_receipts_csv(spark, params.receipts_path, infer, timestamp_format)
     items = read_items_csv(spark, params.items_path, infer, timestamp_format)
-    inputs = materialize(report_inputs(recent_purchases(receipts, items, params.months)))
+    with staged_inputs(spark, receipts, items) as (receipts, items):
+        inputs = materialize(report_inputs(recent_purchases(receipts, items, params.months)))
     for tag, report in reports_from_inputs(inputs).items():
         write_report(report, params.fmt, paths[tag])
     inputs.unpersist()
