@@ -138,18 +138,29 @@ def test_all_reports_outputs_read_the_checkpoint_not_the_files(spark):
         assert "FileScan csv" not in plan and "Scan csv" not in plan
 
 
-def test_staged_inputs_are_removed_after_the_job(spark, scratch):
+def test_staged_inputs_are_removed_after_the_job(spark, scratch, monkeypatch):
     import glob
 
+    monkeypatch.setattr(jobs, "STAGE_MIN_BYTES", 0)
     jobs.run_report(spark, "analytics2", "1", "parquet", scratch + "/c", RECEIPTS, ITEMS)
     base = spark.sparkContext.getCheckpointDir().replace("file:", "")
     assert not glob.glob(base + "/staged-inputs-*")
 
 
 def test_jobs_without_checkpoint_directory_use_the_cache(spark, scratch, monkeypatch, edge):
+    monkeypatch.setattr(jobs, "STAGE_MIN_BYTES", 0)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
     paths = jobs.run_all_reports(spark, "1", "parquet", scratch + "/all", RECEIPTS, ITEMS)
     best, _ = R.split_store_performance(R.store_performance(recent_purchases(*edge, 1)))
     assert rows(spark.read.parquet(paths["1"])) == rows(best)
     (path,) = jobs.run_report(spark, "analytics3", "1", "parquet", scratch + "/top", RECEIPTS, ITEMS)
     assert rows(spark.read.schema(TOP_ITEM_SCHEMA).parquet(path)) == rows(R.top_item_by_state(recent_purchases(*edge, 1)))
+
+
+def test_staged_and_direct_jobs_agree(spark, scratch, monkeypatch):
+    assert jobs.input_bytes(spark, RECEIPTS, ITEMS) == os.path.getsize(RECEIPTS) + os.path.getsize(ITEMS)
+    direct = jobs.run_all_reports(spark, "1", "parquet", scratch + "/direct", RECEIPTS, ITEMS)
+    monkeypatch.setattr(jobs, "STAGE_MIN_BYTES", 0)
+    staged = jobs.run_all_reports(spark, "1", "parquet", scratch + "/staged", RECEIPTS, ITEMS)
+    for tag in direct:
+        assert rows(spark.read.parquet(direct[tag])) == rows(spark.read.parquet(staged[tag]))

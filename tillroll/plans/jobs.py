@@ -86,15 +86,37 @@ def delete_path(spark: SparkSession, path: str) -> None:
     hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
 
 
+# Total size of text inputs from which they are staged as Parquet before the reports run.
+STAGE_MIN_BYTES = 1 << 30
+
+
+def input_bytes(spark: SparkSession, *paths: str) -> int:
+    """Total bytes under the given paths (globs allowed), from file-system metadata only."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for path in paths:
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hadoop_path.getFileSystem(conf)
+        for status in fs.globStatus(hadoop_path) or []:
+            total += fs.getContentSummary(status.getPath()).getLength()
+    return total
+
+
 @contextmanager
-def staged_inputs(spark: SparkSession, receipts: DataFrame, items: DataFrame):
+def staged_inputs(spark: SparkSession, receipts: DataFrame, items: DataFrame, size: int | None = None):
     """The two inputs, each parsed once, in a form that later steps can read selectively.
 
     Text inputs allow no column pruning or pushed filters, and the reports read their inputs
-    more than once (the anchor probe, then the join). With a checkpoint directory the projected,
-    typed inputs are written there as Parquet and removed again when the block ends; without
-    one they are cached.
+    more than once (the anchor probe, then the join). When the inputs hold at least
+    :data:`STAGE_MIN_BYTES` (``size``, unknown counts as large), the projected, typed inputs
+    are written as Parquet to the checkpoint directory and removed again when the block ends,
+    or cached when there is no checkpoint directory. Smaller inputs are read as they are, as
+    parsing them again costs less than writing them.
     """
+    if size is not None and size < STAGE_MIN_BYTES:
+        yield receipts, items
+        return
     base = spark.sparkContext.getCheckpointDir()
     if not base:
         cached = (receipts.persist(), items.persist())
@@ -156,7 +178,8 @@ def run_report(
     _refuse_existing(spark, paths)
     receipts = read_receipts_csv(spark, params.receipts_path, infer, timestamp_format)
     items = read_items_csv(spark, params.items_path, infer, timestamp_format)
-    with staged_inputs(spark, receipts, items) as (receipts, items):
+    size = input_bytes(spark, params.receipts_path, params.items_path)
+    with staged_inputs(spark, receipts, items, size) as (receipts, items):
         purchases = recent_purchases(receipts, items, params.months)
         if params.report == "analytics1":
             performance = materialize(store_performance_from_revenue(agg_state_store_revenue(purchases)))
@@ -245,7 +268,8 @@ def run_all_reports(
     _refuse_existing(spark, list(paths.values()))
     receipts = read_receipts_csv(spark, params.receipts_path, infer, timestamp_format)
     items = read_items_csv(spark, params.items_path, infer, timestamp_format)
-    with staged_inputs(spark, receipts, items) as (receipts, items):
+    size = input_bytes(spark, params.receipts_path, params.items_path)
+    with staged_inputs(spark, receipts, items, size) as (receipts, items):
         inputs = materialize(report_inputs(recent_purchases(receipts, items, params.months)))
     for tag, report in reports_from_inputs(inputs).items():
         write_report(report, params.fmt, paths[tag])
