@@ -103,23 +103,34 @@ def input_bytes(spark: SparkSession, *paths: str) -> int:
     return total
 
 
+def _cached(*frames: DataFrame) -> tuple[DataFrame, ...]:
+    cached = tuple(df.persist() for df in frames)
+    for df in cached:
+        df.count()
+    return cached
+
+
 @contextmanager
-def staged_inputs(spark: SparkSession, receipts: DataFrame, items: DataFrame, size: int | None = None):
-    """The two inputs, each parsed once, in a form that later steps can read selectively.
+def staged_inputs(
+    spark: SparkSession, receipts: DataFrame, items: DataFrame, size: int | None = None, read_once: bool = False
+):
+    """The two inputs in a form that later steps can read selectively and more than once.
 
     Text inputs allow no column pruning or pushed filters, and the reports read their inputs
     more than once (the anchor probe, then the join). When the inputs hold at least
-    :data:`STAGE_MIN_BYTES` (``size``, unknown counts as large), the projected, typed inputs
+    :data:`STAGE_MIN_BYTES` (``size``; unknown counts as large), the projected, typed inputs
     are written as Parquet to the checkpoint directory and removed again when the block ends,
     or cached when there is no checkpoint directory. Smaller inputs are read as they are, as
-    parsing them again costs less than writing them.
+    parsing them again costs less than writing them, unless ``read_once`` asks for every
+    input file to be parsed exactly once: then they are cached.
     """
-    if size is not None and size < STAGE_MIN_BYTES:
+    small = size is not None and size < STAGE_MIN_BYTES
+    base = spark.sparkContext.getCheckpointDir()
+    if small and not read_once:
         yield receipts, items
         return
-    base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        cached = (receipts.persist(), items.persist())
+    if small or not base:
+        cached = _cached(receipts, items)
         try:
             yield cached
         finally:
@@ -269,7 +280,7 @@ def run_all_reports(
     receipts = read_receipts_csv(spark, params.receipts_path, infer, timestamp_format)
     items = read_items_csv(spark, params.items_path, infer, timestamp_format)
     size = input_bytes(spark, params.receipts_path, params.items_path)
-    with staged_inputs(spark, receipts, items, size) as (receipts, items):
+    with staged_inputs(spark, receipts, items, size, read_once=True) as (receipts, items):
         inputs = materialize(report_inputs(recent_purchases(receipts, items, params.months)))
     for tag, report in reports_from_inputs(inputs).items():
         write_report(report, params.fmt, paths[tag])
