@@ -72,3 +72,18 @@ def test_live_reports_equal_batch_with_late_lines(spark, scratch, edge, report,
     expected = {"store_performance": R.store_performance, "subcategory_contribution": R.subcategory_contribution,
                 "top_item_by_state": R.top_item_by_state}[report](batch)
     assert rows(live.read_live_report(spark, work)) == rows(expected)
+
+
+def test_state_partitions_apply_to_the_query_only(spark, scratch, edge):
+    receipts, items = edge
+    _write(receipts, scratch + "/r/c0")
+    _write(items, scratch + "/i/c0")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    query = live.start_live_report(
+        spark, scratch + "/r/*", scratch + "/i/*", RECEIPT_SCHEMA, ITEM_SCHEMA, scratch + "/live",
+        report="top_item_by_state", months=1, available_now=True, state_partitions=3)
+    query.awaitTermination()
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    offsets = open(scratch + "/live/checkpoint/offsets/0").read()
+    assert '"spark.sql.shuffle.partitions":"3"' in offsets
+    assert rows(live.read_live_report(spark, scratch + "/live")) == rows(R.top_item_by_state(recent_purchases(receipts, items, 1)))

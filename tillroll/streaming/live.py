@@ -264,12 +264,18 @@ def start_live_report(
     available_now: bool = False,
     processing_time: str = "1 minute",
     compact_every: int = DETAIL_COMPACT_EVERY,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep the pairs table under ``work`` current and, if ``report`` is named, the report.
 
     Sources are folders of Parquet files that receive new files over time; their schemas are
     given up front. Progress lives in ``work + '/checkpoint'``, so a restart resumes where the
     last completed batch ended.
+
+    ``state_partitions`` chooses how many partitions the join state is kept in. Structured
+    Streaming fixes that number when a query first starts, from ``spark.sql.shuffle.partitions``,
+    and keeps it in the checkpoint; the value given here applies to this query only, while it
+    starts, and the session's own setting is restored right after.
     """
     if report is not None and report not in LIVE_REPORTS:
         raise ValueError(f"unknown live report {report!r}; expected one of {', '.join(LIVE_REPORTS)}")
@@ -292,4 +298,12 @@ def start_live_report(
 
     writer = pairs.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{work}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-    return writer.start()
+    if state_partitions is None:
+        return writer.start()
+    setting = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(setting)
+    spark.conf.set(setting, str(int(state_partitions)))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(setting, previous)
