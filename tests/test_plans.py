@@ -45,3 +45,30 @@ def test_scans_read_only_needed_columns(spark, path):
 
 def test_report3_has_no_global_sort(spark, path):
     assert "rangepartitioning" not in _plan(folder.top_item_by_state(spark, path))
+
+
+def _formatted(df) -> str:
+    mode = df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    return df._jdf.queryExecution().explainString(mode)
+
+
+def test_window_bound_reaches_the_receipt_scan(spark, path):
+    explained = _formatted(folder.recent_purchases(spark, path))
+    pushed = [line for line in explained.splitlines() if line.startswith("PushedFilters")]
+    assert any("GreaterThanOrEqual(RECEIPT_PURCHASE_DATE" in line for line in pushed)
+
+
+@pytest.mark.parametrize("name", ["recent_purchases", "store_performance_by_horizon", "top_item_by_state"])
+def test_one_join_and_no_window_over_raw_rows(spark, path, name):
+    plan = _plan(getattr(folder, name)(spark, path))
+    joins = plan.count("SortMergeJoin") + plan.count("BroadcastHashJoin") + plan.count("ShuffledHashJoin")
+    assert joins == 1
+    assert "Window" not in plan
+
+
+def test_line_ids_filter_of_the_anchor_probe_is_pushed(spark, path):
+    from pyspark.sql import functions as F
+
+    items = folder.items_table(spark, path)
+    explained = _formatted(items.where(F.col("REWARDS_RECEIPT_ID").isin(["a", "b"])).select("REWARDS_RECEIPT_ID"))
+    assert "In(REWARDS_RECEIPT_ID" in explained or "EqualTo(REWARDS_RECEIPT_ID" in explained
