@@ -10,17 +10,19 @@ The N-month window is anchored at the latest joined purchase seen so far, so row
 window as newer purchases arrive. Reports are therefore kept as partial aggregates that still
 carry the purchase time, and the window is applied when the report is refreshed:
 
-* report 1 and report 2 keep sums per key and UTC purchase day, plus per-timestamp sums
-  in files sorted by day, so that one day is found from row-group statistics. The dates a window keeps form an up-set (a later date than a kept one
-  is kept: the rounding threshold is at N + 0.5 and the whole-month rules move ages by less
-  than 0.15), so every day is kept whole or dropped whole except at most one boundary day,
-  read from the per-timestamp sums of that day alone;
+* report 1 and report 2 keep sums per key and UTC purchase day, plus per-timestamp sums in
+  files sorted by day, so that one day is found from row-group statistics. The dates a window
+  keeps form an up-set (a later date than a kept one is kept: the rounding threshold is at
+  N + 0.5 and the whole-month rules move ages by less than 0.15), so every day is kept whole
+  or dropped whole except at most one boundary day, read from the per-timestamp sums of that
+  day alone;
 * report 3 keeps the latest purchase per (state, item, user): by the same property a user
   counts exactly when that latest purchase is in the window.
 
 A refresh reads aggregates, never the pairs: the merged day-level aggregate of the previous
 refresh (a snapshot) and the partials written since, so its cost grows with keys times days,
-not with the number of batches.
+not with the number of batches. The per-timestamp detail is merged into a snapshot every
+:data:`DETAIL_COMPACT_EVERY` batches.
 """
 
 from __future__ import annotations
