@@ -87,3 +87,18 @@ def test_state_partitions_apply_to_the_query_only(spark, scratch, edge):
     offsets = open(scratch + "/live/checkpoint/offsets/0").read()
     assert '"spark.sql.shuffle.partitions":"3"' in offsets
     assert rows(live.read_live_report(spark, scratch + "/live")) == rows(R.top_item_by_state(recent_purchases(receipts, items, 1)))
+
+
+def test_continuous_ingest_drains_and_stops(spark, scratch):
+    source = scratch + "/incoming"
+    os.makedirs(source)
+    with open(f"{source}/receipt_items_0001.csv", "w") as handle:
+        handle.write("REWARDS_RECEIPT_ID,ITEM_PRICE,CATEGORY\nr1,2.5,Snacks|\nr1,,\n")
+    query = ingest.start_upload_ingest(
+        spark, source, scratch + "/table", scratch + "/ckpt", "items", processing_time="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = rows(spark.read.schema(ITEM_SCHEMA).parquet(scratch + "/table"))
+    assert got == [("r1", None, None, 2.5, None, None, "Snacks|"), ("r1", None, None, None, None, None, None)]
