@@ -84,3 +84,9 @@ def test_sort_by_customer_count_is_ordered(spark, tables):
     path, con = tables
     got = [tuple(r) for r in folder.sort_by_customer_count(spark, path).collect()]
     assert got == [tuple(r) for r in con.execute(S.SORT_BY_CUSTOMER_COUNT_SQL).fetchall()]
+
+
+def test_limit_preview_is_ordered(spark, tables):
+    path, con = tables
+    got = [tuple(r) for r in folder.limit_preview(spark, path).collect()]
+    assert got == [tuple(r) for r in con.execute(S.LIMIT_PREVIEW_SQL).fetchall()]
