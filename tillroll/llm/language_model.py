@@ -26,7 +26,7 @@ from tillroll.llm.shared import new_folder
 from tillroll.llm.words import hash_words
 
 #: Bytes of text whose counts one shard of the model holds on average.
-SHARD_BYTES = 32 << 20
+SHARD_BYTES = 8 << 20
 #: Words that a task counts before it passes the sums on.
 FLUSH_WORDS = 4_000_000
 
@@ -160,10 +160,13 @@ def _finish_counts(group: pa.Table, folder: str, shards: int) -> pa.Table:
     if kind == WORD:
         return pa.Table.from_batches([totals])
     pair = keys * GATHER
-    first = np.stack([counts == 1, counts == 2, counts > 2, counts, np.zeros_like(counts)], axis=1).astype(np.int64)
-    second = np.zeros_like(first)
-    second[:, 4] = 1
-    numbers, facts = summed(np.concatenate([pair >> HALF, pair & LOW]) << HALF, np.concatenate([first, second]))
+    before = summed((pair >> HALF) << HALF, *(np.asarray(c, np.int32) for c in (counts == 1, counts == 2, counts > 2)), counts)
+    after, follows = np.unique((pair & LOW) << HALF, return_counts=True)
+    facts = np.zeros((len(before[0]) + len(after), 5), np.int64)
+    for i, column in enumerate(before[1:]):
+        facts[: len(before[0]), i] = column
+    facts[len(before[0]) :, 4] = follows
+    numbers, facts = summed(np.concatenate([before[0], after]), facts)
     return pa.Table.from_batches([totals, blocks(PAIR, numbers, facts, shards)])
 
 
