@@ -27,6 +27,8 @@ from tillroll.llm.shared import keep, small_side
 #: Records are grouped into frames, and frames into bundles, until these sizes are passed.
 FRAME_BYTES = 1 << 20
 BUNDLE_BYTES = 256 << 20
+#: Unpacked bytes that one reading task handles on average.
+READ_BYTES = 128 << 20
 #: Shorter payloads are always stored in full.
 REVISIT_BYTES = 1000
 SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
@@ -193,6 +195,9 @@ def read_archives(spark: SparkSession, folder: str, wanted: DataFrame | None = N
     digest is an error.
     """
     index = wanted if wanted is not None else spark.read.schema(INDEX).parquet(f"{folder}/index")
+    size = index.agg(F.sum("length")).first()[0] or 0
+    tasks = size // READ_BYTES + spark.sparkContext.defaultParallelism
     frames = index.groupBy("bundle", "frame").agg(F.sort_array(F.collect_list("place")).alias("places"))
+    frames = frames.repartition(tasks, "bundle", F.floor(F.col("frame") / 16)).sortWithinPartitions("bundle", "frame")
     uri = _uri(folder)
     return frames.mapInArrow(lambda it: _read(it, f"{uri}/bundles", with_text), PAGES)
