@@ -28,7 +28,7 @@ from tillroll.llm.words import hash_words
 #: Bytes of text whose counts one shard of the model holds on average.
 SHARD_BYTES = 8 << 20
 #: Words that a task counts before it passes the sums on.
-FLUSH_WORDS = 4_000_000
+FLUSH_WORDS = 1_500_000
 
 END = np.uint64(0xE0D0E0D0E0D0E0D1)
 START = np.uint64(0x57A2757A2757A275)
@@ -99,8 +99,8 @@ def _count(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.Record
             yield blocks(kind, keys, counts.astype(np.int64), shards)
 
     for batch in batches:
-        for low in range(0, batch.num_rows, 1000):
-            words, pairs, _ = tokens(batch.column(0).slice(low, 1000))
+        for low in range(0, batch.num_rows, 500):
+            words, pairs, _ = tokens(batch.column(0).slice(low, 500))
             held.append((words, pairs))
             size += len(words)
             if size >= FLUSH_WORDS:
@@ -268,8 +268,8 @@ def pair_log10(model: Model, files: dict, pairs: np.ndarray) -> np.ndarray:
 def _score(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.RecordBatch]:
     files: dict = {}
     for batch in batches:
-        for low in range(0, batch.num_rows, 2000):
-            part = batch.slice(low, 2000)
+        for low in range(0, batch.num_rows, 500):
+            part = batch.slice(low, 500)
             words, pairs, bounds = tokens(part.column(2))
             known, at = np.unique(words, return_inverse=True)
             count = lookup(model, files, "words", known)[:, 0]
