@@ -72,6 +72,11 @@ class Rings:
         ways = math.lgamma(count + 1) - math.lgamma(filled + 1) - math.lgamma(count - filled + 1)
         return ways + n * math.log(filled / count)
 
+    def differ(self, sizes: np.ndarray, ring: np.ndarray) -> np.ndarray:
+        """The most slices in which a set and a close one of this ring can differ."""
+        most = 2 * (self.inner[ring + 1] - 1) * (100 - self.percent) // (100 + self.percent)
+        return np.minimum(most, sizes * (100 - self.percent) // self.percent)
+
     def of(self, sizes: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.inner, sizes, side="right") - 1
 
@@ -94,7 +99,8 @@ def region_keys(sets: np.ndarray, bounds: np.ndarray, rings: Rings) -> tuple[np.
         begin = np.flatnonzero(new)
         if len(begin):
             tag = slot[begin] * np.uint64(64) + np.repeat(ring, n)[begin].astype(np.uint64)
-            keys.append(mix(np.add.reduceat(mix(shingle), begin) + mix(tag)))
+            key = mix(np.add.reduceat(mix(shingle), begin) + mix(tag))
+            keys.append((key & ~np.uint64(1)) | (tag & np.uint64(1)))  # the last bit tells a row's rings apart
             rows.append(row[begin])
         step += 1
     if not rows:
@@ -122,9 +128,15 @@ def _regions(batches: Iterator[pa.RecordBatch], words: int, rings: Rings) -> Ite
             rows, keys = rows[fresh[rows]], keys[fresh[rows]]
             order = np.argsort(rows, kind="stable")
             offsets = np.searchsorted(rows[order], np.arange(len(sizes) + 1)).astype(np.int32)
+            odd = (keys & np.uint64(1)).astype(bool)
+            own = rings.of(np.maximum(sizes, 1))
+            equal = []
+            for bit in (0, 1):
+                filled = np.bincount(rows[odd == bool(bit)], minlength=len(sizes))
+                equal.append(pa.array(np.maximum(filled - rings.differ(sizes, own + (own % 2 != bit)), 1)))
             yield pa.RecordBatch.from_arrays(
-                [part.column(0), pa.array(sizes), pa.array(d1), pa.array(d2), pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys[order].view(np.int64)))],
-                names=["id", "n", "d1", "d2", "regions"],
+                [part.column(0), pa.array(sizes), pa.array(d1), pa.array(d2), pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys[order].view(np.int64))), *equal],
+                names=["id", "n", "d1", "d2", "regions", "equal0", "equal1"],
             )
 
 
@@ -226,18 +238,33 @@ def jaccard_groups(
     rings = Rings(percent)
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     profiles = keep(
-        docs.mapInArrow(lambda it: _regions(it, words, rings), "id long, n long, d1 long, d2 long, regions array<long>"),
+        docs.mapInArrow(lambda it: _regions(it, words, rings), "id long, n long, d1 long, d2 long, regions array<long>, equal0 long, equal1 long"),
         "profiles",
     )
     digest = ["n", "d1", "d2"]
     copies = keep(profiles.where("n > 0 and id is not null").groupBy(*digest).agg(F.min("id").alias("rep"), F.max("id").alias("most")).where("rep < most").drop("most"), "copies")
-    region = W.partitionBy("region")
+    region, ring = W.partitionBy("region"), W.partitionBy("id", "odd")
+    shared = (
+        profiles.select("id", *digest, "equal0", "equal1", F.explode("regions").alias("region"))
+        .withColumn("members", F.count("*").over(region)).where("members > 1")
+        .withColumn("odd", F.col("region").bitwiseAND(F.lit(1))).withColumn("equal", F.when(F.col("odd") == 1, F.col("equal1")).otherwise(F.col("equal0")))
+        .drop("equal0", "equal1")
+    )
+    # A close pair has at least ``equal`` regions in common. So a set that shares fewer has no
+    # partner, and each side can leave out nearly half of them: those with most members, which
+    # hold passages that many documents quote.
+    for _ in range(2):
+        shared = keep(shared, "shared-regions")
+        shared = (
+            shared.withColumn("shared", F.count("*").over(ring)).where(F.col("shared") >= F.col("equal"))
+            .withColumn("members", F.count("*").over(region)).where("members > 1")
+        )
+    rank = F.row_number().over(ring.orderBy(F.desc("members"), "region"))
     stars = (
-        profiles.select("id", *digest, F.explode("regions").alias("region"))
+        shared.withColumn("rank", rank).where(F.col("rank") > F.floor((F.col("equal") - 1) / 2))
         .withColumn("first", F.min(F.struct("id", *digest)).over(region))
         .where("id != first.id").groupBy("id", *digest, "first").agg(F.lit(1))
     )
-    stars = keep(stars.drop("1"), "stars")
     to_rep = small_side(copies)
     stars = (
         stars.join(to_rep, digest, "left").select(F.coalesce("rep", "id").alias("a"), "first.*")
@@ -262,7 +289,7 @@ def jaccard_groups(
     links = blocks.groupBy("cloud", "left", "right").applyInPandas(lambda g: _join_cloud(g, percent), "id long, other long")
     groups = small_side(keep(components(links).withColumnRenamed("id", "rep"), "groups"))
     return (
-        profiles.drop("regions").join(to_rep, digest, "left")
+        profiles.select("id", *digest).join(to_rep, digest, "left")
         .withColumn("rep", F.coalesce("rep", "id")).join(groups, "rep", "left")
         .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "rep").alias("component_id"))
     )
