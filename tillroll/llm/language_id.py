@@ -14,6 +14,7 @@ length follows from how often each triple occurs.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,18 +28,17 @@ LETTERS = 128
 UNKNOWN = "und"
 CHUNK = 1 << 20
 
-_KIND = np.zeros(0x110000, np.uint8)
 
-
-def _letters() -> np.ndarray:
+@cache
+def letter_numbers() -> np.ndarray:
     """The letter vector's number for every code point; 0 for what is no letter."""
-    if not _KIND[97]:
-        for code in range(0x110000):
-            char = chr(code)
-            if char.isalpha():
-                low = ord(char.lower()[0])
-                _KIND[code] = low - 96 if 97 <= low <= 122 else 27 + low % (LETTERS - 27)
-    return _KIND
+    kind = np.zeros(0x110000, np.uint8)
+    for code in range(0x110000):
+        char = chr(code)
+        if char.isalpha():
+            low = ord(char.lower()[0])
+            kind[code] = low - 96 if 97 <= low <= 122 else 27 + low % (LETTERS - 27)
+    return kind
 
 
 def triples(text: str, kind: np.ndarray) -> np.ndarray:
@@ -49,9 +49,9 @@ def triples(text: str, kind: np.ndarray) -> np.ndarray:
     return (letters[:-2] * LETTERS + letters[1:-1]) * LETTERS + letters[2:]
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count(batches: Iterator[pa.RecordBatch], kind: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Triples of each language, summed over what the task reads."""
-    kind, sums = _letters(), {}
+    sums = {}
     for batch in batches:
         for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             total = sums.setdefault(lang, np.zeros(LETTERS**3, np.int64))
@@ -89,14 +89,13 @@ class Profiles:
             self.products[block] = triple_vectors(self.triples[block]) @ prototypes.T
 
 
-def _predict(batches: Iterator[pa.RecordBatch], profiles: Profiles, schema: list[str]) -> Iterator[pa.RecordBatch]:
-    kind = _letters()
+def _predict(batches: Iterator[pa.RecordBatch], profiles: Profiles, letters: np.ndarray, schema: list[str]) -> Iterator[pa.RecordBatch]:
     table = np.zeros((LETTERS**3, max(1, len(profiles.languages))), np.float32)
     table[profiles.triples, : len(profiles.languages)] = profiles.products
     for batch in batches:
         langs, scores = [], []
         for text in batch.column(1).to_pylist():
-            parts = [triples(text[i : i + CHUNK], kind) for i in range(0, len(text or ""), CHUNK)]
+            parts = [triples(text[i : i + CHUNK], letters) for i in range(0, len(text or ""), CHUNK)]
             number = np.sort(np.concatenate(parts)) if parts else np.empty(0, np.int32)
             if not number.any():
                 langs.append(UNKNOWN)
@@ -117,7 +116,8 @@ def learn_profiles(docs: DataFrame, text_col: str = "text", lang_col: str = "lan
     What reaches the driver is one number per language and letter triple in use.
     """
     rows = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).dropna()
-    sums = rows.mapInArrow(_count, "lang string, triple long, n long").groupBy("lang", "triple").agg(F.sum("n"))
+    letters = letter_numbers()
+    sums = rows.mapInArrow(lambda it: _count(it, letters), "lang string, triple long, n long").groupBy("lang", "triple").agg(F.sum("n"))
     return Profiles([tuple(r) for r in sums.collect()])
 
 
@@ -130,6 +130,7 @@ def identify_language(docs: DataFrame, profiles: Profiles, id_col: str = "doc_id
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     names = ["id", "lang_pred", "score"]
+    letters = letter_numbers()
     kind = rows.schema["id"].dataType.simpleString()
-    found = rows.mapInArrow(lambda it: _predict(it, profiles, names), f"id {kind}, lang_pred string, score double")
+    found = rows.mapInArrow(lambda it: _predict(it, profiles, letters, names), f"id {kind}, lang_pred string, score double")
     return found.withColumnRenamed("id", id_col)
