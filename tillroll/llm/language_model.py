@@ -26,7 +26,7 @@ from tillroll.llm.shared import new_folder
 from tillroll.llm.words import hash_words
 
 #: Bytes of text whose counts one shard of the model holds on average.
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 3 << 20
 #: Words that a task counts before it passes the sums on.
 FLUSH_WORDS = 1_500_000
 
