@@ -245,30 +245,32 @@ def jaccard_groups(
     copies = keep(profiles.where("n > 0 and id is not null").groupBy(*digest).agg(F.min("id").alias("rep"), F.max("id").alias("most")).where("rep < most").drop("most"), "copies")
     region, ring = W.partitionBy("region"), W.partitionBy("id", "odd")
     shared = (
-        profiles.select("id", *digest, "equal0", "equal1", F.explode("regions").alias("region"))
+        profiles.select("id", F.explode("regions").alias("region"))
         .withColumn("members", F.count("*").over(region)).where("members > 1")
-        .withColumn("odd", F.col("region").bitwiseAND(F.lit(1))).withColumn("equal", F.when(F.col("odd") == 1, F.col("equal1")).otherwise(F.col("equal0")))
-        .drop("equal0", "equal1")
     )
     # A close pair has at least ``equal`` regions in common. So a set that shares fewer has no
     # partner, and each side can leave out nearly half of them: those with most members, which
     # hold passages that many documents quote.
-    for _ in range(2):
-        shared = keep(shared, "shared-regions")
-        shared = (
-            shared.withColumn("shared", F.count("*").over(ring)).where(F.col("shared") >= F.col("equal"))
-            .withColumn("members", F.count("*").over(region)).where("members > 1")
-        )
-    rank = F.row_number().over(ring.orderBy(F.desc("members"), "region"))
-    stars = (
-        shared.withColumn("rank", rank).where(F.col("rank") > F.floor((F.col("equal") - 1) / 2))
-        .withColumn("first", F.min(F.struct("id", *digest)).over(region))
-        .where("id != first.id").groupBy("id", *digest, "first").agg(F.lit(1))
+    shared = keep(shared, "shared-regions")
+    equal = profiles.where(F.size("regions") > 0).groupBy("id").agg(F.min("equal0").alias("equal0"), F.min("equal1").alias("equal1"))
+    odd = F.col("region").bitwiseAND(F.lit(1))
+    shared = (
+        shared.join(equal, "id").withColumn("odd", odd).withColumn("equal", F.when(F.col("odd") == 1, F.col("equal1")).otherwise(F.col("equal0")))
+        .withColumn("shared", F.count("*").over(ring)).where(F.col("shared") >= F.col("equal"))
+        .select("id", "odd", "equal", "region").withColumn("members", F.count("*").over(region)).where("members > 1")
+        .withColumn("shared", F.count("*").over(ring)).where(F.col("shared") >= F.col("equal"))
+        .withColumn("rank", F.row_number().over(ring.orderBy(F.desc("members"), "region")))
+    )
+    stars = keep(
+        shared.where(F.col("rank") > F.floor((F.col("equal") - 1) / 2)).withColumn("first", F.min("id").over(region))
+        .where("id != first").select("id", "first").distinct(),
+        "stars",
     )
     to_rep = small_side(copies)
+    reps = small_side(keep(profiles.join(to_rep, digest).where("id != rep").groupBy("id").agg(F.min("rep").alias("rep")), "representatives"))
     stars = (
-        stars.join(to_rep, digest, "left").select(F.coalesce("rep", "id").alias("a"), "first.*")
-        .join(to_rep, digest, "left").select("a", F.coalesce("rep", "id").alias("b"))
+        stars.join(reps, "id", "left").select(F.coalesce("rep", "id").alias("a"), F.col("first").alias("id"))
+        .join(reps, "id", "left").select("a", F.coalesce("rep", "id").alias("b"))
     )
     clouds = components(stars)
     members = keep(clouds.select(F.col("component").alias("cloud"), "id").union(clouds.select("component", "component").distinct()), "members")
