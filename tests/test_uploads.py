@@ -123,7 +123,7 @@ def test_shuffle_join_beyond_broadcast_limit(spark, made_up, monkeypatch):
 
     table = spark.createDataFrame(made_up)
     expected = _spark_rows(scan_receipts_typed(table))
-    monkeypatch.setattr(uploads, "MAX_BROADCAST_HEADERS", 0)
+    monkeypatch.setattr(uploads, "MAX_BROADCAST_HEADER_CHARS", 0)
     assert _spark_rows(uploads.scan_receipts_typed(table)) == expected
 
 
@@ -146,3 +146,11 @@ def test_read_upload_files_binds_each_header_and_infers_types(spark, scratch):
     assert types["RECEIPT_PURCHASE_DATE"] == "timestamp" and types["USER_ID"] == "string"
     got = {r.RECEIPT_ID: (r.STORE_NAME, r.RECEIPT_TOTAL, r.RECEIPT_ITEM_COUNT) for r in df.collect()}
     assert got == {"a1": ("Elm", 1.5, 2), "a2": ("Oak, Ltd", None, 3), "b1": ("Fir", 12.0, 4)}
+
+
+def test_a_column_far_to_the_right_is_read(spark):
+    # A made-up upload with the receipt id in its 41st column.
+    header = ",".join([f"X{i}" for i in range(40)] + ["RECEIPT_ID"])
+    lines = [("uploads/receipts_1.csv", 0, header), ("uploads/receipts_1.csv", 1, "," * 40 + "r41")]
+    table = spark.createDataFrame(lines, "file_name string, line_no long, text string")
+    assert scan_receipts_typed(table).first().RECEIPT_ID == "r41"

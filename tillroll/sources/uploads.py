@@ -2,9 +2,9 @@
 
 Every file carries its own header in line 0 and may order or add columns as it likes, so
 fields are bound to columns by header name per file. The parse runs in Spark: each line is
-split with the JVM CSV parser (``from_csv``, doubled quotes inside quotes), joined to its
+split into all its fields (doubled quotes inside quotes), joined to its
 file's header on ``file_name`` and picked by header position. Headers are one row per file:
-they are counted first and broadcast when they fit :data:`MAX_BROADCAST_HEADERS`, so the
+they are measured first and broadcast up to :data:`MAX_BROADCAST_HEADER_CHARS`, so the
 lines are never shuffled; beyond that the join is an ordinary shuffle join, where adaptive
 execution splits a file holding many lines.
 """
@@ -20,22 +20,23 @@ from pyspark.sql import types as T
 from tillroll.schema import ITEM_COLUMNS, ITEM_SCHEMA, RECEIPT_COLUMNS, RECEIPT_SCHEMA
 from tillroll.sources.csv import typed_columns
 
-# Widest line the parser splits; fields past it are ignored.
-MAX_FIELDS = 32
-
-# Most header rows (files) broadcast to the line scan; each is at most MAX_FIELDS short texts.
-MAX_BROADCAST_HEADERS = 200_000
+# Total length of the header lines (one per file) up to which they are broadcast to the lines.
+MAX_BROADCAST_HEADER_CHARS = 32 << 20
 
 # File-name markers of the two upload kinds.
 RECEIPT_FILES = "/receipts_"
 ITEM_FILES = "/receipt_items_"
 
-_FIELD_SCHEMA = ", ".join(f"f{i} STRING" for i in range(MAX_FIELDS))
+# One field after its comma: quoted, with doubled quotes inside and perhaps cut short by the end of
+# the line, or plain. Possessive, so that long fields need no stack.
+_FIELD = r',("[^"]*+(?:""[^"]*+)*+(?:"[^,]*+|$)|[^,]*+)'
 
 
 def _fields(line):
-    parsed = F.from_csv(line, _FIELD_SCHEMA, {"escape": '"', "mode": "PERMISSIVE"})
-    return F.array(*[parsed[f"f{i}"] for i in range(MAX_FIELDS)])
+    """All fields of a CSV line, however many; an empty field is null."""
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), F.lit(1))
+    unquoted = lambda f: F.regexp_replace(F.regexp_replace(f, '^"|"$', ""), '""', '"')
+    return F.transform(raw, lambda f: F.nullif(F.when(f.startswith('"'), unquoted(f)).otherwise(f), F.lit("")))
 
 
 def bind_by_header(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -59,7 +60,7 @@ def parse_upload_lines(lines: DataFrame, columns: Sequence[str], file_marker: st
 
     A trailing carriage return belongs to the line break; blank lines give no row; a short
     line gives nulls for its missing fields; an empty field is null; a column absent from a
-    file's header is null. Text is otherwise kept exactly. Counting the headers runs one small
+    file's header is null. Text is otherwise kept exactly. Measuring the headers runs one small
     job when this is called.
     """
     if file_marker is not None:
@@ -71,7 +72,8 @@ def parse_upload_lines(lines: DataFrame, columns: Sequence[str], file_marker: st
     body = clean.where((F.col("line_no") > 0) & _data_line(F.col("line"))).select(
         "file_name", _fields(F.col("line")).alias("fields")
     )
-    if headers.count() <= MAX_BROADCAST_HEADERS:
+    size = clean.where(F.col("line_no") == 0).agg(F.sum(F.length("line") + F.length("file_name"))).first()[0] or 0
+    if size <= MAX_BROADCAST_HEADER_CHARS:
         headers = F.broadcast(headers)
     return bind_by_header(body.join(headers, "file_name", "inner"), columns)
 
