@@ -9,8 +9,16 @@ from support import DATA, rows
 from tillroll.plans import jobs
 from tillroll.plans import reports as R
 from tillroll.plans.purchases import recent_purchases
-from tillroll.schema import BEST_STORE_SCHEMA, CONTRIBUTION_SCHEMA, PURCHASE_SCHEMA, SHARE_FILE_COLUMN, TOP_ITEM_SCHEMA
-from tillroll.sources.csv import read_items_csv, read_receipts_csv
+from tillroll.schema import (
+    BEST_STORE_SCHEMA,
+    CONTRIBUTION_SCHEMA,
+    ITEM_COLUMNS,
+    PURCHASE_SCHEMA,
+    RECEIPT_COLUMNS,
+    SHARE_FILE_COLUMN,
+    TOP_ITEM_SCHEMA,
+)
+from tillroll.sources.csv import READ_OPTIONS, read_items_csv, read_receipts_csv, with_empty_text
 
 RECEIPTS = str(DATA / "edge_receipts.csv")
 ITEMS = str(DATA / "edge_items.csv")
@@ -130,37 +138,29 @@ def test_cli_runs_a_report(spark, scratch):
     assert spark.read.parquet(scratch + "/top").count() == 4
 
 
-def test_all_reports_outputs_read_the_checkpoint_not_the_files(spark):
-    receipts, items = read_receipts_csv(spark, RECEIPTS), read_items_csv(spark, ITEMS)
-    inputs = jobs.materialize(jobs.report_inputs(recent_purchases(receipts, items, 1)))
-    for report in jobs.reports_from_inputs(inputs).values():
-        plan = report._jdf.queryExecution().executedPlan().toString()
-        assert "FileScan csv" not in plan and "Scan csv" not in plan
-
-
-def test_staged_inputs_are_removed_after_the_job(spark, scratch, monkeypatch):
-    import glob
-
-    monkeypatch.setattr(jobs, "STAGE_MIN_BYTES", 0)
-    jobs.run_report(spark, "analytics2", "1", "parquet", scratch + "/c", RECEIPTS, ITEMS)
-    base = spark.sparkContext.getCheckpointDir().replace("file:", "")
-    assert not glob.glob(base + "/staged-inputs-*")
-
-
-def test_jobs_without_checkpoint_directory_use_the_cache(spark, scratch, monkeypatch, edge):
-    monkeypatch.setattr(jobs, "STAGE_MIN_BYTES", 0)
+def test_staged_tables_are_removed_also_after_a_failure(spark, scratch, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
-    paths = jobs.run_all_reports(spark, "1", "parquet", scratch + "/all", RECEIPTS, ITEMS)
-    best, _ = R.split_store_performance(R.store_performance(recent_purchases(*edge, 1)))
-    assert rows(spark.read.parquet(paths["1"])) == rows(best)
-    (path,) = jobs.run_report(spark, "analytics3", "1", "parquet", scratch + "/top", RECEIPTS, ITEMS)
-    assert rows(spark.read.schema(TOP_ITEM_SCHEMA).parquet(path)) == rows(R.top_item_by_state(recent_purchases(*edge, 1)))
-
-
-def test_staged_and_direct_jobs_agree(spark, scratch, monkeypatch):
-    assert jobs.input_bytes(spark, RECEIPTS, ITEMS) == os.path.getsize(RECEIPTS) + os.path.getsize(ITEMS)
-    direct = jobs.run_all_reports(spark, "1", "parquet", scratch + "/direct", RECEIPTS, ITEMS)
-    monkeypatch.setattr(jobs, "STAGE_MIN_BYTES", 0)
-    staged = jobs.run_all_reports(spark, "1", "parquet", scratch + "/staged", RECEIPTS, ITEMS)
-    for tag in direct:
-        assert rows(spark.read.parquet(direct[tag])) == rows(spark.read.parquet(staged[tag]))
+    jobs.run_report(spark, "analytics2", "1", "parquet", scratch + "/c", RECEIPTS, ITEMS)
+    monkeypatch.setattr(jobs, "write_report", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        jobs.run_all_reports(spark, "1", "parquet", scratch + "/all", RECEIPTS, ITEMS)
+    assert os.listdir(scratch) == ["c"]
+
+
+def test_quotes_and_empty_texts_survive_a_job(spark, scratch):
+    # A made-up store whose name holds a quote and a comma, and a line with an empty sub-category.
+    with open(scratch + "/r.csv", "w") as out:
+        out.write(",".join(RECEIPT_COLUMNS) + "\n")
+        values = {"RECEIPT_ID": "r1", "STORE_NAME": '"LOZO""S, PHARMACY"', "STORE_STATE": '""', "RECEIPT_PURCHASE_DATE": "2021-06-30", "USER_ID": "u"}
+        out.write(",".join(values.get(c, "") for c in RECEIPT_COLUMNS) + "\n")
+    with open(scratch + "/i.csv", "w") as out:
+        out.write(",".join(ITEM_COLUMNS) + "\n")
+        values = {"REWARDS_RECEIPT_ID": "r1", "CATEGORY": "|", "DISCOUNTED_PRICE": "3.0", "ITEM_PRICE": "4.0"}
+        out.write(",".join(values.get(c, "") for c in ITEM_COLUMNS) + "\n")
+    for infer in (False, True):
+        out = f"{scratch}/best{infer}"
+        jobs.run_report(spark, "analytics1", "30000", "parquet", out, scratch + "/r.csv", scratch + "/i.csv", infer=infer)
+        assert rows(spark.read.parquet(out + "1")) == [("", 'LOZO"S, PHARMACY', 4.0)]
+    jobs.run_report(spark, "analytics2", "1", "csv", scratch + "/share", scratch + "/r.csv", scratch + "/i.csv")
+    back = with_empty_text(spark.read.options(header="true", **READ_OPTIONS).csv(scratch + "/share"))
+    assert back.first()[:2] == ('LOZO"S, PHARMACY', "")

@@ -52,5 +52,5 @@ def subcategory(category: Column) -> Column:
     Trailing pipes are dropped first, so ``'A|'`` gives ``'A'``, ``'|B'`` gives ``'B'``,
     ``'A||C'`` gives ``''`` and ``'|'`` gives ``''``. Blanks and case are kept.
     """
-    path = F.regexp_replace(category, r"\|+$", "")
+    path = F.rtrim(category, F.lit("|"))
     return F.substring_index(F.substring_index(path, "|", 2), "|", -1)

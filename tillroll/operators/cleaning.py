@@ -7,12 +7,9 @@ blank variants. These steps are opt-in; the reports themselves keep rows and tex
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.ranking import asc, desc, first_per_group
-
-
 # Tie-break of versions scanned at the same instant, after the scan time.
 VERSION_TIE_BREAK = (
     "RECEIPT_STATUS",
@@ -31,14 +28,12 @@ def latest_receipt_versions(receipts: DataFrame) -> DataFrame:
 
     Exact repeats collapse into one row. Versions scanned at the same instant are ordered by
     the other columns in :data:`VERSION_TIE_BREAK` (ascending, nulls last), so the choice is
-    fixed. The pick is a plain aggregate over a struct key, combined map-side before the
-    shuffle.
+    fixed. Ids are almost unique, so each row is shuffled and sorted once and nothing is combined
+    before.
     """
-    ranked = receipts.withColumn("__scanned", F.unix_micros("SCANNED_AT"))
-    order = (desc("__scanned"),) + tuple(asc(c) for c in VERSION_TIE_BREAK if c in receipts.columns)
-    carry = [c for c in receipts.columns if c != "RECEIPT_ID"]
-    latest = first_per_group(ranked, ["RECEIPT_ID"], order, carry)
-    return latest.select(*receipts.columns)
+    ties = [F.asc_nulls_last(c) for c in VERSION_TIE_BREAK if c in receipts.columns]
+    versions = Window.partitionBy("RECEIPT_ID").orderBy(F.desc_nulls_last("SCANNED_AT"), *ties)
+    return receipts.withColumn("__version", F.row_number().over(versions)).where("__version = 1").drop("__version")
 
 
 def normalize_store_names(receipts: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll.functions import age_in_months, subcategory, utc_wall_clock
 from tillroll.schema import ITEM_COLUMNS, OTHER, RECEIPT_COLUMNS
@@ -35,6 +36,16 @@ def fill_state(receipts: DataFrame) -> DataFrame:
     return receipts.fillna(OTHER, subset=["STORE_STATE"])
 
 
+def utc_purchase_times(receipts: DataFrame) -> DataFrame:
+    """``RECEIPT_PURCHASE_DATE`` as a timestamp: a day means its midnight in UTC, and a time without
+    a zone is a time in UTC, whatever the session's time zone."""
+    kind = receipts.schema["RECEIPT_PURCHASE_DATE"].dataType
+    if not isinstance(kind, (T.DateType, T.TimestampNTZType)):
+        return receipts
+    local = F.col("RECEIPT_PURCHASE_DATE").cast("timestamp")
+    return receipts.withColumn("RECEIPT_PURCHASE_DATE", F.from_utc_timestamp(local, F.current_timezone()))
+
+
 def with_subcategory(items: DataFrame) -> DataFrame:
     """Add ``SUB_CATEGORY`` from the filled ``CATEGORY`` path."""
     return items.withColumn("SUB_CATEGORY", subcategory(F.coalesce(F.col("CATEGORY"), F.lit(OTHER))))
@@ -107,15 +118,17 @@ def anchor_date(receipts: DataFrame, items: DataFrame, probe_size: int = ANCHOR_
     return anchor_date_and_micros(receipts, items, probe_size)[0]
 
 
-def window_start_micros(anchor_micros: int, months: int) -> int:
+def window_start_micros(anchor_micros: int, months: int) -> int | None:
     """A pushable lower bound on purchase dates that can be N months old at the anchor.
 
     Start of the UTC month ``months + 1`` months before the anchor's month: any earlier date
     lies at least ``months + 2`` calendar months back, so its month age exceeds
-    ``months + 1`` and the exact test drops it anyway.
+    ``months + 1`` and the exact test drops it anyway. None if that lies before year 1.
     """
     anchor = datetime.fromtimestamp(anchor_micros / 1_000_000, tz=timezone.utc)
     index = anchor.year * 12 + anchor.month - 1 - (int(months) + 1)
+    if index < 12:
+        return None
     start = datetime(index // 12, index % 12 + 1, 1, tzinfo=timezone.utc)
     return int(start.timestamp()) * 1_000_000
 
@@ -143,10 +156,10 @@ def filter_recent_months(
     the Parquet scan can skip row groups and partitions that are too old.
     """
     aged = receipts.withColumn("DATE_DIFF", month_age(receipts, anchor))
-    if anchor_micros is not None:
-        bound = F.timestamp_micros(F.lit(window_start_micros(anchor_micros, months)))
-        aged = aged.where(F.col("RECEIPT_PURCHASE_DATE") >= bound)
-    return aged.where(F.col("DATE_DIFF") <= F.lit(int(months)))
+    start = None if anchor_micros is None else window_start_micros(anchor_micros, months)
+    if start is not None:
+        aged = aged.where(F.col("RECEIPT_PURCHASE_DATE") >= F.timestamp_micros(F.lit(start)))
+    return aged.where(F.col("DATE_DIFF") <= F.lit(float(months)))
 
 
 def join_receipt_items(receipts: DataFrame, items: DataFrame) -> DataFrame:

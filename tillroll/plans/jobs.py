@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -86,80 +87,28 @@ def delete_path(spark: SparkSession, path: str) -> None:
     hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
 
 
-# Total size of text inputs from which they are staged as Parquet before the reports run.
-STAGE_MIN_BYTES = 1 << 30
-
-
-def input_bytes(spark: SparkSession, *paths: str) -> int:
-    """Total bytes under the given paths (globs allowed), from file-system metadata only."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for path in paths:
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hadoop_path.getFileSystem(conf)
-        for status in fs.globStatus(hadoop_path) or []:
-            total += fs.getContentSummary(status.getPath()).getLength()
-    return total
-
-
-def _cached(*frames: DataFrame) -> tuple[DataFrame, ...]:
-    cached = tuple(df.persist() for df in frames)
-    for df in cached:
-        df.count()
-    return cached
-
-
 @contextmanager
-def staged_inputs(
-    spark: SparkSession, receipts: DataFrame, items: DataFrame, size: int | None = None, read_once: bool = False
-):
-    """The two inputs in a form that later steps can read selectively and more than once.
-
-    Text inputs allow no column pruning or pushed filters, and the reports read their inputs
-    more than once (the anchor probe, then the join). When the inputs hold at least
-    :data:`STAGE_MIN_BYTES` (``size``; unknown counts as large), the projected, typed inputs
-    are written as Parquet to the checkpoint directory and removed again when the block ends,
-    or cached when there is no checkpoint directory. Smaller inputs are read as they are, as
-    parsing them again costs less than writing them, unless ``read_once`` asks for every
-    input file to be parsed exactly once: then they are cached.
+def staging(spark: SparkSession, output: str):
+    """Write intermediate tables as Parquet on shared storage, and remove them when the block ends.
+
+    Gives a function that writes a DataFrame and reads it back. The tables lie in the session's
+    checkpoint directory, or beside ``output`` if there is none, so they survive lost executors.
+    Text inputs allow no column pruning or pushed filters, and a report reads its inputs more than
+    once (the anchor probe, then the join); staged, every input file is parsed exactly once.
     """
-    small = size is not None and size < STAGE_MIN_BYTES
     base = spark.sparkContext.getCheckpointDir()
-    if small and not read_once:
-        yield receipts, items
-        return
-    if small or not base:
-        cached = _cached(receipts, items)
-        try:
-            yield cached
-        finally:
-            for df in cached:
-                df.unpersist()
-        return
-    root = f"{base.rstrip('/')}/staged-inputs-{uuid.uuid4().hex}"
+    root = f"{base.rstrip('/')}/staged-{uuid.uuid4().hex}" if base else f"{output}-staged-{uuid.uuid4().hex}"
+
+    def stage(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{root}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{root}/{name}")
+
     try:
-        receipts.write.parquet(root + "/receipts")
-        items.write.parquet(root + "/items")
-        yield spark.read.parquet(root + "/receipts"), spark.read.parquet(root + "/items")
+        yield stage
     finally:
         delete_path(spark, root)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of a small intermediate result so that several writes reuse it.
-
-    Uses a reliable checkpoint in the session's checkpoint directory, which survives lost
-    executors; without one configured it falls back to caching, computed right away.
-    """
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    cached = df.persist()
-    cached.count()
-    return cached
-
-
 def report_paths(params: JobParameters) -> list[str]:
     """Output paths of a report: ``output + '1'`` and ``+ '2'`` for analytics1, else ``output``."""
     if params.report == "analytics1":
@@ -177,6 +126,7 @@ def run_report(
     items_path: str,
     infer: bool = False,
     timestamp_format: str | None = None,
+    options: Mapping[str, str] | None = None,
 ) -> list[str]:
     """Read receipt and line CSV files, compute one report for ``months`` months, write it.
 
@@ -187,17 +137,14 @@ def run_report(
     params = validate(report, months, fmt, output, receipts_path, items_path)
     paths = report_paths(params)
     _refuse_existing(spark, paths)
-    receipts = read_receipts_csv(spark, params.receipts_path, infer, timestamp_format)
-    items = read_items_csv(spark, params.items_path, infer, timestamp_format)
-    size = input_bytes(spark, params.receipts_path, params.items_path)
-    with staged_inputs(spark, receipts, items, size) as (receipts, items):
-        purchases = recent_purchases(receipts, items, params.months)
+    receipts = read_receipts_csv(spark, params.receipts_path, infer, timestamp_format, options)
+    items = read_items_csv(spark, params.items_path, infer, timestamp_format, options)
+    with staging(spark, params.output) as stage:
+        purchases = recent_purchases(stage(receipts, "receipts"), stage(items, "items"), params.months)
         if params.report == "analytics1":
-            performance = materialize(store_performance_from_revenue(agg_state_store_revenue(purchases)))
-            best, least = split_store_performance(performance)
-            write_report(best, params.fmt, paths[0])
-            write_report(least, params.fmt, paths[1])
-            performance.unpersist()
+            performance = stage(store_performance_from_revenue(agg_state_store_revenue(purchases)), "performance")
+            for part, path in zip(split_store_performance(performance), paths):
+                write_report(part, params.fmt, path)
         elif params.report == "analytics2":
             write_report(subcategory_contribution(purchases), params.fmt, paths[0])
         else:
@@ -266,25 +213,25 @@ def run_all_reports(
     items_path: str,
     infer: bool = False,
     timestamp_format: str | None = None,
+    options: Mapping[str, str] | None = None,
 ) -> dict[str, str]:
     """Read both inputs once and write all three reports for the same ``months``.
 
     Best stores go to ``output + '1'``, least stores to ``+ '2'``, sub-category shares to
     ``+ '3'`` and top items to ``+ '4'``. Each input file is parsed once (see
-    :func:`staged_inputs`), and the shared pre-aggregate is checkpointed, so the four writes
+    :func:`staging`), and the shared pre-aggregate is staged as well, so the four writes
     never go back to the inputs. Returns the paths by output tag.
     """
     params = validate("analytics1", months, fmt, output, receipts_path, items_path)
     paths = {tag: params.output + tag for tag in ("1", "2", "3", "4")}
     _refuse_existing(spark, list(paths.values()))
-    receipts = read_receipts_csv(spark, params.receipts_path, infer, timestamp_format)
-    items = read_items_csv(spark, params.items_path, infer, timestamp_format)
-    size = input_bytes(spark, params.receipts_path, params.items_path)
-    with staged_inputs(spark, receipts, items, size, read_once=True) as (receipts, items):
-        inputs = materialize(report_inputs(recent_purchases(receipts, items, params.months)))
-    for tag, report in reports_from_inputs(inputs).items():
-        write_report(report, params.fmt, paths[tag])
-    inputs.unpersist()
+    receipts = read_receipts_csv(spark, params.receipts_path, infer, timestamp_format, options)
+    items = read_items_csv(spark, params.items_path, infer, timestamp_format, options)
+    with staging(spark, params.output) as stage:
+        purchases = recent_purchases(stage(receipts, "receipts"), stage(items, "items"), params.months)
+        inputs = stage(report_inputs(purchases), "report-inputs")
+        for tag, report in reports_from_inputs(inputs).items():
+            write_report(report, params.fmt, paths[tag])
     return paths
 
 

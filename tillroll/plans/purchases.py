@@ -18,6 +18,7 @@ from tillroll.operators.prepare import (
     anchor_date_and_micros,
     project_items,
     project_receipts,
+    utc_purchase_times,
     with_subcategory,
 )
 from tillroll.schema import PURCHASE_COLUMNS
@@ -27,7 +28,7 @@ def purchases_with_age(receipts: DataFrame, items: DataFrame, months: int) -> Da
     """:func:`recent_purchases` with the rounded month age ``DATE_DIFF`` kept as a last column."""
     if int(months) < 0:
         raise ValueError("months must be zero or more")
-    receipts = project_receipts(receipts)
+    receipts = utc_purchase_times(project_receipts(receipts))
     items = project_items(items)
     anchor, micros = anchor_date_and_micros(receipts, items)
     recent = filter_recent_months(fill_state(receipts), anchor, months, micros)

@@ -13,6 +13,7 @@ Either way columns are picked by name, so extra columns and any column order are
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +27,15 @@ TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?Z?$"
 DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
 INTEGER_PATTERN = r"^[+-]?\d+$"
 
+# Times without a zone, and days alone, as the lenient conversion meets them.
+ZONELESS_TIME = r"^\d+-\d{1,2}-\d{1,2}[ T]\d{1,2}:\d{1,2}(:\d{1,2}(\.\d+)?)?$"
+DAY = r"^\d+-\d{1,2}-\d{1,2}$"
+
+# Standard CSV: quotes inside quotes are doubled. A quoted empty text is read as this character,
+# which no export holds, to tell it from a missing value.
+EMPTY_TEXT = "\x01"
+READ_OPTIONS = {"escape": '"', "emptyValue": EMPTY_TEXT, "timeZone": "UTC"}
+
 
 def to_timestamp_utc(text: Column, strict: bool = False, fmt: str | None = None) -> Column:
     """Text to a timestamp read as UTC, null when unreadable.
@@ -35,9 +45,13 @@ def to_timestamp_utc(text: Column, strict: bool = False, fmt: str | None = None)
     or ``fmt`` when given (for exports such as ``M/d/yyyy``).
     """
     if fmt is not None:
-        return F.try_to_timestamp(text, F.lit(fmt))
+        read = F.try_to_timestamp(text, F.lit(fmt))
+        zoned = any(letter in re.sub("'[^']*'", "", fmt) for letter in "XxZzVO")
+        return read if zoned else F.from_utc_timestamp(read, F.current_timezone())
     if not strict:
-        return text.try_cast(T.TimestampType())
+        bare = F.trim(text)
+        utc = F.when(bare.rlike(ZONELESS_TIME), F.concat(bare, F.lit("Z"))).when(bare.rlike(DAY), F.concat(bare, F.lit("T00:00:00Z")))
+        return F.coalesce(utc, text).try_cast(T.TimestampType())
     utc = F.concat(F.regexp_replace(text, "Z$", ""), F.lit("Z"))
     return F.when(text.rlike(TIMESTAMP_PATTERN), utc.try_cast(T.TimestampType()))
 
@@ -81,10 +95,18 @@ def _read(
     timestamp_format: str | None,
     options: Mapping[str, str] | None,
 ) -> DataFrame:
-    reader = spark.read.option("header", "true").options(**dict(options or {}))
+    reader = spark.read.option("header", "true").options(**READ_OPTIONS).options(**dict(options or {}))
     if infer:
-        return reader.option("inferSchema", "true").csv(path).select(*names)
-    return typed_columns(reader.csv(path).select(*names), schema, timestamp_format=timestamp_format)
+        return with_empty_text(reader.option("inferSchema", "true").csv(path).select(*names))
+    text = with_empty_text(reader.csv(path).select(*names))
+    return typed_columns(text, schema, timestamp_format=timestamp_format)
+
+
+def with_empty_text(df: DataFrame) -> DataFrame:
+    """Turn the marker of a quoted empty text back into the empty text."""
+    kinds = dict(df.dtypes)
+    unmarked = lambda c: F.when(F.col(c) == EMPTY_TEXT, "").otherwise(F.col(c)).alias(c)
+    return df.select(*(unmarked(c) if kinds[c] == "string" else F.col(c) for c in df.columns))
 
 
 def read_receipts_csv(

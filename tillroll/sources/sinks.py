@@ -28,7 +28,8 @@ def check_format(fmt: str) -> str:
 def write_table(df: DataFrame, fmt: str, path: str) -> None:
     """Write ``df`` to a new ``path``; fails if the path exists.
 
-    CSV keeps leading and trailing blanks of text values and writes timestamps with
+    CSV doubles quotes inside quotes, writes an empty text as ``""`` and a null as nothing,
+    and keeps leading and trailing blanks of text values and writes timestamps with
     microseconds and an explicit zone, so text and instants read back unchanged.
     """
     name = check_format(fmt)
@@ -36,6 +37,7 @@ def write_table(df: DataFrame, fmt: str, path: str) -> None:
     if name == "csv":
         writer = writer.options(
             header="true",
+            escape='"',
             ignoreLeadingWhiteSpace="false",
             ignoreTrailingWhiteSpace="false",
             timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
