@@ -42,6 +42,7 @@ CASES = {
     "top_items_by_state_k": S.TOP_ITEMS_BY_STATE_K_SQL,
     "receipts_latest_version": S.RECEIPTS_LATEST_VERSION_SQL,
     "store_performance_normalized": S.STORE_PERFORMANCE_NORMALIZED_SQL,
+    "receipt_audit": S.RECEIPT_AUDIT_SQL,
     "late_receipts_by_state": S.LATE_RECEIPTS_BY_STATE_SQL,
 }
 

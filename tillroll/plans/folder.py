@@ -16,6 +16,7 @@ from tillroll.functions import subcategory, whole_units
 from tillroll.operators import aggregates as A
 from tillroll.operators import cleaning as C
 from tillroll.operators import prepare as P
+from tillroll.plans import history as Y
 from tillroll.plans import reports as R
 from tillroll.plans.purchases import recent_purchases as _recent_purchases
 from tillroll.schema import (
@@ -201,9 +202,8 @@ def top_subcategories_by_store(spark: SparkSession, folder: str, months: int = M
 
 
 def join_store_totals(spark: SparkSession, folder: str, months: int = MONTHS) -> DataFrame:
-    purchases = _purchases(spark, folder, months)
-    top = R.top_subcategories_by_store(A.agg_store_subcategory_sales(purchases))
-    return R.join_store_totals(top, A.agg_store_revenue(purchases))
+    named = _purchases(spark, folder, months).where(F.col("STORE_NAME").isNotNull())
+    return R.top_subcategories_with_totals(A.agg_store_subcategory_sales(named))
 
 
 def contribution_percent(spark: SparkSession, folder: str, months: int = MONTHS) -> DataFrame:
@@ -230,9 +230,25 @@ def receipts_latest_version(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def store_performance_normalized(spark: SparkSession, folder: str, months: int = MONTHS) -> DataFrame:
-    receipts = C.normalize_store_names(C.latest_receipt_versions(receipts_table(spark, folder)))
+    needed = [*RECEIPT_COLUMNS, "SCANNED_AT", "RECEIPT_STATUS"]
+    receipts = C.normalize_store_names(C.latest_receipt_versions(receipts_table(spark, folder).select(*needed)))
     return R.store_performance(_recent_purchases(receipts, items_table(spark, folder), months))
 
 
 def late_receipts_by_state(spark: SparkSession, folder: str) -> DataFrame:
     return R.late_receipts_by_state(receipts_table(spark, folder))
+
+
+# Stores and customers over time -----------------------------------------------------------
+
+
+def store_monthly_revenue(spark: SparkSession, folder: str, months: int = 31) -> DataFrame:
+    return Y.store_monthly_revenue(_purchases(spark, folder, months))
+
+
+def customer_retention(spark: SparkSession, folder: str, months: int = 31) -> DataFrame:
+    return Y.customer_retention(_purchases(spark, folder, months))
+
+
+def receipt_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return Y.receipt_audit(receipts_table(spark, folder), items_table(spark, folder))

@@ -268,13 +268,6 @@ UNION ALL SELECT '3', count(*) FROM top_subcategories WHERE STORE_NAME IS NOT NU
 UNION ALL SELECT '4', count(DISTINCT STORE_STATE) FROM customer_counts"""
 )
 
-# Report 2 as read back from CSV files, where an empty text field reads back as null.
-SUBCATEGORY_CONTRIBUTION_CSV_SQL = """
-SELECT nullif(STORE_NAME, '') AS STORE_NAME, nullif(SUB_CATEGORY, '') AS SUB_CATEGORY,
-       INDIVIDUAL_ITEM_TOTAL_PRICE, TOTAL_REVENUE, REVENUE_CONTRIBUTION_BY_PCT
-FROM (""" + SUBCATEGORY_CONTRIBUTION_SQL + """
-)"""
-
 # Latest version of every receipt by scan time, ties by the other columns.
 RECEIPTS_LATEST_VERSION_SQL = """
 SELECT * EXCLUDE (k) FROM (
@@ -311,3 +304,19 @@ SELECT STORE_STATE, count(*) AS RECEIPTS, count(*) FILTER (WHERE DELAY_DAYS > 30
        (count(*) FILTER (WHERE DELAY_DAYS > 30)) / count(*)::DOUBLE AS LATE_SHARE,
        max(DELAY_DAYS) AS MAX_DELAY_DAYS
 FROM d GROUP BY STORE_STATE"""
+
+# Receipt ids with a problem, each from its own plain query.
+RECEIPT_AUDIT_SQL = """
+WITH r AS (SELECT RECEIPT_ID, count(*) AS n FROM receipts GROUP BY 1),
+l AS (SELECT REWARDS_RECEIPT_ID AS id, count(*) AS n, count(DISTINCT ITEM_INDEX) AS d FROM receipt_items GROUP BY 1),
+ids AS (
+  SELECT coalesce(RECEIPT_ID, id) AS RECEIPT_ID, coalesce(r.n, 0)::BIGINT AS RECEIPT_ROWS,
+         coalesce(l.n, 0)::BIGINT AS LINE_ROWS, coalesce(d, 0)::BIGINT AS LINES
+  FROM r FULL JOIN l ON RECEIPT_ID = id)
+SELECT RECEIPT_ID, PROBLEM, RECEIPT_ROWS, LINE_ROWS, LINES FROM (
+  SELECT 'no_receipt' AS PROBLEM, * FROM ids WHERE RECEIPT_ROWS = 0
+  UNION ALL SELECT 'no_lines', * FROM ids WHERE LINE_ROWS = 0
+  UNION ALL SELECT 'repeated_receipt', * FROM ids WHERE RECEIPT_ROWS > 1
+  UNION ALL SELECT 'repeated_line', * FROM ids WHERE LINE_ROWS > LINES
+  UNION ALL SELECT 'item_count', * FROM ids WHERE RECEIPT_ROWS > 0 AND LINE_ROWS > 0 AND EXISTS (
+    SELECT 1 FROM receipts x WHERE x.RECEIPT_ID = ids.RECEIPT_ID AND x.RECEIPT_ITEM_COUNT <> ids.LINES))"""

@@ -130,16 +130,17 @@ def store_performance_by_horizon(
 ) -> DataFrame:
     """Report 1 for several month horizons in one pass, tagged ``MONTHS``.
 
-    The widest horizon's purchases are read once; each line's rounded age is computed once and
-    the line is fanned out to every horizon it falls in before one aggregate.
+    The widest horizon's purchases are read once and summed by store and rounded age; only these
+    sums are copied to every horizon they fall in.
     """
     horizons = sorted({int(h) for h in horizons})
     aged = purchases_with_age(receipts, items, max(horizons))
     in_horizon = F.filter(F.array(*[F.lit(h) for h in horizons]), lambda h: F.col("DATE_DIFF") <= h)
-    fan = aged.withColumn("MONTHS", F.explode(in_horizon))
-    revenue = fan.groupBy("MONTHS", "STORE_STATE", "STORE_NAME").agg(
-        F.sum(whole_units(F.col("ITEM_PRICE"))).alias("TOTAL_REVENUE")
+    by_age = aged.groupBy("STORE_STATE", "STORE_NAME", "DATE_DIFF").agg(
+        F.sum(whole_units(F.col("ITEM_PRICE"))).alias("REVENUE")
     )
+    fan = by_age.withColumn("MONTHS", F.explode(in_horizon))
+    revenue = fan.groupBy("MONTHS", "STORE_STATE", "STORE_NAME").agg(F.sum("REVENUE").alias("TOTAL_REVENUE"))
     both = _best_and_least(revenue, ["MONTHS", "STORE_STATE"])
     return both.select(F.col("MONTHS").cast("int").alias("MONTHS"), "STORE_STATE", "KIND",
                        "STORE_NAME", "TOTAL_REVENUE")
@@ -178,8 +179,8 @@ def contribution_percent(purchases: DataFrame) -> DataFrame:
     ).withColumn(SHARE_COLUMN, percent_of(F.col("PART"), F.col("TOTAL")))
 
 
-def contribution_from_sales(store_subcategory_sales: DataFrame, k: int = 5) -> DataFrame:
-    """Report 2 from the (store, sub-category) sales aggregate of named stores.
+def top_subcategories_with_totals(store_subcategory_sales: DataFrame, k: int = 5) -> DataFrame:
+    """Each store's top ``k`` sub-categories with the store's discounted total.
 
     The store total is a window sum over the already-aggregated rows of the store, taken in
     the same window as the ranking, so no second aggregate or join is needed.
@@ -190,8 +191,19 @@ def contribution_from_sales(store_subcategory_sales: DataFrame, k: int = 5) -> D
         F.sum("INDIVIDUAL_ITEM_TOTAL_SALE_DISCOUNTED_PRICE").over(w).alias("TOTAL_REVENUE"),
         F.row_number().over(w.orderBy(*[o.window_column() for o in SUBCATEGORY_ORDER])).alias("__rank"),
     )
-    share = percent_of(F.col("INDIVIDUAL_ITEM_TOTAL_SALE_DISCOUNTED_PRICE"), F.col("TOTAL_REVENUE"))
     return ranked.where(F.col("__rank") <= F.lit(int(k))).select(
+        "STORE_NAME",
+        "SUB_CATEGORY",
+        "INDIVIDUAL_ITEM_TOTAL_PRICE",
+        "INDIVIDUAL_ITEM_TOTAL_SALE_DISCOUNTED_PRICE",
+        "TOTAL_REVENUE",
+    )
+
+
+def contribution_from_sales(store_subcategory_sales: DataFrame, k: int = 5) -> DataFrame:
+    """Report 2 from the (store, sub-category) sales aggregate of named stores."""
+    share = percent_of(F.col("INDIVIDUAL_ITEM_TOTAL_SALE_DISCOUNTED_PRICE"), F.col("TOTAL_REVENUE"))
+    return top_subcategories_with_totals(store_subcategory_sales, k).select(
         "STORE_NAME",
         "SUB_CATEGORY",
         "INDIVIDUAL_ITEM_TOTAL_PRICE",
