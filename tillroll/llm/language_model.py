@@ -127,10 +127,18 @@ def _store(folder: str, name: str, array: np.ndarray) -> None:
     fs.move(part, f"{path}/{name}")
 
 
-def _load(folder: str, name: str, dtype: type, width: int = 1) -> np.ndarray:
+def _narrow(counts: np.ndarray) -> np.ndarray:
+    """The same counts in the fewest bytes that hold the largest."""
+    return counts.astype(np.min_scalar_type(counts.max())) if counts.size else counts
+
+
+def _load(folder: str, name: str, rows: int | None = None, width: int = 1) -> np.ndarray:
+    """Map the keys of a shard or, given how many ``rows`` it has, its counts."""
     fs, path = pafs.FileSystem.from_uri(folder)
     path = f"{path}/{name}"
-    if not fs.get_file_info(path).size:
+    size = fs.get_file_info(path).size
+    dtype = np.dtype(np.uint64 if not rows else f"u{size // (rows * width)}")
+    if not size:
         array = np.empty(0, dtype)
     elif isinstance(fs, pafs.LocalFileSystem):
         array = np.memmap(path, dtype, "r")
@@ -151,7 +159,7 @@ def _finish_counts(group: pa.Table, folder: str, shards: int) -> pa.Table:
     keys, counts = _merge(group, 1)
     counts = counts[:, 0] if len(keys) else np.empty(0, np.int64)
     _store(folder, f"{'pairs' if kind == PAIR else 'words'}-keys-{shard}", keys)
-    _store(folder, f"{'pairs' if kind == PAIR else 'words'}-counts-{shard}", counts)
+    _store(folder, f"{'pairs' if kind == PAIR else 'words'}-counts-{shard}", _narrow(counts))
     often = np.bincount(np.minimum(counts, 5), minlength=6)[1:5]
     totals = pa.RecordBatch.from_arrays(
         [pa.array([2 + kind], pa.int32()), pa.array([-1], pa.int32()), pa.array([b""], pa.binary()), pa.array([np.array([len(keys), counts.sum(), *often], np.int64).tobytes()], pa.binary())],
@@ -174,7 +182,7 @@ def _finish_facts(group: pa.Table, folder: str) -> pa.Table:
     shard = group["shard"][0].as_py()
     keys, facts = _merge(group, 5)
     _store(folder, f"facts-keys-{shard}", keys)
-    _store(folder, f"facts-counts-{shard}", facts)
+    _store(folder, f"facts-counts-{shard}", _narrow(facts))
     follows = facts[:, 4]
     often = np.bincount(np.minimum(follows, 5), minlength=6)[1:5]
     totals = np.array([(follows > 0).sum(), follows.sum(), *often, (follows > 2).sum()], np.int64)
@@ -234,10 +242,8 @@ def lookup(model: Model, files: dict, name: str, keys: np.ndarray, width: int =
         if (name, shard) not in files:
             present = pafs.FileSystem.from_uri(model.folder)
             exists = present[0].get_file_info(f"{present[1]}/{name}-keys-{shard}").type == pafs.FileType.File
-            files[name, shard] = (
-                (_load(model.folder, f"{name}-keys-{shard}", np.uint64), _load(model.folder, f"{name}-counts-{shard}", np.int64, width))
-                if exists else (np.empty(0, np.uint64), None)
-            )
+            stored = _load(model.folder, f"{name}-keys-{shard}") if exists else np.empty(0, np.uint64)
+            files[name, shard] = stored, _load(model.folder, f"{name}-counts-{shard}", len(stored), width) if exists else None
         stored, counts = files[name, shard]
         asked = keys[edges[shard] : edges[shard + 1]]
         at = np.searchsorted(stored, asked)

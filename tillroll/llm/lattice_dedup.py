@@ -125,8 +125,8 @@ def near_vectors(
     the default tables about 6 % of those at a cosine of exactly 0.9, under 1 % from 0.95 on).
     Equal vectors always link. Vectors that are null, zero, of another length than ``size`` or
     hold a null or non-finite component link with nothing. Rows with a null id take no part and
-    have a null component. Collections beyond some millions of vectors need smaller cells:
-    ``lattices=2, tables=14`` finds as many links.
+    have a null component. Collections beyond some millions of vectors need smaller cells: more
+    ``lattices`` give them, but near vectors share them less often, so raise ``tables`` as well.
     """
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"))
     fit = F.col("id").isNotNull() & usable(F.col("vector"), size) & F.exists("vector", lambda x: x != 0)
