@@ -19,7 +19,7 @@ from tillroll.llm import warc_bundles as Z
 from tillroll.llm.curriculum import mix_sources
 from tillroll.llm.jaccard_join import jaccard_groups
 from tillroll.llm.language_id import identify_language, learn_profiles
-from tillroll.llm.language_model import fit, language_model_scores, pair_key, pair_log10
+from tillroll.llm.language_model import fit, key_bytes, keys_from, language_model_scores, pair_key, pair_log10
 from tillroll.llm.lattice_dedup import lattice_points, near_vectors
 from tillroll.llm.packing import pack_documents
 from tillroll.llm.shared import components
@@ -283,5 +283,11 @@ def test_word_pair_model_is_a_distribution_and_beats_single_words(spark, docs, n
     assert all(math.isfinite(r.score) for r in language_model_scores(docs, F.lit(True)).collect())
 
 
+def test_sorted_keys_come_back_from_their_bytes():
+    keys = np.array([0, 1, 255, 256, 1 << 40, (1 << 63) + 5, (1 << 64) - 1], np.uint64)
+    for part in (keys, keys[3:4], keys[:0]):
+        assert keys_from(key_bytes(part)).tolist() == part.tolist()
+
+
 def test_similar_texts_of_an_empty_table(nothing):
     assert jaccard_groups(nothing).count() == 0

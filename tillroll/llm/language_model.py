@@ -65,7 +65,26 @@ def summed(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
     order = np.argsort(keys, kind="stable")
     keys = keys[order]
     first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.empty(0, int)
-    return keys[first], *(np.add.reduceat(v[order], first) if len(keys) else v for v in values)
+    return keys[first], *(np.add.reduceat(v[order], first, dtype=np.int64) if len(keys) else v for v in values)
+
+
+def narrow(counts: np.ndarray) -> np.ndarray:
+    """The same counts in the fewest bytes that hold the largest."""
+    return counts.astype(np.min_scalar_type(counts.max())) if counts.size else counts
+
+
+def key_bytes(keys: np.ndarray) -> bytes:
+    """Sorted keys as the gaps between them: the lowest byte of every gap, then the next, and so on.
+
+    Gaps are small, so the last bytes are mostly zero and nearly vanish when Spark compresses them.
+    """
+    gaps = np.diff(keys, prepend=np.uint64(0))
+    return gaps.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def keys_from(data: bytes) -> np.ndarray:
+    gaps = np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64)
+    return np.cumsum(gaps.ravel(), dtype=np.uint64)
 
 
 BLOCKS = "kind int, shard int, keys binary, counts binary"
@@ -80,8 +99,8 @@ def blocks(kind: int, keys: np.ndarray, counts: np.ndarray, shards: int) -> pa.R
         [
             pa.array([kind] * len(parts), pa.int32()),
             pa.array([int(shard[a]) for a, _ in parts], pa.int32()),
-            pa.array([keys[a:b].tobytes() for a, b in parts], pa.binary()),
-            pa.array([counts[a:b].tobytes() for a, b in parts], pa.binary()),
+            pa.array([key_bytes(keys[a:b]) for a, b in parts], pa.binary()),
+            pa.array([narrow(counts[a:b]).tobytes() for a, b in parts], pa.binary()),
         ],
         names=["kind", "shard", "keys", "counts"],
     )
@@ -112,9 +131,12 @@ def _count(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.Record
 
 def _merge(group: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The keys and the summed counts (``width`` per key) of one shard's blocks."""
-    keys = np.frombuffer(b"".join(group["keys"].to_pylist()), np.uint64)
-    counts = np.frombuffer(b"".join(group["counts"].to_pylist()), np.int64).reshape(-1, width)
-    return summed(keys, counts)
+    keys = [keys_from(data) for data in group["keys"].to_pylist()]
+    counts = [
+        np.frombuffer(data, f"u{len(data) // (len(k) * width)}").reshape(-1, width)
+        for k, data in zip(keys, group["counts"].to_pylist())
+    ]
+    return summed(np.concatenate(keys), np.concatenate(counts))
 
 
 def _store(folder: str, name: str, array: np.ndarray) -> None:
@@ -127,11 +149,6 @@ def _store(folder: str, name: str, array: np.ndarray) -> None:
     fs.move(part, f"{path}/{name}")
 
 
-def _narrow(counts: np.ndarray) -> np.ndarray:
-    """The same counts in the fewest bytes that hold the largest."""
-    return counts.astype(np.min_scalar_type(counts.max())) if counts.size else counts
-
-
 def _load(folder: str, name: str, rows: int | None = None, width: int = 1) -> np.ndarray:
     """Map the keys of a shard or, given how many ``rows`` it has, its counts."""
     fs, path = pafs.FileSystem.from_uri(folder)
@@ -159,7 +176,7 @@ def _finish_counts(group: pa.Table, folder: str, shards: int) -> pa.Table:
     keys, counts = _merge(group, 1)
     counts = counts[:, 0] if len(keys) else np.empty(0, np.int64)
     _store(folder, f"{'pairs' if kind == PAIR else 'words'}-keys-{shard}", keys)
-    _store(folder, f"{'pairs' if kind == PAIR else 'words'}-counts-{shard}", _narrow(counts))
+    _store(folder, f"{'pairs' if kind == PAIR else 'words'}-counts-{shard}", narrow(counts))
     often = np.bincount(np.minimum(counts, 5), minlength=6)[1:5]
     totals = pa.RecordBatch.from_arrays(
         [pa.array([2 + kind], pa.int32()), pa.array([-1], pa.int32()), pa.array([b""], pa.binary()), pa.array([np.array([len(keys), counts.sum(), *often], np.int64).tobytes()], pa.binary())],
@@ -182,7 +199,7 @@ def _finish_facts(group: pa.Table, folder: str) -> pa.Table:
     shard = group["shard"][0].as_py()
     keys, facts = _merge(group, 5)
     _store(folder, f"facts-keys-{shard}", keys)
-    _store(folder, f"facts-counts-{shard}", _narrow(facts))
+    _store(folder, f"facts-counts-{shard}", narrow(facts))
     follows = facts[:, 4]
     often = np.bincount(np.minimum(follows, 5), minlength=6)[1:5]
     totals = np.array([(follows > 0).sum(), follows.sum(), *often, (follows > 2).sum()], np.int64)
