@@ -43,6 +43,8 @@ CASES = {
     "receipts_latest_version": S.RECEIPTS_LATEST_VERSION_SQL,
     "store_performance_normalized": S.STORE_PERFORMANCE_NORMALIZED_SQL,
     "receipt_audit": S.RECEIPT_AUDIT_SQL,
+    "top_item_by_state_normalized": S.TOP_ITEM_BY_STATE_NORMALIZED_SQL,
+    "items_bought_together": S.ITEMS_BOUGHT_TOGETHER_SQL,
     "late_receipts_by_state": S.LATE_RECEIPTS_BY_STATE_SQL,
 }
 

@@ -17,6 +17,7 @@ from tillroll.operators import aggregates as A
 from tillroll.operators import cleaning as C
 from tillroll.operators import prepare as P
 from tillroll.plans import history as Y
+from tillroll.plans import items as I
 from tillroll.plans import reports as R
 from tillroll.plans.purchases import recent_purchases as _recent_purchases
 from tillroll.schema import (
@@ -252,3 +253,22 @@ def customer_retention(spark: SparkSession, folder: str, months: int = 31) -> Da
 
 def receipt_audit(spark: SparkSession, folder: str) -> DataFrame:
     return Y.receipt_audit(receipts_table(spark, folder), items_table(spark, folder))
+
+
+# Items ------------------------------------------------------------------------------------
+
+
+def top_item_by_state_normalized(spark: SparkSession, folder: str, months: int = MONTHS) -> DataFrame:
+    return I.top_item_by_folded_name(_purchases(spark, folder, months))
+
+
+def items_bought_together(spark: SparkSession, folder: str, months: int = MONTHS) -> DataFrame:
+    return I.items_bought_together(_purchases(spark, folder, months))
+
+
+def recommend_items(spark: SparkSession, folder: str, months: int = MONTHS) -> DataFrame:
+    return I.recommend_items(_purchases(spark, folder, months))
+
+
+def predict_missing_category(spark: SparkSession, folder: str) -> DataFrame:
+    return I.predict_missing_category(items_table(spark, folder))

@@ -320,3 +320,27 @@ SELECT RECEIPT_ID, PROBLEM, RECEIPT_ROWS, LINE_ROWS, LINES FROM (
   UNION ALL SELECT 'repeated_line', * FROM ids WHERE LINE_ROWS > LINES
   UNION ALL SELECT 'item_count', * FROM ids WHERE RECEIPT_ROWS > 0 AND LINE_ROWS > 0 AND EXISTS (
     SELECT 1 FROM receipts x WHERE x.RECEIPT_ID = ids.RECEIPT_ID AND x.RECEIPT_ITEM_COUNT <> ids.LINES))"""
+
+# Most bought item per state, with spellings folded before counting.
+TOP_ITEM_BY_STATE_NORMALIZED_SQL = _WITH + """,
+folded AS (
+  SELECT STORE_STATE, replace(replace(upper(rtrim(RECEIPT_DESCRIPTION, ' ')), '0', 'O'), '1', 'I') AS item,
+         count(DISTINCT USER_ID) AS customers
+  FROM purchases GROUP BY ALL
+)
+SELECT STORE_STATE, item AS RECEIPT_DESCRIPTION, customers AS CUSTOMER_COUNT, items AS ITEMS_IN_STATE FROM (
+  SELECT *, count(*) OVER (PARTITION BY STORE_STATE) AS items,
+         row_number() OVER (PARTITION BY STORE_STATE ORDER BY customers DESC, item ASC NULLS LAST) AS place
+  FROM folded) WHERE place = 1"""
+
+# Items that share at least five baskets.
+ITEMS_BOUGHT_TOGETHER_SQL = _WITH + """,
+basket AS (SELECT DISTINCT RECEIPT_ID AS id, RECEIPT_DESCRIPTION AS item FROM purchases WHERE item IS NOT NULL),
+held AS (SELECT item, count(*) AS n FROM basket GROUP BY item),
+pair AS (
+  SELECT x.item AS ITEM, y.item AS WITH_ITEM, count(*) AS BASKETS
+  FROM basket x JOIN basket y ON x.id = y.id AND x.item <> y.item GROUP BY ALL HAVING count(*) >= 5
+)
+SELECT pair.ITEM, WITH_ITEM, BASKETS, BASKETS / a.n AS CONFIDENCE,
+       (BASKETS / a.n) / (b.n / (SELECT count(DISTINCT id) FROM basket)) AS LIFT
+FROM pair JOIN held a ON a.item = pair.ITEM JOIN held b ON b.item = WITH_ITEM"""
