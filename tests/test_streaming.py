@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from support import rows
 from tillroll.plans import reports as R
 from tillroll.plans.purchases import recent_purchases
-from tillroll.schema import ITEM_SCHEMA, RECEIPT_SCHEMA
+from tillroll.schema import ITEM_SCHEMA, PURCHASE_COLUMNS, PURCHASE_SCHEMA, RECEIPT_SCHEMA
 from tillroll.sources.uploads import scan_receipts_typed
 from tillroll.streaming import ingest, live
 
@@ -45,33 +45,63 @@ def _write(df, path):
     df.coalesce(1).write.parquet(path)
 
 
-@pytest.mark.parametrize("report", ["store_performance", "subcategory_contribution", "top_item_by_state"])
-@pytest.mark.parametrize("months, compact_every", [(0, 20), (1, 1), (1, 20), (2, 2)])
-def test_live_reports_equal_batch_with_late_lines(spark, scratch, edge, report, months, compact_every):
+REPORTS = {"recent_purchases": lambda purchases: purchases, "store_performance": R.store_performance,
+           "subcategory_contribution": R.subcategory_contribution, "top_item_by_state": R.top_item_by_state}
+
+
+@pytest.mark.parametrize("report", REPORTS)
+@pytest.mark.parametrize("months, merge_every", [(0, 20), (1, 1), (1, 20), (2, 2)])
+def test_live_reports_equal_batch_with_late_lines(spark, scratch, edge, report, months, merge_every):
     receipts, items = edge
     r_in, i_in = scratch + "/r", scratch + "/i"
+    work = scratch + "/live"
+
+    def run():
+        _run(lambda: live.start_live_report(
+            spark, r_in + "/*", i_in + "/*", RECEIPT_SCHEMA, ITEM_SCHEMA, work, report=report,
+            months=months, available_now=True, merge_every=merge_every))
+
     # Lines of some receipts arrive before them, others long after; the first batch pairs
-    # nothing.
+    # nothing. The stream stops before the last files arrive and goes on from there.
     _write(items.where(F.col("REWARDS_RECEIPT_ID").isin("r08", "r09", "r99")), i_in + "/c0")
     _write(receipts.where(F.col("RECEIPT_ID") == "r99"), r_in + "/c0")
     _write(receipts.where(~F.col("RECEIPT_ID").isin("r01", "r02", "r99")), r_in + "/c1")
     _write(items.where(~F.col("REWARDS_RECEIPT_ID").isin("r08", "r09", "r99", "r01")), i_in + "/c1")
+    run()
     _write(receipts.where(F.col("RECEIPT_ID").isin("r01", "r02")), r_in + "/c2")
     _write(items.where(F.col("REWARDS_RECEIPT_ID") == "r01"), i_in + "/c2")
-    work = scratch + "/live"
-
-    def start():
-        return live.start_live_report(
-            spark, r_in + "/*", i_in + "/*", RECEIPT_SCHEMA, ITEM_SCHEMA, work, report=report,
-            months=months, available_now=True, compact_every=compact_every)
-
-    _run(start)
-    _run(start)
-    batch = recent_purchases(receipts, items, months)
-    assert rows(live.read_live_purchases(spark, work, months)) == rows(batch)
-    expected = {"store_performance": R.store_performance, "subcategory_contribution": R.subcategory_contribution,
-                "top_item_by_state": R.top_item_by_state}[report](batch)
-    assert rows(live.read_live_report(spark, work)) == rows(expected)
+    run()
+    run()
+    expected = rows(REPORTS[report](recent_purchases(receipts, items, months)))
+    if report == "recent_purchases":
+        assert rows(live.read_live_purchases(spark, work, months)) == expected
+        if merge_every == 1:
+            merged = live.read_progress(spark, work).merged
+            assert rows(spark.read.parquet(live.merged_folder(work, "pairs", merged))) == expected
+    else:
+        assert rows(live.read_live_report(spark, work)) == expected
+        assert not os.path.exists(work + "/pairs")
+
+
+@pytest.mark.parametrize("report", ["recent_purchases", "subcategory_contribution"])
+def test_purchases_leave_and_replaced_folders_go(spark, scratch, monkeypatch, report):
+    monkeypatch.setattr(live, "KEEP_REPLACED", 1)
+    on_batch = live.LiveReport(scratch, report, months=1, merge_every=2)
+    seen = None
+    for n in range(7):
+        day = F.timestamp_micros(F.lit((18_000 + 12 * n) * 86_400_000_000))
+        batch = spark.range(3).select(
+            *(F.lit(None).cast(f.dataType).alias(f.name) for f in PURCHASE_SCHEMA if f.name not in ("STORE_NAME", "SUB_CATEGORY", "ITEM_PRICE", "DISCOUNTED_PRICE", "RECEIPT_PURCHASE_DATE")),
+            F.lit("A").alias("STORE_NAME"), F.lit(f"S{n}").alias("SUB_CATEGORY"), F.lit(2.0).alias("ITEM_PRICE"),
+            F.lit(1.0).alias("DISCOUNTED_PRICE"), day.alias("RECEIPT_PURCHASE_DATE"))
+        on_batch(batch.select(*PURCHASE_COLUMNS), n)
+        seen = batch if seen is None else seen.unionByName(batch)
+        recent = seen.where(live._in_window((18_000 + 12 * n) * 86_400_000_000, 1, seen, "RECEIPT_PURCHASE_DATE")).select(*PURCHASE_COLUMNS)
+        got = live.read_live_purchases(spark, scratch, 1) if report == "recent_purchases" else live.read_live_report(spark, scratch)
+        assert rows(got) == rows(REPORTS[report](recent))
+    table = live.TABLES[report][0]
+    assert sorted(os.listdir(f"{scratch}/{table}")) == ["batch-4", "batch-5", "batch-6", "merged-3", "merged-5"]
+    assert rows(spark.read.parquet(live.merged_folder(scratch, table, 5)).selectExpr("min(SUB_CATEGORY)")) == [("S2",)]
 
 
 def test_state_partitions_apply_to_the_query_only(spark, scratch, edge):

@@ -2,32 +2,29 @@
 
 A stream-stream inner join pairs every receipt with every line of it, whichever arrives
 first. No watermark is set, on purpose: a line may come long after its receipt and must still
-join, so join state is kept (use the RocksDB state store for large state). Each micro-batch
-is written under its batch id, which makes a replayed batch overwrite itself instead of
-counting twice.
-
-The N-month window is anchored at the latest joined purchase seen so far, so rows leave the
-window as newer purchases arrive. Reports are therefore kept as partial aggregates that still
-carry the purchase time, and the window is applied when the report is refreshed:
-
-* report 1 and report 2 keep sums per key and UTC purchase day, plus per-timestamp sums in
-  files sorted by day, so that one day is found from row-group statistics. The dates a window
-  keeps form an up-set (a later date than a kept one is kept: the rounding threshold is at
-  N + 0.5 and the whole-month rules move ages by less than 0.15), so every day is kept whole
-  or dropped whole except at most one boundary day, read from the per-timestamp sums of that
-  day alone;
-* report 3 keeps the latest purchase per (state, item, user): by the same property a user
+join, so join state is kept (use the RocksDB state store for large state).
+
+Each report keeps only the tables it needs (:data:`TABLES`). A micro-batch adds its own rows under
+its batch id, so that a replayed batch overwrites itself instead of counting twice, and every few
+batches the rows so far are merged into one. The N-month window is anchored at the latest joined
+purchase seen so far. That date only grows, so a merge drops what has left the window, and the
+tables stay as large as the window, however long the stream runs.
+
+* recent purchases keep the pairs themselves; each merge is the exact result table;
+* store performance and sub-category contribution keep sums per key and UTC purchase day, plus
+  per-timestamp sums sorted by day. The dates a window keeps form an up-set (a later date than a
+  kept one is kept: the rounding threshold is at N + 0.5 and the whole-month rules move ages by
+  less than 0.15), so every day is kept whole or dropped whole except at most one boundary day,
+  read from the per-timestamp sums of that day alone;
+* top items keep the latest purchase per (state, item, user): by the same property a user
   counts exactly when that latest purchase is in the window.
-
-A refresh reads aggregates, never the pairs: the merged day-level aggregate of the previous
-refresh (a snapshot) and the partials written since, so its cost grows with keys times days,
-not with the number of batches. The per-timestamp detail is merged into a snapshot every
-:data:`DETAIL_COMPACT_EVERY` batches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections import defaultdict
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,16 +39,33 @@ from tillroll.operators.prepare import (
     month_age,
     project_items,
     project_receipts,
+    window_start_micros,
     with_subcategory,
 )
 from tillroll.plans import reports as R
-from tillroll.schema import CONTRIBUTION_SCHEMA, PURCHASE_COLUMNS, PURCHASE_SCHEMA, TOP_ITEM_SCHEMA
+from tillroll.plans.jobs import delete_path
+from tillroll.schema import PURCHASE_COLUMNS
+
+RECENT_PURCHASES = "recent_purchases"
 
-LIVE_REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
-    "store_performance": R.store_performance,
-    "subcategory_contribution": R.subcategory_contribution,
-    "top_item_by_state": R.top_item_by_state,
+# The tables that each live report keeps.
+TABLES = {
+    RECENT_PURCHASES: ("pairs",),
+    "store_performance": ("daily", "detail"),
+    "subcategory_contribution": ("daily", "detail"),
+    "top_item_by_state": ("latest",),
 }
+_SUM_KEYS = {
+    "store_performance": ("STORE_STATE", "STORE_NAME"),
+    "subcategory_contribution": ("STORE_NAME", "SUB_CATEGORY"),
+}
+_CUSTOMER_KEYS = ("STORE_STATE", "RECEIPT_DESCRIPTION", "USER_ID")
+_DAY_MICROS = 86_400_000_000
+
+# Batches between merges.
+MERGE_EVERY = 20
+# Batches for which replaced folders stay, for readers that have just opened them.
+KEEP_REPLACED = 5
 
 
 def purchase_pairs(receipts: DataFrame, items: DataFrame) -> DataFrame:
@@ -64,193 +78,184 @@ def purchase_pairs(receipts: DataFrame, items: DataFrame) -> DataFrame:
     return join_receipt_items(heads, lines).select(*PURCHASE_COLUMNS)
 
 
-def recent_from_pairs(pairs: DataFrame, months: int) -> DataFrame:
-    """The pairs within ``months`` months of the latest paired purchase."""
-    anchor = pairs.agg(F.max("RECEIPT_PURCHASE_DATE").alias("MAX_DATE"))
-    age = month_age(pairs, anchor.scalar())
-    return pairs.where(age <= F.lit(int(months))).select(*PURCHASE_COLUMNS)
+class Progress(NamedTuple):
+    """Where a batch left the tables: the latest purchase so far and the batch of the last merge."""
+
+    batch_id: int
+    anchor_micros: int | None
+    merged: int
 
 
-def read_pairs(spark: SparkSession, work: str) -> DataFrame:
-    """All pairs written so far by :func:`start_live_report`."""
-    return spark.read.schema(PURCHASE_SCHEMA).parquet(f"{work}/pairs").select(*PURCHASE_COLUMNS)
+def read_progress(spark: SparkSession, work: str, before: int | None = None) -> Progress:
+    """The last completed batch (before batch ``before``)."""
+    if before == 0:
+        return Progress(-1, None, -1)
+    stored = spark.read.schema("anchor_micros long, merged long, batch_id long").parquet(f"{work}/progress")
+    if before is not None:
+        stored = stored.where(F.col("batch_id") < before)
+    return Progress(*stored.select(*Progress._fields).orderBy(F.desc("batch_id")).first())
 
 
 def read_live_purchases(spark: SparkSession, work: str, months: int = 20) -> DataFrame:
-    """The current last-``months`` purchases over everything paired so far."""
-    return recent_from_pairs(read_pairs(spark, work), months)
+    """The last ``months`` months of purchases as of the latest completed batch.
+
+    ``months`` is at most that of the stream, which drops what is older.
+    """
+    batch_id, anchor, merged = read_progress(spark, work)
+    pairs = _table(spark, work, "pairs", merged, batch_id).select(*PURCHASE_COLUMNS)
+    start = None if anchor is None else window_start_micros(anchor, months)
+    if start is not None:
+        pairs = pairs.where(F.col("RECEIPT_PURCHASE_DATE") >= F.timestamp_micros(F.lit(start)))
+    return pairs.where(_in_window(anchor, months, pairs, "RECEIPT_PURCHASE_DATE"))
 
 
 def read_live_report(spark: SparkSession, work: str) -> DataFrame:
     """The report as of the latest completed batch."""
-    results = spark.read.parquet(f"{work}/result")
-    latest = results.agg(F.max("batch_id").alias("batch_id"))
-    return results.where(F.col("batch_id") == latest.scalar()).drop("batch_id")
+    return spark.read.parquet(f"{work}/result/batch-{read_progress(spark, work).batch_id}")
 
 
-# Partial aggregates per report: grain keys and the sums kept for them.
-_SUM_KEYS = {
-    "store_performance": ("STORE_STATE", "STORE_NAME"),
-    "subcategory_contribution": ("STORE_NAME", "SUB_CATEGORY"),
-}
-_DAY_MICROS = 86_400_000_000
-_EMPTY_SCHEMAS = {
-    "store_performance": "STORE_STATE string, KIND string, STORE_NAME string, TOTAL_REVENUE double",
-    "subcategory_contribution": CONTRIBUTION_SCHEMA,
-    "top_item_by_state": TOP_ITEM_SCHEMA,
-}
+def _added(batch: DataFrame, report: str, table: str) -> DataFrame:
+    """What one micro-batch of dated pairs adds to a table."""
+    if table == "pairs":
+        return batch
+    if table == "latest":
+        return batch.groupBy(*_CUSTOMER_KEYS).agg(F.max("RECEIPT_PURCHASE_DATE").alias("LATEST"))
+    keys = _SUM_KEYS[report]
+    if report == "subcategory_contribution":
+        batch = batch.where(F.col("STORE_NAME").isNotNull())
+    day = F.date_from_unix_date(F.floor(F.unix_micros("RECEIPT_PURCHASE_DATE") / F.lit(_DAY_MICROS)).cast("int"))
+    moment = ["RECEIPT_PURCHASE_DATE"] if table == "detail" else []
+    sums = batch.withColumn("PURCHASE_DAY", day).groupBy(*keys, "PURCHASE_DAY", *moment).agg(
+        F.sum(whole_units(F.col("ITEM_PRICE"))).alias("LIST_SALES"),
+        F.sum(whole_units(F.col("DISCOUNTED_PRICE"))).alias("DISCOUNTED_SALES"),
+    )
+    return sums.sortWithinPartitions("PURCHASE_DAY")
 
 
-def _purchase_day(col: str = "RECEIPT_PURCHASE_DATE"):
-    return F.date_from_unix_date(F.floor(F.unix_micros(col) / F.lit(_DAY_MICROS)).cast("int"))
+def _summed(sums: DataFrame, *keys: str) -> DataFrame:
+    return sums.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in ("LIST_SALES", "DISCOUNTED_SALES")))
 
 
-def _sums(df: DataFrame, keys) -> list:
-    cols = [F.sum(whole_units(F.col("ITEM_PRICE"))).alias("LIST_SALES")]
-    if "SUB_CATEGORY" in keys:
-        cols.append(F.sum(whole_units(F.col("DISCOUNTED_PRICE"))).alias("DISCOUNTED_SALES"))
-    return cols
+def _with_day_bounds(df: DataFrame) -> DataFrame:
+    """Add the first and the last moment of ``PURCHASE_DAY``."""
+    start = F.unix_date("PURCHASE_DAY").cast("long") * F.lit(_DAY_MICROS)
+    return df.withColumn("FIRST", F.timestamp_micros(start)).withColumn("LAST", F.timestamp_micros(start + (_DAY_MICROS - 1)))
 
 
-def _merge(df: DataFrame, keys) -> DataFrame:
-    cols = [F.sum("LIST_SALES").alias("LIST_SALES")]
-    if "DISCOUNTED_SALES" in df.columns:
-        cols.append(F.sum("DISCOUNTED_SALES").alias("DISCOUNTED_SALES"))
-    return df.groupBy(*keys).agg(*cols)
+def _merged(rows: DataFrame, report: str, table: str, in_window) -> DataFrame:
+    """All rows of a table as one, without those that have left the window for good."""
+    if table == "pairs":
+        return rows.where(in_window(rows, "RECEIPT_PURCHASE_DATE"))
+    if table == "latest":
+        latest = rows.groupBy(*_CUSTOMER_KEYS).agg(F.max("LATEST").alias("LATEST"))
+        return latest.where(in_window(latest, "LATEST"))
+    moment = ["RECEIPT_PURCHASE_DATE"] if table == "detail" else []
+    rows = _with_day_bounds(rows).where(in_window(rows, "LAST"))
+    return _summed(rows, *_SUM_KEYS[report], "PURCHASE_DAY", *moment).sortWithinPartitions("PURCHASE_DAY")
 
 
-def write_partials(batch: DataFrame, report: str, work: str, batch_id: int) -> None:
-    """Write the partial aggregates of one micro-batch of pairs for ``report``."""
-    root = f"{work}/partials"
-    dated = batch.where(F.col("RECEIPT_PURCHASE_DATE").isNotNull())
-    dated.agg(F.max("RECEIPT_PURCHASE_DATE").alias("MAX_DATE")).write.mode("overwrite").parquet(
-        f"{root}/anchor/batch_id={batch_id}"
-    )
+def _report(report: str, tables: dict[str, DataFrame], in_window) -> DataFrame:
+    """The report over everything seen so far, from its tables only."""
     if report == "top_item_by_state":
-        latest = dated.groupBy("STORE_STATE", "RECEIPT_DESCRIPTION", "USER_ID").agg(
-            F.max("RECEIPT_PURCHASE_DATE").alias("LATEST")
-        )
-        latest.write.mode("overwrite").parquet(f"{root}/latest/batch_id={batch_id}")
-        return
+        latest = _merged(tables["latest"], report, "latest", in_window)
+        counts = latest.groupBy("STORE_STATE", "RECEIPT_DESCRIPTION").agg(F.count("USER_ID").alias("CUSTOMER_COUNT"))
+        return R.rank_items_by_state(counts)
+    daily, detail = tables["daily"], tables["detail"]
+    days = _with_day_bounds(daily.select("PURCHASE_DAY").distinct())
+    whole, part = in_window(days, "FIRST"), in_window(days, "LAST")
+    first_whole, boundary = days.agg(
+        F.min(F.when(whole, F.col("PURCHASE_DAY"))), F.min(F.when(part & ~whole, F.col("PURCHASE_DAY")))
+    ).first()
     keys = _SUM_KEYS[report]
-    if report == "subcategory_contribution":
-        dated = dated.where(F.col("STORE_NAME").isNotNull())
-    day = dated.withColumn("PURCHASE_DAY", _purchase_day())
-    day.groupBy(*keys, "PURCHASE_DAY").agg(*_sums(day, keys)).write.mode("overwrite").parquet(
-        f"{root}/daily/batch_id={batch_id}"
-    )
-    detail = day.groupBy(*keys, "PURCHASE_DAY", "RECEIPT_PURCHASE_DATE").agg(*_sums(day, keys))
-    detail.sortWithinPartitions("PURCHASE_DAY").write.mode("overwrite").parquet(f"{root}/detail/batch_id={batch_id}")
+    sums = daily.where(F.col("PURCHASE_DAY") >= F.lit(first_whole)).drop("PURCHASE_DAY")
+    if boundary is not None:
+        detail = detail.where(F.col("PURCHASE_DAY") == F.lit(boundary))
+        sums = sums.unionByName(detail.where(in_window(detail, "RECEIPT_PURCHASE_DATE")).select(*sums.columns))
+    sums = _summed(sums, *keys)
+    if report == "store_performance":
+        return R.store_performance_from_revenue(sums.select(*keys, F.col("LIST_SALES").alias("TOTAL_REVENUE")))
+    return R.contribution_from_sales(sums.select(
+        *keys,
+        F.col("LIST_SALES").alias("INDIVIDUAL_ITEM_TOTAL_PRICE"),
+        F.col("DISCOUNTED_SALES").alias("INDIVIDUAL_ITEM_TOTAL_SALE_DISCOUNTED_PRICE"),
+    ))
 
 
-def _compacted(spark: SparkSession, root: str, name: str, keys, merge, batch_id: int, snapshots: dict) -> DataFrame:
-    """All partials of ``name`` merged by ``keys``, written as the snapshot of ``batch_id``.
+def _in_window(anchor_micros: int | None, months: int, df: DataFrame, date_col: str):
+    return month_age(df, F.timestamp_micros(F.lit(anchor_micros).cast("long")), date_col) <= F.lit(int(months))
 
-    Reads the previous snapshot of this run and only the partials written after it (pruned by
-    ``batch_id``), so a refresh does not re-read every batch. After a restart the first
-    refresh merges all partials once.
-    """
-    parts = spark.read.parquet(f"{root}/{name}")
-    previous = snapshots.get(name)
-    if previous is not None:
-        newer = parts.where(F.col("batch_id") > F.lit(previous)).drop("batch_id")
-        parts = spark.read.parquet(f"{root}/{name}_snapshot/batch_id={previous}").unionByName(newer)
-    else:
-        parts = parts.drop("batch_id")
-    target = f"{root}/{name}_snapshot/batch_id={batch_id}"
-    merge(parts, keys).write.mode("overwrite").parquet(target)
-    snapshots[name] = batch_id
-    return spark.read.parquet(target)
-
-
-# Batches between compactions of the per-timestamp detail of live reports.
-DETAIL_COMPACT_EVERY = 20
-
-
-def _detail(spark: SparkSession, root: str, keys, batch_id, snapshots, compact_every: int) -> DataFrame:
-    """Per-timestamp detail of all batches; every ``compact_every`` batches it is merged into a
-    snapshot sorted by day, so reads touch one snapshot and the few batches since."""
-    detail_keys = (*keys, "PURCHASE_DAY", "RECEIPT_PURCHASE_DATE")
-    parts = spark.read.parquet(f"{root}/detail")
-    previous = None if snapshots is None else snapshots.get("detail")
-    if previous is None:
-        base = parts.drop("batch_id")
-    else:
-        newer = parts.where(F.col("batch_id") > F.lit(previous)).drop("batch_id")
-        base = spark.read.parquet(f"{root}/detail_snapshot/batch_id={previous}").unionByName(newer)
-    due = batch_id is not None and snapshots is not None and batch_id - (-1 if previous is None else previous) >= compact_every
-    if not due:
-        return base
-    target = f"{root}/detail_snapshot/batch_id={batch_id}"
-    _merge(base, detail_keys).sortWithinPartitions("PURCHASE_DAY").write.mode("overwrite").parquet(target)
-    snapshots["detail"] = batch_id
-    return spark.read.parquet(target)
-
-
-def _latest(df: DataFrame, keys) -> DataFrame:
-    return df.groupBy(*keys).agg(F.max("LATEST").alias("LATEST"))
-
-
-def refresh_report(
-    spark: SparkSession,
-    report: str,
-    work: str,
-    months: int,
-    batch_id: int | None = None,
-    snapshots: dict | None = None,
-    compact_every: int = DETAIL_COMPACT_EVERY,
-) -> DataFrame:
-    """The report over everything seen so far, from the partial aggregates only.
-
-    With ``batch_id`` and a ``snapshots`` dict kept across calls, merged aggregates are
-    written as snapshots and later refreshes read only newer partials.
+
+def _table(spark: SparkSession, work: str, table: str, merged: int, batch_id: int) -> DataFrame:
+    """A table as of ``batch_id``: the merge of batch ``merged`` and what later batches added."""
+    paths = [merged_folder(work, table, merged)] if merged >= 0 else []
+    return spark.read.parquet(*paths, *(f"{work}/{table}/batch-{n}" for n in range(merged + 1, batch_id + 1)))
+
+
+def merged_folder(work: str, table: str, batch_id: int) -> str:
+    """Where the merge of ``batch_id`` lies; for recent purchases, the result table."""
+    return f"{work}/{table}/merged-{batch_id}"
+
+
+class LiveReport:
+    """Takes the micro-batches of pairs of one stream and keeps its report under ``work`` current.
+
+    A batch writes its own rows, the result and one row of progress; only every ``merge_every``
+    batches are the tables written anew. What has been replaced is deleted a few batches later, as
+    far as this run wrote it; a restarted stream leaves the last folders of the run before it.
     """
-    root = f"{work}/partials"
-    micros = spark.read.parquet(f"{root}/anchor").agg(F.max(F.unix_micros("MAX_DATE"))).first()[0]
-    if micros is None:
-        return spark.createDataFrame([], _EMPTY_SCHEMAS[report])
-    anchor_col = F.timestamp_micros(F.lit(micros))
-    n = F.lit(int(months))
-
-    def merged(name, keys, merge):
-        if batch_id is None or snapshots is None:
-            return merge(spark.read.parquet(f"{root}/{name}").drop("batch_id"), keys)
-        return _compacted(spark, root, name, keys, merge, batch_id, snapshots)
 
-    if report == "top_item_by_state":
-        latest = merged("latest", ("STORE_STATE", "RECEIPT_DESCRIPTION", "USER_ID"), _latest)
-        kept = latest.where(month_age(latest, anchor_col, "LATEST") <= n)
-        counts = kept.groupBy("STORE_STATE", "RECEIPT_DESCRIPTION").agg(F.count("USER_ID").alias("CUSTOMER_COUNT"))
-        return R.rank_items_by_state(counts)
-    keys = _SUM_KEYS[report]
-    daily = merged("daily", (*keys, "PURCHASE_DAY"), _merge)
-    first = F.timestamp_micros(F.unix_date("PURCHASE_DAY").cast("long") * F.lit(_DAY_MICROS))
-    last = F.timestamp_micros((F.unix_date("PURCHASE_DAY").cast("long") + 1) * F.lit(_DAY_MICROS) - 1)
-    days = daily.select("PURCHASE_DAY").distinct().select(
-        "PURCHASE_DAY", first.alias("FIRST"), last.alias("LAST")
-    )
-    whole = days.where(month_age(days, anchor_col, "FIRST") <= n).select("PURCHASE_DAY")
-    boundary = [
-        row.PURCHASE_DAY
-        for row in days.where((month_age(days, anchor_col, "FIRST") > n) & (month_age(days, anchor_col, "LAST") <= n))
-        .select("PURCHASE_DAY").collect()
-    ]
-    parts = daily.join(whole, "PURCHASE_DAY", "left_semi").drop("PURCHASE_DAY")
-    if boundary:
-        detail = _detail(spark, root, keys, batch_id, snapshots, compact_every)
-        detail = detail.where(F.col("PURCHASE_DAY").isin(boundary))
-        detail = detail.where(month_age(detail, anchor_col) <= n)
-        parts = parts.unionByName(detail.select(*parts.columns))
-    merged_sums = _merge(parts, keys)
-    if report == "store_performance":
-        revenue = merged_sums.select("STORE_STATE", "STORE_NAME", F.col("LIST_SALES").alias("TOTAL_REVENUE"))
-        return R.store_performance_from_revenue(revenue)
-    sales = merged_sums.select(
-        "STORE_NAME", "SUB_CATEGORY",
-        F.col("LIST_SALES").alias("INDIVIDUAL_ITEM_TOTAL_PRICE"),
-        F.col("DISCOUNTED_SALES").alias("INDIVIDUAL_ITEM_TOTAL_SALE_DISCOUNTED_PRICE"),
-    )
-    return R.contribution_from_sales(sales)
+    def __init__(self, work: str, report: str, months: int, merge_every: int = MERGE_EVERY):
+        self.work, self.report, self.months, self.merge_every = work, report, months, merge_every
+        self.current: dict[str, list[str]] = defaultdict(list)
+        self.replaced: list[tuple[int, str]] = []
+
+    def _write(self, df: DataFrame, table: str, path: str) -> None:
+        df.write.mode("overwrite").parquet(path)
+        self.current[table].append(path)
+
+    def _retire(self, table: str, batch_id: int) -> None:
+        """Batches after ``batch_id`` no longer need what ``table`` consists of so far."""
+        self.replaced += [(batch_id, path) for path in self.current.pop(table, [])]
+
+    def _delete_replaced(self, spark: SparkSession, batch_id: int) -> None:
+        for entry in [e for e in self.replaced if e[0] < batch_id - KEEP_REPLACED]:
+            delete_path(spark, entry[1])
+            self.replaced.remove(entry)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        self._delete_replaced(spark, batch_id)
+        _, anchor, merged = read_progress(spark, self.work, before=batch_id)
+        batch = batch.where(F.col("RECEIPT_PURCHASE_DATE").isNotNull()).persist()
+        latest = batch.agg(F.max(F.unix_micros("RECEIPT_PURCHASE_DATE"))).first()[0]
+        anchor = max((m for m in (anchor, latest) if m is not None), default=None)
+        in_window = partial(_in_window, anchor, self.months)
+        names = TABLES[self.report]
+        for name in names:
+            self._write(_added(batch, self.report, name), name, f"{self.work}/{name}/batch-{batch_id}")
+        batch.unpersist()
+        if batch_id - merged >= self.merge_every:
+            for name in names:
+                rows = _merged(_table(spark, self.work, name, merged, batch_id), self.report, name, in_window)
+                self._retire(name, batch_id)
+                self._write(rows, name, merged_folder(self.work, name, batch_id))
+            merged = batch_id
+        if self.report != RECENT_PURCHASES:
+            tables = {name: _table(spark, self.work, name, merged, batch_id) for name in names}
+            self._retire("result", batch_id)
+            self._write(_report(self.report, tables, in_window), "result", f"{self.work}/result/batch-{batch_id}")
+        progress = spark.range(1).select(F.lit(anchor).cast("long").alias("anchor_micros"), F.lit(merged).cast("long").alias("merged"))
+        self._retire("progress", batch_id)
+        self._write(progress, "progress", f"{self.work}/progress/batch_id={batch_id}")
+
+
+def _session_like(spark: SparkSession) -> SparkSession:
+    """A session of its own with the same settings."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if session.conf.isModifiable(key):
+            session.conf.set(key, value)
+    return session
 
 
 def start_live_report(
@@ -260,52 +265,36 @@ def start_live_report(
     receipts_schema: T.StructType,
     items_schema: T.StructType,
     work: str,
-    report: str | None = None,
+    report: str = RECENT_PURCHASES,
     months: int = 20,
     max_files_per_trigger: int = 1,
     available_now: bool = False,
     processing_time: str = "1 minute",
-    compact_every: int = DETAIL_COMPACT_EVERY,
+    merge_every: int = MERGE_EVERY,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Keep the pairs table under ``work`` current and, if ``report`` is named, the report.
+    """Keep ``report`` (a key of :data:`TABLES`) under ``work`` current.
 
     Sources are folders of Parquet files that receive new files over time; their schemas are
-    given up front. Progress lives in ``work + '/checkpoint'``, so a restart resumes where the
-    last completed batch ended.
+    given up front. Progress lives under ``work`` as well, so a restart resumes where the last
+    completed batch ended. With ``merge_every=1`` the table of recent purchases is itself exact
+    after every batch; larger values write less, and :func:`read_live_purchases` is exact with any.
 
     ``state_partitions`` chooses how many partitions the join state is kept in. Structured
-    Streaming fixes that number when a query first starts, from ``spark.sql.shuffle.partitions``,
-    and keeps it in the checkpoint; the value given here applies to this query only, while it
-    starts, and the session's own setting is restored right after.
+    Streaming fixes that number when a query first starts and keeps it in the checkpoint. The query
+    runs in a session of its own, so the caller's settings stay as they are.
     """
-    if report is not None and report not in LIVE_REPORTS:
-        raise ValueError(f"unknown live report {report!r}; expected one of {', '.join(LIVE_REPORTS)}")
+    if report not in TABLES:
+        raise ValueError(f"unknown live report {report!r}; expected one of {', '.join(TABLES)}")
+    session = _session_like(spark)
+    if state_partitions is not None:
+        session.conf.set("spark.sql.shuffle.partitions", str(int(state_partitions)))
 
     def read(schema, path):
-        return spark.readStream.schema(schema).option("maxFilesPerTrigger", int(max_files_per_trigger)).parquet(path)
+        return session.readStream.schema(schema).option("maxFilesPerTrigger", int(max_files_per_trigger)).parquet(path)
 
     pairs = purchase_pairs(read(receipts_schema, receipts_source), read(items_schema, items_source))
-
-    snapshots: dict = {}
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        batch.write.mode("overwrite").parquet(f"{work}/pairs/batch_id={batch_id}")
-        if report is not None:
-            write_partials(batch, report, work, batch_id)
-            result = refresh_report(batch.sparkSession, report, work, months, batch_id, snapshots, compact_every)
-            result.write.mode("overwrite").parquet(f"{work}/result/batch_id={batch_id}")
-        batch.unpersist()
-
+    on_batch = LiveReport(work, report, months, merge_every)
     writer = pairs.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{work}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-    if state_partitions is None:
-        return writer.start()
-    setting = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(setting)
-    spark.conf.set(setting, str(int(state_partitions)))
-    try:
-        return writer.start()
-    finally:
-        spark.conf.set(setting, previous)
+    return writer.start()
