@@ -56,7 +56,8 @@ def to_timestamp_utc(text: Column, strict: bool = False, fmt: str | None = None)
     return F.when(text.rlike(TIMESTAMP_PATTERN), utc.try_cast(T.TimestampType()))
 
 
-def _convert(text: Column, data_type: T.DataType, strict: bool, timestamp_format: str | None) -> Column:
+def convert_text(text: Column, data_type: T.DataType, strict: bool, timestamp_format: str | None = None) -> Column:
+    """Text to ``data_type``; null when unreadable."""
     if isinstance(data_type, T.StringType):
         return text
     if isinstance(data_type, T.TimestampType):
@@ -79,7 +80,7 @@ def typed_columns(
     cols = []
     for field in schema.fields:
         if field.name in present:
-            value = _convert(F.col(field.name), field.dataType, strict, timestamp_format)
+            value = convert_text(F.col(field.name), field.dataType, strict, timestamp_format)
         else:
             value = F.lit(None)
         cols.append(value.cast(field.dataType).alias(field.name))

@@ -39,43 +39,51 @@ def _fields(line):
     return F.transform(raw, lambda f: F.nullif(F.when(f.startswith('"'), unquoted(f)).otherwise(f), F.lit("")))
 
 
-def bind_by_header(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def bind_by_header(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """Pick ``columns`` from the ``fields`` array by their position in the ``header`` array.
 
+    The columns named in ``keep`` come first, as they are.
+
     A column missing from the header, or a field missing from a short line, is null.
     """
     picked = []
     for name in columns:
         pos = F.array_position(F.col("header"), F.lit(name)).cast("int")
         picked.append(F.when(pos > 0, F.try_element_at(F.col("fields"), pos)).alias(name))
-    return df.select(*picked)
+    return df.select(*keep, *picked)
 
 
 def _data_line(line):
     return ~line.rlike(r"^\s*$")
 
 
+def lines_with_headers(lines: DataFrame) -> DataFrame:
+    """Every line after a file's header with its ``fields`` and the file's ``header``, both arrays.
+
+    ``file_name, line_no, line, fields, header``; a trailing carriage return is not part of the
+    line, and the header is null for a file without one. Measuring the headers runs one small job
+    when this is called.
+    """
+    clean = lines.select("file_name", "line_no", F.regexp_replace("text", r"\r$", "").alias("line"))
+    first = clean.where(F.col("line_no") == 0)
+    headers = first.select("file_name", _fields(F.col("line")).alias("header"))
+    body = clean.where(F.col("line_no") > 0).withColumn("fields", _fields(F.col("line")))
+    size = first.agg(F.sum(F.length("line") + F.length("file_name"))).first()[0] or 0
+    if size <= MAX_BROADCAST_HEADER_CHARS:
+        headers = F.broadcast(headers)
+    return body.join(headers, "file_name", "left")
+
+
 def parse_upload_lines(lines: DataFrame, columns: Sequence[str], file_marker: str | None = None) -> DataFrame:
     """Text fields of ``columns`` for every data line, bound by each file's own header.
 
-    A trailing carriage return belongs to the line break; blank lines give no row; a short
-    line gives nulls for its missing fields; an empty field is null; a column absent from a
-    file's header is null. Text is otherwise kept exactly. Measuring the headers runs one small
-    job when this is called.
+    Blank lines give no row; a short line gives nulls for its missing fields; an empty field is
+    null; a column absent from a file's header is null. Text is otherwise kept exactly.
     """
     if file_marker is not None:
         lines = lines.where(F.col("file_name").contains(file_marker))
-    clean = lines.select(
-        "file_name", "line_no", F.regexp_replace("text", r"\r$", "").alias("line")
-    )
-    headers = clean.where(F.col("line_no") == 0).select("file_name", _fields(F.col("line")).alias("header"))
-    body = clean.where((F.col("line_no") > 0) & _data_line(F.col("line"))).select(
-        "file_name", _fields(F.col("line")).alias("fields")
-    )
-    size = clean.where(F.col("line_no") == 0).agg(F.sum(F.length("line") + F.length("file_name"))).first()[0] or 0
-    if size <= MAX_BROADCAST_HEADER_CHARS:
-        headers = F.broadcast(headers)
-    return bind_by_header(body.join(headers, "file_name", "inner"), columns)
+    body = lines_with_headers(lines).where(_data_line(F.col("line")) & F.col("header").isNotNull())
+    return bind_by_header(body, columns)
 
 
 def parse_whole_files(files: DataFrame, columns: Sequence[str], path_col: str = "file_name",
@@ -111,24 +119,19 @@ def scan_items_typed(lines: DataFrame) -> DataFrame:
     return typed_columns(text, ITEM_SCHEMA, strict=True)
 
 
-def split_file_text(files: DataFrame, path_col: str = "file_name", text_col: str = "value") -> DataFrame:
-    """Whole-file text rows to ``file_name, line_no, text`` rows, one per line."""
-    return files.select(
-        F.col(path_col).alias("file_name"),
-        F.posexplode(F.split(F.col(text_col), r"\n")).alias("line_no", "text"),
-    ).select("file_name", F.col("line_no").cast(T.LongType()).alias("line_no"), "text")
-
-
 def csv_files_as_lines(spark: SparkSession, path: str) -> DataFrame:
     """CSV files under ``path`` as upload lines, so that each file is bound by its own header.
 
-    Each file is read whole by one task (files are uploads, not bulk exports); files are
-    spread over all tasks.
+    ``line_no`` is 0 for a file's first line and 1 for all others. Large files are split over
+    tasks: the first line is the one with the smallest row id in the part that starts the file.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file_name"), "value"
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("row_id"), F.col("value").alias("text"),
     )
-    return split_file_text(files)
+    first = lines.where("start = 0").groupBy("file_name").agg(F.min("row_id").alias("first_id"))
+    return lines.join(first, "file_name").select(
+        "file_name", F.when(F.col("row_id") == F.col("first_id"), 0).otherwise(1).cast("long").alias("line_no"), "text")
 
 
 def infer_text_types(text: DataFrame) -> DataFrame:
@@ -162,8 +165,6 @@ def read_upload_files(spark: SparkSession, path: str, kind: str, infer: bool = T
 
     ``kind`` is ``'receipts'`` or ``'items'``. With ``infer`` the column types are inferred
     from the data; otherwise the fixed schema is applied as in :func:`scan_receipts_typed`.
-    Each file is read whole by one task, which suits many upload files; for one large export
-    use the splittable readers in :mod:`tillroll.sources.csv`.
     """
     columns, schema = (RECEIPT_COLUMNS, RECEIPT_SCHEMA) if kind == "receipts" else (ITEM_COLUMNS, ITEM_SCHEMA)
     text = parse_upload_lines(csv_files_as_lines(spark, path), columns)
