@@ -15,6 +15,7 @@ import zstandard
 from pyspark.sql import functions as F
 
 from tillroll.llm import personal_data as P
+from tillroll.llm import queries
 from tillroll.llm import warc_bundles as Z
 from tillroll.llm.curriculum import mix_sources
 from tillroll.llm.jaccard_join import jaccard_groups
@@ -240,6 +241,21 @@ def test_packing_places_every_word_once_without_conflicts(docs, nothing):
     assert pack_documents(nothing).count() == 0
 
 
+def test_near_copies_are_packed_apart(spark, tmp_path):
+    rng = random.Random(3)
+    rows = []
+    for group in range(2):
+        base = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(100)]
+        for i in range(10):
+            text = " ".join([*base[:-1], f"end{i}"])
+            rows.append((None if i == 9 else 10 * group + i, text.upper() if i % 2 else text, f"s{group}{i}"))
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    out = queries.packed_documents(spark, str(tmp_path)).collect()
+    held = collections.Counter((r.bin, r.doc_id // 10) for r in out if r.doc_id is not None)
+    assert len(out) == 20 and sum(r.words for r in out) == 2000
+    assert max(held.values()) == 1 and len({r.bin for r in out}) == 10
+
+
 def test_mix_meets_targets_and_orders_by_time(docs, nothing):
     out = mix_sources(docs).collect()
     source = {i: s for i, _, _, s, *_ in documents()}

@@ -15,7 +15,7 @@ from tillroll.llm.language_model import language_model_scores
 from tillroll.llm.lattice_dedup import near_vectors
 from tillroll.llm.packing import pack_documents
 from tillroll.llm.personal_data import find_personal_data, train_detector
-from tillroll.llm.shared import new_folder
+from tillroll.llm.shared import keep, new_folder, small_side
 from tillroll.llm.slot_shards import shard_records
 from tillroll.llm.topk_search import top_products
 from tillroll.llm.warc_bundles import read_archives, write_archives
@@ -67,8 +67,16 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents packed into sequences of 2048 words."""
-    return pack_documents(table(spark, folder, "documents"))
+    """All documents packed into sequences of 2048 words, without two near copies in any.
+
+    Near copies share four fifths of their five-word shingles, directly or through others.
+    Documents without an id are told apart by their texts.
+    """
+    docs = table(spark, folder, "documents").withColumn("text_id", F.coalesce("doc_id", F.xxhash64("text")))
+    groups = jaccard_groups(docs, id_col="text_id", words=5, percent=80)
+    copies = keep(groups.where("text_id != component_id").select("text_id", "component_id").distinct(), "near-copies")
+    docs = docs.join(small_side(copies), "text_id", "left")
+    return pack_documents(docs, cluster=F.coalesce("component_id", "text_id"))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
