@@ -165,6 +165,18 @@ def test_trees_add_spans_that_look_like_confirmed_ones(spark):
     assert not P.train_detector(df.limit(0)).trees
 
 
+def test_trees_add_forms_that_the_rules_miss(spark):
+    rng = random.Random(9)  # all numbers and addresses are made up for the test
+    number = lambda: f"({rng.randint(200, 999)}) {rng.randint(200, 999)}-{rng.randint(1000, 9999)}"
+    rows = [(i, f"call +1 {number()} or write to n{i}@mail{i % 7}.example.com about order {rng.randint(10**7, 10**9)} of {rng.randint(1990, 2030)}-10-{i % 19 + 10}") for i in range(600)]
+    detector = P.train_detector(spark.createDataFrame(rows, "doc_id long, text string"))
+    missed = ["(555) 123-4567", "jane (at) example (dot) com", "joe[at]example[dot]org"]
+    texts = [f"you can call {missed[0]} now", f"write to {missed[1]}. Thanks", f"ask {missed[2]} first", "we sent order 48151623 on 2024-10-12", "thanks @jane.doe for all"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in P.redact(df, detector).collect()}
+    assert [clean[i] for i in range(5)] == ["you can call [OTHER] now", "write to [OTHER]. Thanks", "ask [OTHER] first", *texts[3:]]
+
+
 def test_pages_come_back_from_their_archives(spark, tmp_path):
     page = "<p>é</p>" * 200
     rows = [(1, "http://a.example/ü\r\nx", page), (2, None, page), (3, "u", "short"), (4, "u", "short"), (5, "u", None), (None, "u", page), (6, "u", "x" * 3_000_000)]
