@@ -6,7 +6,7 @@ from itertools import combinations
 import pytest
 
 from support import data_root, rows
-from tillroll.plans import folder
+from tillroll.plans import folder, items
 from tillroll.plans.items import pairs_in_baskets, predict_missing_category, recommend_items
 
 
@@ -32,6 +32,21 @@ def test_recommends_what_others_buy_along(spark):
     assert ("u8", 1) not in got and got["u0", 1] == ("SOAP", 0.0)
 
 
+@pytest.mark.parametrize("local_pairs", [0, 1_000_000])
+def test_weak_votes_of_many_items_count(spark, monkeypatch, local_pairs):
+    monkeypatch.setattr(items, "LOCAL_PAIRS", local_pairs)
+    # Ten items, each strongly tied to sixty items of its own and weakly to one that all ten share.
+    data = []
+    for a in range(10):
+        for n in range(12):
+            held = [f"OWN{a}", *(f"TIED{a}-{i:02d}" for i in range(60) if n < 6)] + ["SHARED"] * (n >= 7)
+            data += [(f"r{a}-{n}", f"u{a}-{n}", item) for item in held]
+    data += [(f"x{a}", "buyer", f"OWN{a}") for a in range(10)]
+    purchases = spark.createDataFrame(data, "RECEIPT_ID string, USER_ID string, RECEIPT_DESCRIPTION string")
+    best = recommend_items(purchases, k=1).where("USER_ID = 'buyer'").first()
+    assert best.ITEM == "SHARED" and best.SCORE == pytest.approx(10 * 5 / 13)
+
+
 def test_category_from_spellings_then_words_then_all(spark):
     data = [("C0LA ", None), ("C0LA ", None), ("Cola", "Drinks|Soda"), ("COLA", "Drinks|Soda"), ("cola", "Other"),
             ("DIET COLA", None), ("XYZ", None), ("", None), (None, None), ("BREAD", "Bakery")]
