@@ -47,6 +47,16 @@ def test_weak_votes_of_many_items_count(spark, monkeypatch, local_pairs):
     assert best.ITEM == "SHARED" and best.SCORE == pytest.approx(10 * 5 / 13)
 
 
+def test_buyers_of_all_popular_items_get_every_place(spark):
+    popular, rare = [a + b for a in "ABC" for b in "ABCDEFGHIJ"], [f"RARE {a}" for a in "ABCDE"]
+    data = [(f"r{n}-{item}", f"u{n}", item) for n in range(3) for item in popular]
+    data += [(f"s-{item}", "other", item) for item in rare]
+    purchases = spark.createDataFrame(data, "RECEIPT_ID string, USER_ID string, RECEIPT_DESCRIPTION string")
+    places = lambda user, items: [(user, i + 1, item) for i, item in enumerate(items[:4])]
+    offers = sorted((r.USER_ID, r.RANK, r.ITEM) for r in recommend_items(purchases, k=4).collect())
+    assert offers == [*places("other", popular), *(o for n in range(3) for o in places(f"u{n}", rare))]
+
+
 def test_category_from_spellings_then_words_then_all(spark):
     data = [("C0LA ", None), ("C0LA ", None), ("Cola", "Drinks|Soda"), ("COLA", "Drinks|Soda"), ("cola", "Other"),
             ("DIET COLA", None), ("XYZ", None), ("", None), (None, None), ("BREAD", "Bakery")]
