@@ -167,13 +167,14 @@ class Cloud:
     def overlaps(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Sizes of the intersections of all ``left`` with all ``right`` documents."""
         out = np.zeros((len(left), len(right)), np.float32)
-        width = max(256, (4 << 20) // max(len(left), len(right)))
+        columns = int(self.column[-1]) + 1 if len(self.column) else 0
+        width = min(columns, max(256, (4 << 20) // max(len(left), len(right))))
         places = []
         for rows in (left, right):
             place = np.full(len(self.sizes), -1)
             place[rows] = np.arange(len(rows))
             places.append(place)
-        for start in range(0, int(self.column[-1]) + 1 if len(self.column) else 0, width):
+        for start in range(0, columns, max(width, 1)):
             low, high = np.searchsorted(self.column, [start, start + width])
             sides = []
             for rows, place in zip((left, right), places):
