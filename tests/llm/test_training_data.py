@@ -18,7 +18,7 @@ from tillroll.llm import personal_data as P
 from tillroll.llm import queries
 from tillroll.llm import warc_bundles as Z
 from tillroll.llm.curriculum import mix_sources
-from tillroll.llm.jaccard_join import jaccard_groups
+from tillroll.llm.jaccard_join import Cloud, jaccard_groups
 from tillroll.llm.language_id import identify_language, learn_profiles
 from tillroll.llm.language_model import fit, key_bytes, keys_from, language_model_scores, pair_key, pair_log10
 from tillroll.llm.lattice_dedup import lattice_points, near_vectors
@@ -81,6 +81,23 @@ def test_similar_texts_form_the_same_groups_as_all_pairs(docs, words, percent, b
     assert [r[2] for r in out if r[0] is None] == [None]
 
 
+@pytest.mark.parametrize("n", [1, 2, 20, 400])
+def test_clouds_of_any_size_equal_all_pairs(n):
+    rng = np.random.default_rng(n)
+    base = rng.integers(0, 1 << 60, 200, dtype=np.uint64)
+    sets = [np.unique(np.append(rng.choice(base, 180, replace=False), rng.integers(0, 1 << 60, i % 30, dtype=np.uint64))) for i in range(n)]
+    cloud = Cloud(sets, 80)
+    cloud.join(np.arange(n))
+    root = list(range(n))
+    for i in range(n):
+        for j in range(i):
+            both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+            if root[i] != root[j] and 100 * both >= 80 * (len(sets[i]) + len(sets[j]) - both):
+                old, new = max(root[i], root[j]), min(root[i], root[j])
+                root = [new if r == old else r for r in root]
+    assert cloud.root.tolist() == root
+
+
 def test_components_of_chains_and_stars(spark):
     pairs = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7)]
     found = {r.id: r.component for r in components(spark.createDataFrame(pairs, "a long, b long")).collect()}
@@ -260,8 +277,8 @@ def test_near_copies_are_packed_apart(spark, tmp_path):
         base = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(100)]
         for i in range(10):
             text = " ".join([*base[:-1], f"end{i}"])
-            rows.append((None if i == 9 else 10 * group + i, text.upper() if i % 2 else text, f"s{group}{i}"))
-    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+            rows.append((None if i == 9 else 10 * group + i, text.upper() if i % 2 else text, f"s{group}{i}", i))
+    spark.createDataFrame(rows, "doc_id long, text string, source string, component_id int").write.parquet(f"{tmp_path}/documents.parquet")
     out = queries.packed_documents(spark, str(tmp_path)).collect()
     held = collections.Counter((r.bin, r.doc_id // 10) for r in out if r.doc_id is not None)
     assert len(out) == 20 and sum(r.words for r in out) == 2000

@@ -15,6 +15,7 @@ from tillroll.llm.language_model import language_model_scores
 from tillroll.llm.lattice_dedup import near_vectors
 from tillroll.llm.packing import pack_documents
 from tillroll.llm.personal_data import find_personal_data, train_detector
+from tillroll.llm.repeated_passages import remove_repeats
 from tillroll.llm.shared import keep, new_folder, small_side
 from tillroll.llm.slot_shards import shard_records
 from tillroll.llm.topk_search import top_products
@@ -72,7 +73,7 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     Near copies share four fifths of their five-word shingles, directly or through others.
     Documents without an id are told apart by their texts.
     """
-    docs = table(spark, folder, "documents").withColumn("text_id", F.coalesce("doc_id", F.xxhash64("text")))
+    docs = table(spark, folder, "documents").select("doc_id", "text", "source", F.coalesce("doc_id", F.xxhash64("text")).alias("text_id"))
     groups = jaccard_groups(docs, id_col="text_id", words=5, percent=80)
     copies = keep(groups.where("text_id != component_id").select("text_id", "component_id").distinct(), "near-copies")
     docs = docs.join(small_side(copies), "text_id", "left")
@@ -92,3 +93,9 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Links and groups of embeddings with a cosine of at least 0.9."""
     return near_vectors(table(spark, folder, "embeddings"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without the passages of 35 words that occur more than once."""
+    cut = remove_repeats(table(spark, folder, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.encode("text", "UTF-8"), 256).alias("kept_sha256"))

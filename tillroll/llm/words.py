@@ -1,8 +1,7 @@
 """Words and word shingles of text columns as 64-bit hashes, whole Arrow columns at a time.
 
-Words are runs of characters other than the blank and the control characters 9 to 13; ASCII
-capitals count as small letters. Hashing works on the UTF-8 bytes of the column, without a
-Python object per word.
+Words are runs of characters other than the blank and the control characters 9 to 13. Hashing works
+on the UTF-8 bytes of the column, without a Python object per word.
 """
 
 from __future__ import annotations
@@ -14,11 +13,12 @@ import pyarrow as pa
 CHUNK_BYTES = 1 << 19
 
 _rng = np.random.Generator(np.random.PCG64(20240607))
-_BYTE = _rng.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_BYTE[65:91] = _BYTE[97:123]
+_EXACT = _rng.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
-_BYTE[_SPACE] = 0
+_EXACT[_SPACE] = 0
+_FOLDED = _EXACT.copy()
+_FOLDED[65:91] = _EXACT[97:123]
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _PLACE = _rng.integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -32,17 +32,16 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def hash_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of a string column in order, and where each row's words begin.
-
-    Row i has the hashes ``[bounds[i]:bounds[i + 1]]``; a null has none.
-    """
+def word_starts(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of a string column, where each row begins in them, and where each word does."""
     column = column.fill_null("")
     large = pa.types.is_large_string(column.type)
+    if not len(column):
+        return np.empty(0, np.uint8), np.zeros(1, np.int64), np.empty(0, np.int64)
     offsets = np.frombuffer(column.buffers()[1], dtype=np.int64 if large else np.int32)
     offsets = offsets[column.offset : column.offset + len(column) + 1].astype(np.int64)
-    if not len(column) or offsets[-1] == offsets[0]:
-        return np.empty(0, np.uint64), np.zeros(len(column) + 1, np.int64)
+    if offsets[-1] == offsets[0]:
+        return np.empty(0, np.uint8), np.zeros(len(column) + 1, np.int64), np.empty(0, np.int64)
     data = np.frombuffer(column.buffers()[2], dtype=np.uint8)[offsets[0] : offsets[-1]]
     offsets = offsets - offsets[0]
     space = _SPACE[data]
@@ -50,7 +49,17 @@ def hash_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     begins[1:] &= space[:-1]
     first = offsets[:-1][(offsets[:-1] < len(data))]
     begins[first[~space[first]]] = True
-    starts = np.flatnonzero(begins)
+    return data, offsets, np.flatnonzero(begins)
+
+
+def hash_words(column: pa.Array, fold_case: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of a string column in order, and where each row's words begin.
+
+    Row i has the hashes ``[bounds[i]:bounds[i + 1]]``; a null has none. Without ``fold_case``,
+    capitals differ from small letters.
+    """
+    data, offsets, starts = word_starts(column)
+    code = _FOLDED if fold_case else _EXACT
     out = np.empty(len(starts), np.uint64)
     low = 0
     while low < len(starts):
@@ -62,7 +71,7 @@ def hash_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         powers = np.full(int(length.max()), _BASE)
         powers[0] = 1
         powers = np.multiply.accumulate(powers)
-        out[low:high] = np.add.reduceat(_BYTE[part] * powers[place], at)
+        out[low:high] = np.add.reduceat(code[part] * powers[place], at)
         low = high
     return mix(out), np.searchsorted(starts, offsets).astype(np.int64)
 
