@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.curriculum import mix_sources
+from tillroll.llm.fill_middle import fill_in_middle, restored
 from tillroll.llm.jaccard_join import jaccard_groups
 from tillroll.llm.language_id import identify_language, learn_profiles
 from tillroll.llm.language_model import language_model_scores
 from tillroll.llm.lattice_dedup import near_vectors
+from tillroll.llm.merkle import merkle_manifest
 from tillroll.llm.packing import pack_documents
 from tillroll.llm.personal_data import find_personal_data, train_detector
 from tillroll.llm.repeated_passages import remove_repeats
@@ -31,6 +33,10 @@ def in_fold(id_col: str, folds: int, fold: int):
     return F.coalesce(F.crc32(F.col(id_col).cast("string")) % folds == fold, F.lit(False))
 
 
+def text_hash(text):
+    return F.sha2(F.encode(text, "UTF-8"), 256)
+
+
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     return jaccard_groups(table(spark, folder, "documents"), words=3, percent=90)
@@ -98,4 +104,23 @@ def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """All documents without the passages of 35 words that occur more than once."""
     cut = remove_repeats(table(spark, folder, "documents"))
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.encode("text", "UTF-8"), 256).alias("kept_sha256"))
+    return cut.select("doc_id", "n_words", "n_removed", text_hash(F.col("text")).alias("kept_sha256"))
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Hash tree over all documents with a proof for each, and an audit of a copy.
+
+    The copy has lost the line breaks in every document whose id has an even check sum.
+    """
+    docs = table(spark, folder, "documents")
+    copy = F.when(in_fold("doc_id", 2, 0), F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    audited = merkle_manifest(docs, received=copy)
+    proof = F.sha2(F.replace(F.array_join("proof", ""), F.lit("*"), F.lit("")), 256)
+    return audited.select("doc_id", "leaf", "subroot", "root", proof.alias("proof_sha256"), "folded_root", "verified")
+
+
+def middle_filling(spark: SparkSession, folder: str) -> DataFrame:
+    """Half of all documents rearranged to learn filling in the middle, and put back in order."""
+    out = fill_in_middle(table(spark, folder, "documents"))
+    back = restored(F.col("output"), F.col("form"))
+    return out.select("doc_id", "n", "form", "prefix_chars", "middle_chars", text_hash(F.col("output")).alias("output_sha256"), text_hash(back).alias("restored_sha256"))

@@ -21,17 +21,14 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.shared import keep
-from tillroll.llm.words import hash_words, mix, word_starts
+from tillroll.llm.words import BLANK, CHUNK_TEXT, chunks, hash_words, mix, word_starts
 
 ROUNDS = 4
-#: Bytes of text handled at once; a longer text is handled alone.
-CHUNK_BYTES = 4 << 20
 #: Bytes of text whose names one shard holds on average.
 SHARD_BYTES = 16 << 20
 #: Passages are broadcast as long as they take at most so many numbers (16 MB).
@@ -86,17 +83,6 @@ def window_names(words: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray
     return mix(total)
 
 
-def chunks(batches: Iterator[pa.RecordBatch], text: int, limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of at most ``limit`` bytes of text, or of one row."""
-    for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch.column(text)).fill_null(0).to_numpy(), dtype=np.int64)
-        low = 0
-        while low < batch.num_rows:
-            high = max(low + 1, int(np.searchsorted(ends, (ends[low - 1] if low else 0) + limit, side="right")))
-            yield batch.slice(low, high - low)
-            low = high
-
-
 def _send(chunk: int, shards: int, names: np.ndarray, *facts: np.ndarray, row_keys: np.ndarray, bounds: np.ndarray) -> pa.RecordBatch:
     """A row for each shard with the distinct names it decides on, and one with what the chunk keeps.
 
@@ -255,7 +241,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _word_ends(data: np.ndarray, offsets: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """The place after each word: the next blank, or where the text ends."""
     stop = np.zeros(len(data) + 1, bool)
-    stop[:-1] = (data == 32) | ((data >= 9) & (data <= 13))
+    stop[:-1] = BLANK[data]
     stop[offsets] = True
     stops = np.flatnonzero(stop)
     return stops[np.searchsorted(stops, starts, side="right")]
@@ -269,7 +255,7 @@ def _small(spans: DataFrame) -> DataFrame:
 
 def remove_repeats(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 35,
-    shard_bytes: int = SHARD_BYTES, chunk_bytes: int = CHUNK_BYTES,
+    shard_bytes: int = SHARD_BYTES, chunk_bytes: int = CHUNK_TEXT,
 ) -> DataFrame:
     """Remove every word that lies in a passage of ``size`` words which also starts elsewhere.
 

@@ -6,17 +6,22 @@ on the UTF-8 bytes of the column, without a Python object per word.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Bytes of text hashed at once; bounds the memory of a task whatever the text lengths.
 CHUNK_BYTES = 1 << 19
+#: Bytes of text that operators handle at once; a longer text is handled alone.
+CHUNK_TEXT = 4 << 20
 
 _rng = np.random.Generator(np.random.PCG64(20240607))
 _EXACT = _rng.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
-_EXACT[_SPACE] = 0
+BLANK = np.zeros(256, dtype=bool)
+BLANK[[9, 10, 11, 12, 13, 32]] = True
+_EXACT[BLANK] = 0
 _FOLDED = _EXACT.copy()
 _FOLDED[65:91] = _EXACT[97:123]
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
@@ -32,6 +37,17 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def chunks(batches: Iterator[pa.RecordBatch], text: int, limit: int = CHUNK_TEXT) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``limit`` bytes of text, or of one row."""
+    for batch in batches:
+        ends = np.cumsum(pc.binary_length(batch.column(text)).fill_null(0).to_numpy(), dtype=np.int64)
+        low = 0
+        while low < batch.num_rows:
+            high = max(low + 1, int(np.searchsorted(ends, (ends[low - 1] if low else 0) + limit, side="right")))
+            yield batch.slice(low, high - low)
+            low = high
+
+
 def word_starts(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The bytes of a string column, where each row begins in them, and where each word does."""
     column = column.fill_null("")
@@ -44,7 +60,7 @@ def word_starts(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         return np.empty(0, np.uint8), np.zeros(len(column) + 1, np.int64), np.empty(0, np.int64)
     data = np.frombuffer(column.buffers()[2], dtype=np.uint8)[offsets[0] : offsets[-1]]
     offsets = offsets - offsets[0]
-    space = _SPACE[data]
+    space = BLANK[data]
     begins = ~space
     begins[1:] &= space[:-1]
     first = offsets[:-1][(offsets[:-1] < len(data))]
