@@ -16,9 +16,13 @@ from tillroll.functions import subcategory, whole_units
 from tillroll.operators import aggregates as A
 from tillroll.operators import cleaning as C
 from tillroll.operators import prepare as P
+from tillroll.plans import claims as D
+from tillroll.plans import customers as B
 from tillroll.plans import history as Y
 from tillroll.plans import items as I
 from tillroll.plans import reports as R
+from tillroll.plans import stores as N
+from tillroll.plans.purchases import purchases_with_age
 from tillroll.plans.purchases import recent_purchases as _recent_purchases
 from tillroll.schema import (
     ITEMS_TABLE_SCHEMA,
@@ -255,6 +259,34 @@ def receipt_audit(spark: SparkSession, folder: str) -> DataFrame:
     return Y.receipt_audit(receipts_table(spark, folder), items_table(spark, folder))
 
 
+def item_price_changes(spark: SparkSession, folder: str, months: int = 31) -> DataFrame:
+    return Y.item_price_changes(_purchases(spark, folder, months))
+
+
+def forecast_subcategory_sales(spark: SparkSession, folder: str, months: int = 31) -> DataFrame:
+    return Y.forecast_subcategory_sales(_purchases(spark, folder, months))
+
+
+def predict_customer_return(spark: SparkSession, folder: str, months: int = 31) -> DataFrame:
+    return B.predict_customer_return(_purchases(spark, folder, months))
+
+
+def purchase_sequences(spark: SparkSession, folder: str, months: int = 31) -> DataFrame:
+    return B.purchase_sequences(_purchases(spark, folder, months))
+
+
+def brand_switching(spark: SparkSession, folder: str, months: int = 12) -> DataFrame:
+    return B.brand_switching(purchases_with_age(receipts_table(spark, folder), items_table(spark, folder), months))
+
+
+def store_name_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return N.store_name_clusters(receipts_table(spark, folder))
+
+
+def duplicate_receipt_claims(spark: SparkSession, folder: str) -> DataFrame:
+    return D.duplicate_receipt_claims(receipts_table(spark, folder), items_table(spark, folder))
+
+
 # Items ------------------------------------------------------------------------------------
 
 

@@ -344,3 +344,65 @@ pair AS (
 SELECT pair.ITEM, WITH_ITEM, BASKETS, BASKETS / a.n AS CONFIDENCE,
        (BASKETS / a.n) / (b.n / (SELECT count(DISTINCT id) FROM basket)) AS LIFT
 FROM pair JOIN held a ON a.item = pair.ITEM JOIN held b ON b.item = WITH_ITEM"""
+
+
+_LONG_WITH = _WITH.replace("DATE_DIFF <= 20", "DATE_DIFF <= 31")
+
+# Clusters of store names, from the edit distances of all pairs of names.
+STORE_NAME_CLUSTERS_SQL = """
+WITH RECURSIVE spelled AS (
+  SELECT DISTINCT STORE_NAME, upper(trim(STORE_NAME, ' ')) AS name, RECEIPT_ID FROM receipts
+  WHERE STORE_NAME IS NOT NULL AND trim(STORE_NAME, ' ') <> ''
+),
+held AS (SELECT name, count(DISTINCT RECEIPT_ID) AS n FROM spelled GROUP BY name),
+link AS (SELECT a.name AS a, b.name AS b FROM held a, held b WHERE levenshtein(a.name, b.name) = 1),
+reach AS (SELECT name AS a, name AS b FROM held UNION SELECT reach.a, link.b FROM reach JOIN link ON reach.b = link.a),
+named AS (
+  SELECT a AS name, first(b ORDER BY n DESC, b) AS CLUSTER_NAME, count(*) AS NAMES FROM reach JOIN held ON held.name = b GROUP BY a),
+counted AS (
+  SELECT CLUSTER_NAME, count(DISTINCT RECEIPT_ID) AS RECEIPTS FROM spelled JOIN named USING (name) GROUP BY CLUSTER_NAME)
+SELECT DISTINCT STORE_NAME, CLUSTER_NAME, NAMES, RECEIPTS FROM spelled JOIN named USING (name) JOIN counted USING (CLUSTER_NAME)"""
+
+# Receipts with the basket of one bought up to a week before; baskets are compared as texts.
+DUPLICATE_RECEIPT_CLAIMS_SQL = """
+WITH entry AS (
+  SELECT REWARDS_RECEIPT_ID AS id, replace(replace(upper(rtrim(RECEIPT_DESCRIPTION, ' ')), '0', 'O'), '1', 'I') AS item,
+         ITEM_PRICE AS price, count(DISTINCT ITEM_INDEX) AS n
+  FROM receipt_items GROUP BY ALL),
+basket AS (
+  SELECT id, sum(n)::BIGINT AS LINES, list(row(item, price, n)::VARCHAR ORDER BY item, price) AS entries FROM entry GROUP BY id),
+head AS (SELECT RECEIPT_ID AS id, min(RECEIPT_PURCHASE_DATE) AS t FROM receipts GROUP BY 1 HAVING t IS NOT NULL),
+placed AS (
+  SELECT id, LINES, t, lag(id) OVER w AS before, lag(t) OVER w AS earlier
+  FROM head JOIN basket USING (id) WINDOW w AS (PARTITION BY entries ORDER BY t, id))
+SELECT id AS RECEIPT_ID, before AS EARLIER_RECEIPT_ID, LINES,
+       EXISTS (SELECT 1 FROM receipts a JOIN receipts b ON a.USER_ID = b.USER_ID
+               WHERE a.RECEIPT_ID = placed.id AND b.RECEIPT_ID = placed.before) AS SAME_CUSTOMER,
+       EXISTS (SELECT 1 FROM receipts a JOIN receipts b ON upper(trim(a.STORE_NAME, ' ')) = upper(trim(b.STORE_NAME, ' '))
+               WHERE a.RECEIPT_ID = placed.id AND b.RECEIPT_ID = placed.before) AS SAME_STORE
+FROM placed WHERE epoch_us(t) - epoch_us(earlier) <= 604800000000"""
+
+# Prices per unit by store, item and day, each looking for its latest earlier day.
+ITEM_PRICE_CHANGES_SQL = _LONG_WITH + """,
+daily AS (
+  SELECT STORE_STATE, STORE_NAME, RECEIPT_DESCRIPTION, timezone('UTC', RECEIPT_PURCHASE_DATE)::DATE AS PURCHASE_DAY,
+         avg(ITEM_PRICE / QUANTITY) AS PRICE
+  FROM purchases WHERE STORE_NAME IS NOT NULL AND RECEIPT_DESCRIPTION IS NOT NULL AND ITEM_PRICE > 0 AND QUANTITY > 0
+  GROUP BY ALL)
+SELECT n.*, p.PURCHASE_DAY AS PREVIOUS_DAY, p.PRICE AS PREVIOUS_PRICE, n.PRICE / p.PRICE AS RATIO
+FROM daily n ASOF JOIN daily p
+  ON n.STORE_STATE = p.STORE_STATE AND n.STORE_NAME = p.STORE_NAME AND n.RECEIPT_DESCRIPTION = p.RECEIPT_DESCRIPTION
+ AND n.PURCHASE_DAY > p.PURCHASE_DAY"""
+
+# Customers who left one brand and took up another, from the last six months and the six before.
+BRAND_SWITCHING_SQL = _WITH.replace("DATE_DIFF <= 20", "DATE_DIFF <= 12") + """,
+bought AS (
+  SELECT DISTINCT USER_ID, SUB_CATEGORY, upper(trim(BRAND, ' ')) AS brand, DATE_DIFF <= 6 AS later
+  FROM purchases WHERE USER_ID IS NOT NULL AND trim(BRAND, ' ') <> ''),
+lost AS (SELECT USER_ID, SUB_CATEGORY, brand FROM bought WHERE NOT later EXCEPT SELECT USER_ID, SUB_CATEGORY, brand FROM bought WHERE later),
+won AS (SELECT USER_ID, SUB_CATEGORY, brand FROM bought WHERE later EXCEPT SELECT USER_ID, SUB_CATEGORY, brand FROM bought WHERE NOT later),
+earlier AS (SELECT SUB_CATEGORY, brand, count(*) AS n FROM bought WHERE NOT later GROUP BY ALL)
+SELECT SUB_CATEGORY, FROM_BRAND, TO_BRAND, CUSTOMERS, CUSTOMERS / n AS SHARE FROM (
+  SELECT lost.SUB_CATEGORY, lost.brand AS FROM_BRAND, won.brand AS TO_BRAND, count(*) AS CUSTOMERS
+  FROM lost JOIN won ON lost.USER_ID = won.USER_ID AND lost.SUB_CATEGORY = won.SUB_CATEGORY GROUP BY ALL)
+JOIN earlier USING (SUB_CATEGORY) WHERE brand = FROM_BRAND"""
