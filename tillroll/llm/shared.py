@@ -2,40 +2,16 @@
 
 from __future__ import annotations
 
-import tempfile
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Id lists up to this many rows (8 MB of longs) are broadcast; longer ones are shuffled.
-BROADCAST_IDS = 1_000_000
-
-
-def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared folder for intermediates, ``spark.checkpoint.dir``.
-
-    Only where the session names none (local runs) a new temporary folder is taken and set.
-    """
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not folder:
-        folder = tempfile.mkdtemp(prefix="checkpoints-")
-        spark.sparkContext.setCheckpointDir(folder)
-    return folder.rstrip("/")
-
-
-def new_folder(spark: SparkSession, label: str) -> str:
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
-
+from tillroll.operators.graph import components
+from tillroll.operators.intermediate import keep, new_folder
 
-def keep(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` as Parquet in the shared folder and read it back, cutting its lineage.
+__all__ = ["components", "keep", "new_folder", "small_side"]
 
-    A lost executor then costs a re-read, not a recomputation of everything before.
-    """
-    path = new_folder(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+#: Id lists up to this many rows (8 MB of longs) are broadcast; longer ones are shuffled.
+BROADCAST_IDS = 1_000_000
 
 
 def small_side(ids: DataFrame, limit: int = BROADCAST_IDS) -> DataFrame:
@@ -44,46 +20,3 @@ def small_side(ids: DataFrame, limit: int = BROADCAST_IDS) -> DataFrame:
     ``ids`` should be a written table of a few numeric columns, as it is counted here.
     """
     return F.broadcast(ids) if ids.count() <= limit else ids
-
-
-def components(edges: DataFrame) -> DataFrame:
-    """Connected components of an undirected graph.
-
-    ``edges`` has two long columns, in any order and with repeats. Returns (id, component) for
-    every node that is not the smallest of its component; ``component`` is that smallest node.
-    Alternates "large star" and "small star" steps, each two aggregations over the edges, until
-    every node hangs on its smallest one: a logarithmic number of rounds for long chains.
-    """
-    a, b = edges.columns
-    state = keep(
-        edges.where(F.col(a) != F.col(b))
-        .select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct(),
-        "edges",
-    )
-    before = _fingerprint(state)
-    while before[0]:
-        both = state.unionByName(state.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
-        large = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        least = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = (
-            large.join(least, "u")
-            .select(F.explode(F.array(F.struct("u", F.col("m").alias("v")), F.struct(F.col("v").alias("u"), F.col("m").alias("v")))).alias("e"))
-            .select("e.*").where("u != v").distinct()
-        )
-        state = keep(small, "edges")
-        after = _fingerprint(state)
-        if after == before:
-            break
-        before = after
-    return state.select(F.col("u").alias("id"), F.col("v").alias("component"))
-
-
-def _fingerprint(edges: DataFrame) -> tuple[int, int, int]:
-    hashed = F.xxhash64("u", "v")
-    row = edges.agg(
-        F.count("*"),
-        F.coalesce(F.sum(F.shiftright(hashed, 20)), F.lit(0)),
-        F.coalesce(F.sum(hashed.bitwiseAND(F.lit(0xFFFFF))), F.lit(0)),
-    ).first()
-    return tuple(row)
