@@ -35,7 +35,7 @@ def test_upload_ingest_counts_each_file_once(spark, scratch):
 
     _run(start)
     _run(start)
-    got = spark.read.schema(RECEIPT_SCHEMA).parquet(scratch + "/table")
+    got = ingest.read_ingested(spark, scratch + "/table", "receipts")
     expected = scan_receipts_typed(spark.createDataFrame(lines, "file_name string, line_no long, text string"))
     assert rows(got) == rows(expected)
     assert got.count() == 6
@@ -119,6 +119,19 @@ def test_state_partitions_apply_to_the_query_only(spark, scratch, edge):
     assert rows(live.read_live_report(spark, scratch + "/live")) == rows(R.top_item_by_state(recent_purchases(receipts, items, 1)))
 
 
+def test_large_uploads_are_read_by_several_tasks(spark, scratch):
+    os.makedirs(scratch + "/in [1]")
+    with open(scratch + "/in [1]/receipt_items_1.csv", "w") as handle:
+        handle.write("ITEM_PRICE,REWARDS_RECEIPT_ID\n" + "".join(f"{i},r{i}\n" for i in range(40_000)))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    query = ingest.start_upload_ingest(session, scratch + "/in*", scratch + "/table", scratch + "/ckpt", "items", available_now=True)
+    query.awaitTermination()
+    got = ingest.read_ingested(spark, scratch + "/table", "items")
+    assert got.count() == 40_000 and got.where("REWARDS_RECEIPT_ID = concat('r', cast(ITEM_PRICE AS int))").count() == 40_000
+    assert len([f for f in os.listdir(scratch + "/table/batch_id=0") if f.endswith(".parquet")]) > 3
+
+
 def test_continuous_ingest_drains_and_stops(spark, scratch):
     source = scratch + "/incoming"
     os.makedirs(source)
@@ -130,5 +143,5 @@ def test_continuous_ingest_drains_and_stops(spark, scratch):
         query.processAllAvailable()
     finally:
         query.stop()
-    got = rows(spark.read.schema(ITEM_SCHEMA).parquet(scratch + "/table"))
+    got = rows(ingest.read_ingested(spark, scratch + "/table", "items"))
     assert got == [("r1", None, None, 2.5, None, None, "Snacks|"), ("r1", None, None, None, None, None, None)]

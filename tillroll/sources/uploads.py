@@ -86,27 +86,6 @@ def parse_upload_lines(lines: DataFrame, columns: Sequence[str], file_marker: st
     return bind_by_header(body, columns)
 
 
-def parse_whole_files(files: DataFrame, columns: Sequence[str], path_col: str = "file_name",
-                      text_col: str = "value") -> DataFrame:
-    """Like :func:`parse_upload_lines` for whole-file rows (one row per file's text).
-
-    The header is the file's first line, taken from the same row, so no join is needed;
-    this also works on a stream of files.
-    """
-    lines = F.split(F.col(text_col), r"\n")
-    exploded = files.select(
-        F.regexp_replace(F.element_at(lines, 1), r"\r$", "").alias("header_line"),
-        F.posexplode(lines).alias("line_no", "text"),
-    )
-    body = exploded.where(F.col("line_no") > 0).select(
-        "header_line", F.regexp_replace("text", r"\r$", "").alias("line")
-    ).where(_data_line(F.col("line")))
-    return bind_by_header(
-        body.select(_fields(F.col("header_line")).alias("header"), _fields(F.col("line")).alias("fields")),
-        columns,
-    )
-
-
 def scan_receipts_typed(lines: DataFrame) -> DataFrame:
     """Receipt uploads as the eight typed receipt columns; unreadable values become null."""
     text = parse_upload_lines(lines, RECEIPT_COLUMNS, RECEIPT_FILES)
@@ -119,7 +98,7 @@ def scan_items_typed(lines: DataFrame) -> DataFrame:
     return typed_columns(text, ITEM_SCHEMA, strict=True)
 
 
-def csv_files_as_lines(spark: SparkSession, path: str) -> DataFrame:
+def csv_files_as_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """CSV files under ``path`` as upload lines, so that each file is bound by its own header.
 
     ``line_no`` is 0 for a file's first line and 1 for all others. Large files are split over
@@ -160,7 +139,7 @@ def infer_text_types(text: DataFrame) -> DataFrame:
     return text.select(*cols)
 
 
-def read_upload_files(spark: SparkSession, path: str, kind: str, infer: bool = True) -> DataFrame:
+def read_upload_files(spark: SparkSession, path: str | list[str], kind: str, infer: bool = True) -> DataFrame:
     """CSV upload files under ``path``, each bound by its own header, receipt or line columns.
 
     ``kind`` is ``'receipts'`` or ``'items'``. With ``infer`` the column types are inferred

@@ -1,42 +1,22 @@
 """Continuous ingestion of uploaded CSV files into Parquet tables.
 
-Files are read whole as they arrive (the text source has a fixed schema, so nothing is ever
-inferred), bound by their own header line and typed exactly as the batch upload scan types
-them, then appended through Spark's file sink. The sink's commit log and the checkpoint make
-every file count once across stops and restarts.
+The stream carries only the paths of new files. Each batch reads its files as lines, split over tasks
+however large a file is, binds them by their own headers and types them exactly as the batch upload
+scan does. Its rows lie under the batch's id, so a replayed batch replaces itself and every file
+counts once across stops and restarts.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.schema import ITEM_COLUMNS, ITEM_SCHEMA, RECEIPT_COLUMNS, RECEIPT_SCHEMA
-from tillroll.sources.csv import typed_columns
-from tillroll.sources.uploads import parse_whole_files
-
-_KINDS = {
-    "receipts": (RECEIPT_COLUMNS, RECEIPT_SCHEMA),
-    "items": (ITEM_COLUMNS, ITEM_SCHEMA),
-}
-
-
-def upload_file_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """New files under ``source`` as rows of ``file_name, value`` (the whole text)."""
-    return (
-        spark.readStream.format("text")
-        .option("wholetext", "true")
-        .option("maxFilesPerTrigger", int(max_files_per_trigger))
-        .load(source)
-        .select(F.col("_metadata.file_path").alias("file_name"), "value")
-    )
+from tillroll.schema import ITEM_SCHEMA, RECEIPT_SCHEMA
+from tillroll.sources.uploads import read_upload_files
 
-
-def typed_upload_rows(files: DataFrame, kind: str) -> DataFrame:
-    """Whole-file rows to typed receipt (``kind='receipts'``) or line (``'items'``) rows."""
-    columns, schema = _KINDS[kind]
-    return typed_columns(parse_whole_files(files, columns), schema, strict=True)
+_SCHEMAS = {"receipts": RECEIPT_SCHEMA, "items": ITEM_SCHEMA}
 
 
 def start_upload_ingest(
@@ -49,17 +29,28 @@ def start_upload_ingest(
     available_now: bool = False,
     processing_time: str = "1 minute",
 ) -> StreamingQuery:
-    """Start appending the typed rows of new upload files under ``source`` to ``target``.
+    """Start adding the typed rows of new upload files under ``source`` to the table ``target``.
 
-    ``available_now=True`` processes what is there and stops (for scheduled runs); otherwise
-    the query polls every ``processing_time``.
+    ``kind`` is ``'receipts'`` or ``'items'``. ``available_now=True`` processes what is there and
+    stops (for scheduled runs); otherwise the query polls every ``processing_time``. A batch's paths
+    pass through the driver, at most ``max_files_per_trigger`` of them.
     """
-    rows = typed_upload_rows(upload_file_stream(spark, source, max_files_per_trigger), kind)
-    writer = (
-        rows.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", target)
-        .option("checkpointLocation", checkpoint)
-    )
+    if kind not in _SCHEMAS:
+        raise ValueError(f"unknown kind of upload {kind!r}; expected one of {', '.join(_SCHEMAS)}")
+    reader = spark.readStream.format("binaryFile").schema("path string, modificationTime timestamp, length long, content binary")
+    files = reader.option("maxFilesPerTrigger", int(max_files_per_trigger)).load(source).select("path")
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        paths = [re.sub(r"([\\*?{}\[\]])", r"\\\1", row.path) for row in batch.collect()]
+        if paths:
+            rows = read_upload_files(batch.sparkSession, paths, kind, infer=False)
+            rows.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
+
+    writer = files.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()
+
+
+def read_ingested(spark: SparkSession, target: str, kind: str) -> DataFrame:
+    """The rows taken in so far."""
+    return spark.read.schema(_SCHEMAS[kind]).parquet(target).select(_SCHEMAS[kind].names)

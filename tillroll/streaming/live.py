@@ -249,7 +249,7 @@ class LiveReport:
         self._write(progress, "progress", f"{self.work}/progress/batch_id={batch_id}")
 
 
-def _session_like(spark: SparkSession) -> SparkSession:
+def session_like(spark: SparkSession) -> SparkSession:
     """A session of its own with the same settings."""
     session = spark.newSession()
     for key, value in spark.conf.getAll.items():
@@ -286,7 +286,7 @@ def start_live_report(
     """
     if report not in TABLES:
         raise ValueError(f"unknown live report {report!r}; expected one of {', '.join(TABLES)}")
-    session = _session_like(spark)
+    session = session_like(spark)
     if state_partitions is not None:
         session.conf.set("spark.sql.shuffle.partitions", str(int(state_partitions)))
 
