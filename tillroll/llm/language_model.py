@@ -29,6 +29,8 @@ from tillroll.llm.words import hash_words
 SHARD_BYTES = 3 << 20
 #: Words that a task counts before it passes the sums on.
 FLUSH_WORDS = 1_500_000
+#: Shards that a task keeps mapped. Python holds a file open for each.
+OPEN_MAPS = 150
 
 END = np.uint64(0xE0D0E0D0E0D0E0D1)
 START = np.uint64(0x57A2757A2757A275)
@@ -139,34 +141,38 @@ def _merge(group: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
     return summed(np.concatenate(keys), np.concatenate(counts))
 
 
-def _store(folder: str, name: str, array: np.ndarray) -> None:
-    """Write an array file whole or not at all; a repeated task replaces it with the same."""
+def _store(folder: str, name: str, keys: np.ndarray, counts: np.ndarray) -> None:
+    """Write a shard whole or not at all; a repeated task replaces it with the same.
+
+    The file holds how many keys there are and how many bytes a count has, the keys and the counts.
+    """
     fs, path = pafs.FileSystem.from_uri(folder)
     fs.create_dir(path, recursive=True)
     part = f"{path}/.{name}-{uuid.uuid4().hex}"
+    counts = narrow(counts)
     with fs.open_output_stream(part) as out:
-        out.write(memoryview(np.ascontiguousarray(array)).cast("B") if array.size else b"")
+        for array in (np.array([len(keys), counts.itemsize], np.int64), keys, counts):
+            out.write(np.ascontiguousarray(array).tobytes())
     fs.move(part, f"{path}/{name}")
 
 
-def _load(folder: str, name: str, rows: int | None = None, width: int = 1) -> np.ndarray:
-    """Map the keys of a shard or, given how many ``rows`` it has, its counts."""
+def _load(folder: str, name: str, width: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    """Map a shard's keys and counts; a shard without a file has none."""
     fs, path = pafs.FileSystem.from_uri(folder)
     path = f"{path}/{name}"
-    size = fs.get_file_info(path).size
-    dtype = np.dtype(np.uint64 if not rows else f"u{size // (rows * width)}")
-    if not size:
-        array = np.empty(0, dtype)
-    elif isinstance(fs, pafs.LocalFileSystem):
-        array = np.memmap(path, dtype, "r")
+    if fs.get_file_info(path).type != pafs.FileType.File:
+        return np.empty(0, np.uint64), np.empty((0, width), np.int64)
+    if isinstance(fs, pafs.LocalFileSystem):
+        data = np.memmap(path, np.uint8, "r")
     else:
         with tempfile.NamedTemporaryFile() as copy:  # the map outlives the name
             with fs.open_input_stream(path) as source:
                 while chunk := source.read(8 << 20):
                     copy.write(chunk)
             copy.flush()
-            array = np.memmap(copy.name, dtype, "r")
-    return array.reshape(-1, width) if width > 1 else array
+            data = np.memmap(copy.name, np.uint8, "r")
+    n, size = data[:16].view(np.int64)
+    return data[16 : 16 + 8 * n].view(np.uint64), data[16 + 8 * n :].view(f"u{size}").reshape(-1, width)
 
 
 def _finish_counts(group: pa.Table, folder: str, shards: int) -> pa.Table:
@@ -175,8 +181,7 @@ def _finish_counts(group: pa.Table, folder: str, shards: int) -> pa.Table:
     kind, shard = group["kind"][0].as_py(), group["shard"][0].as_py()
     keys, counts = _merge(group, 1)
     counts = counts[:, 0] if len(keys) else np.empty(0, np.int64)
-    _store(folder, f"{'pairs' if kind == PAIR else 'words'}-keys-{shard}", keys)
-    _store(folder, f"{'pairs' if kind == PAIR else 'words'}-counts-{shard}", narrow(counts))
+    _store(folder, f"{'pairs' if kind == PAIR else 'words'}-{shard}", keys, counts)
     often = np.bincount(np.minimum(counts, 5), minlength=6)[1:5]
     totals = pa.RecordBatch.from_arrays(
         [pa.array([2 + kind], pa.int32()), pa.array([-1], pa.int32()), pa.array([b""], pa.binary()), pa.array([np.array([len(keys), counts.sum(), *often], np.int64).tobytes()], pa.binary())],
@@ -198,8 +203,7 @@ def _finish_counts(group: pa.Table, folder: str, shards: int) -> pa.Table:
 def _finish_facts(group: pa.Table, folder: str) -> pa.Table:
     shard = group["shard"][0].as_py()
     keys, facts = _merge(group, 5)
-    _store(folder, f"facts-keys-{shard}", keys)
-    _store(folder, f"facts-counts-{shard}", narrow(facts))
+    _store(folder, f"facts-{shard}", keys, facts)
     follows = facts[:, 4]
     often = np.bincount(np.minimum(follows, 5), minlength=6)[1:5]
     totals = np.array([(follows > 0).sum(), follows.sum(), *often, (follows > 2).sum()], np.int64)
@@ -252,22 +256,23 @@ def fit(docs: DataFrame, text_col: str = "text", shard_bytes: int = SHARD_BYTES)
 
 
 def lookup(model: Model, files: dict, name: str, keys: np.ndarray, width: int = 1) -> np.ndarray:
-    """Stored counts of sorted keys, zeros for keys that the model lacks."""
+    """Stored counts of sorted keys, zeros for keys that the model lacks.
+
+    ``files`` holds the maps in use; those used longest ago are closed beyond OPEN_MAPS.
+    """
     out = np.zeros((len(keys), width), np.int64)
     edges = np.searchsorted(shard_of(keys, model.shards), np.arange(model.shards + 1))
     for shard in np.flatnonzero(np.diff(edges)):
-        if (name, shard) not in files:
-            present = pafs.FileSystem.from_uri(model.folder)
-            exists = present[0].get_file_info(f"{present[1]}/{name}-keys-{shard}").type == pafs.FileType.File
-            stored = _load(model.folder, f"{name}-keys-{shard}") if exists else np.empty(0, np.uint64)
-            files[name, shard] = stored, _load(model.folder, f"{name}-counts-{shard}", len(stored), width) if exists else None
-        stored, counts = files[name, shard]
+        stored, counts = files.pop((name, shard), None) or _load(model.folder, f"{name}-{shard}", width)
+        files[name, shard] = stored, counts
+        if len(files) > OPEN_MAPS:
+            del files[next(iter(files))]
         asked = keys[edges[shard] : edges[shard + 1]]
         at = np.searchsorted(stored, asked)
         found = np.flatnonzero(at < len(stored))
         found = found[stored[at[found]] == asked[found]]
         if len(found):
-            out[edges[shard] + found] = counts[at[found]].reshape(-1, width)
+            out[edges[shard] + found] = counts[at[found]]
     return out
 
 
