@@ -100,14 +100,15 @@ def top_products(
     Returns (query_id, rank, vec_id, score), ranks from 1, equal scores by smaller vec_id; all
     candidates if there are fewer than ``k``. Rows whose id or vector is null, or whose vector has
     another length than ``size`` or a null or non-finite component, take no part. Rows with an
-    equal id count as one vector, any of them.
+    equal id count as one vector, the smallest.
     """
     schema = "ids binary, numbers binary, cut binary"
     lowest = F.lit(-(1 << 62)).cast("long")
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"), is_query.alias("asks"))
-    rows = rows.where(F.col("id").isNotNull() & usable(F.col("vector"), size)).withColumn("cut", lowest)
+    rows = rows.where(F.col("id").isNotNull() & usable(F.col("vector"), size))
+    rows = keep(rows.groupBy("id").agg(F.min("vector").alias("vector"), F.bool_or("asks").alias("asks")), "vectors").withColumn("cut", lowest)
     blocks = rows.select("id", "vector", "cut").mapInArrow(lambda it: _blocks(it, scale, VECTOR_BLOCK), schema).select("ids", "numbers")
-    asked = rows.where("asks").select("id", "vector", "cut").dropDuplicates(["id"])
+    asked = rows.where("asks").select("id", "vector", "cut")
 
     def meet(queries: DataFrame, collect: bool) -> DataFrame:
         queries = queries.mapInArrow(lambda it: _blocks(it, scale, QUERY_BLOCK), schema)
@@ -115,7 +116,7 @@ def top_products(
         return pairs.mapInArrow(lambda it: _search(it, k, collect), "query_id long, vec_id long, score long")
 
     order = W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = lambda found: found.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    ranked = lambda found: found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     cutoffs = ranked(meet(asked, False)).where(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").alias("reach"))
     cutoffs = keep(cutoffs, "cutoffs")
     sent = asked.join(cutoffs, "id", "left").select("id", "vector", F.coalesce("reach", "cut").alias("cut"))
