@@ -10,6 +10,7 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import zstandard
 from pyspark.sql import functions as F
@@ -19,8 +20,8 @@ from tillroll.llm import queries
 from tillroll.llm import warc_bundles as Z
 from tillroll.llm.curriculum import mix_sources
 from tillroll.llm.jaccard_join import Cloud, jaccard_groups
-from tillroll.llm.language_id import identify_language, learn_profiles
-from tillroll.llm.language_model import fit, key_bytes, keys_from, language_model_scores, pair_key, pair_log10
+from tillroll.llm.language_id import DIMENSIONS, Profiles, identify_language, learn_profiles, letter_numbers, triple_vectors, triples
+from tillroll.llm.language_model import fit, key_bytes, keys_from, language_model_scores, pair_key, pair_log10, tokens
 from tillroll.llm.lattice_dedup import lattice_points, near_vectors
 from tillroll.llm.packing import pack_documents
 from tillroll.llm.shared import components
@@ -123,6 +124,8 @@ def test_top_products_equal_a_full_search(spark):
         best = sorted((-int(whole[q] @ whole[j]), i) for j, i in enumerate(ids) if i != q)[:10]
         expected += [(q, n + 1, i, -s) for n, (s, i) in enumerate(best)]
     assert sorted(map(tuple, top_products(df, F.col("vec_id").between(0, 299) & (F.col("vec_id") % 20 == 0)).collect())) == expected
+    again = top_products(df.unionByName(df.where("vec_id = 7")).unionByName(df).unionByName(df), F.col("vec_id") == 0)
+    assert [tuple(r) for r in again.orderBy("rank").collect()] == expected[:10]
     few = df.where("vec_id < 4")
     assert top_products(few, F.col("vec_id") == 0).count() == 3
     assert top_products(df.limit(0), F.lit(True)).count() == 0
@@ -251,6 +254,29 @@ def test_languages_of_held_out_texts(spark, docs):
     assert {r.lang_pred for r in identify_language(docs, learn_profiles(docs.limit(0))).collect()} == {"und"}
 
 
+def test_scores_follow_from_bundled_vectors(spark):
+    rng = random.Random(3)
+    rows = [(i, " ".join("".join(rng.choices(letters, k=4)) for _ in range(30)), lang) for i in range(8) for lang, letters in (("aa", "abcdeé"), ("bb", "cdefgü"), ("cc", "xyzabc"))]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    letters = letter_numbers()
+    bundle = lambda text: triple_vectors(triples(text, letters)).sum(axis=0, dtype=np.int64)
+    prototypes = {lang: sum(bundle(t) for _, t, l in rows if l == lang) for lang in ("aa", "bb", "cc")}
+    found = identify_language(df.withColumn("doc_id", F.col("text")), learn_profiles(df)).collect()
+    for r in found:
+        own = bundle(r.doc_id)
+        cosine = {lang: float(own @ p / np.linalg.norm(own) / np.linalg.norm(p)) for lang, p in prototypes.items()}
+        assert r.lang_pred == max(cosine, key=cosine.get) and r.score == pytest.approx(cosine[r.lang_pred], abs=0.1)
+
+
+def test_many_languages_take_little_memory():
+    languages = [f"l{i}" for i in range(200)]
+    known = np.arange(0, 40_000, 2)
+    profiles = Profiles(known, languages, np.random.default_rng(1).standard_normal((200, DIMENSIONS)))
+    assert profiles.products.nbytes <= 20_000 * 200 * 4
+    assert (profiles.of(np.array([2, 3, 39_998, 2_000_000]))[[1, 3]] == 0).all()
+    assert (profiles.of(np.array([2]))[0] == profiles.products[1]).all()
+
+
 def test_packing_places_every_word_once_without_conflicts(docs, nothing):
     out = pack_documents(docs, capacity=256).collect()
     words = collections.Counter()
@@ -307,7 +333,6 @@ def test_word_pair_model_is_a_distribution_and_beats_single_words(spark, docs, n
     words = sorted({w for i, t, *_ in documents() if i is not None and i < 100 for w in t.split()})
     from tillroll.llm.language_model import END, HALF
     from tillroll.llm.words import hash_words
-    import pyarrow as pa
 
     hashes, _ = hash_words(pa.array(words))
     after = np.unique(pair_key(np.full(len(words) + 1, hashes[0] >> HALF), np.append(hashes, END) >> HALF))
@@ -328,6 +353,21 @@ def test_word_pair_model_is_a_distribution_and_beats_single_words(spark, docs, n
     assert all(math.isfinite(r.score) for r in language_model_scores(docs, F.lit(True)).collect())
 
 
+def test_many_shards_need_few_open_files_and_score_alike(spark, docs):
+    import resource
+
+    learned = docs.where("doc_id < 100")
+    one, many = fit(learned), fit(learned, shard_bytes=40)
+    assert one.shards == 1 and many.shards > 600
+    pairs = np.unique(tokens(pa.array([t for _, t, *_ in documents()[:130]]))[1])
+    before, most = resource.getrlimit(resource.RLIMIT_NOFILE)
+    resource.setrlimit(resource.RLIMIT_NOFILE, (256, most))
+    try:
+        assert pair_log10(many, {}, pairs).tolist() == pair_log10(one, {}, pairs).tolist()
+    finally:
+        resource.setrlimit(resource.RLIMIT_NOFILE, (before, most))
+
+
 def test_sorted_keys_come_back_from_their_bytes():
     keys = np.array([0, 1, 255, 256, 1 << 40, (1 << 63) + 5, (1 << 64) - 1], np.uint64)
     for part in (keys, keys[3:4], keys[:0]):
