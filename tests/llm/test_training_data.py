@@ -22,7 +22,7 @@ from tillroll.llm.curriculum import mix_sources
 from tillroll.llm.jaccard_join import Cloud, jaccard_groups
 from tillroll.llm.language_id import DIMENSIONS, Profiles, identify_language, learn_profiles, letter_numbers, triple_vectors, triples
 from tillroll.llm.language_model import fit, key_bytes, keys_from, language_model_scores, pair_key, pair_log10, tokens
-from tillroll.llm.lattice_dedup import lattice_points, near_vectors
+from tillroll.llm.lattice_dedup import TABLES, cell_keys, close_points, near_vectors
 from tillroll.llm.packing import pack_documents
 from tillroll.llm.shared import components
 from tillroll.llm.slot_shards import balance, rebalance, shard_records
@@ -145,12 +145,31 @@ def test_near_vectors_equal_all_pairs(spark, block):
     assert all(out[i].n_links == 0 and out[i].component_id == i and out[i].kept for i in range(1000, 1006))
 
 
-def test_lattice_points_are_the_closest_of_their_half():
+def test_close_points_lie_on_the_lattice():
     x = np.random.default_rng(1).uniform(-2, 2, (200, 8))
-    whole, half = lattice_points(x)
-    assert (whole.sum(axis=1) % 2 == 0).all() and ((half - 0.5).sum(axis=1) % 2 == 0).all()
-    distance = np.minimum(((x - whole) ** 2).sum(axis=1), ((x - half) ** 2).sum(axis=1))
-    assert distance.max() <= 1  # no point lies farther from this lattice
+    points, distances = close_points(x)
+    whole, half = points[:, :2], points[:, 2:] - 0.5
+    for part in (whole, half):
+        assert (part == np.rint(part)).all() and (part.sum(axis=2) % 2 == 0).all()
+    assert distances == pytest.approx(((x[:, None] - points) ** 2).sum(axis=2))
+    assert distances.min(axis=1).max() <= 1  # no point lies farther from this lattice
+    assert (points[:, 0] != points[:, 1]).any(axis=1).all() and (distances[:, 0] <= distances[:, 1]).all()
+
+
+def test_near_vectors_meet_and_others_hardly_do():
+    rng = np.random.default_rng(2)
+    x, y = rng.standard_normal((2, 3000, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    y -= (x * y).sum(axis=1, keepdims=True) * x
+    y /= np.linalg.norm(y, axis=1, keepdims=True)
+    cosine = rng.uniform(0.9, 0.92, (3000, 1))
+    keys = [cell_keys(v, TABLES) for v in (x, cosine * x + np.sqrt(1 - cosine**2) * y)]
+    met = (keys[0][:, :, :1] == keys[1]).any(axis=(1, 2)) | (keys[1][:, :, :1] == keys[0]).any(axis=(1, 2))
+    assert met.mean() >= 0.92
+    homes, count = np.unique(keys[0][:, :, 0], return_counts=True)
+    at = np.minimum(np.searchsorted(homes, keys[0].ravel()), len(homes) - 1)
+    strangers = count[at][homes[at] == keys[0].ravel()].sum() - keys[0][:, :, 0].size
+    assert strangers / 3000**2 < 1e-4
 
 
 def test_personal_data_is_found_at_its_place_and_redacted(spark):
