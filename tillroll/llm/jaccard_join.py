@@ -8,12 +8,16 @@ which sets can be close without comparing them:
 2. In a ring, the shingles are dealt into more slices than a close pair can have different
    shingles. At least one slice is then equal in both, and that slice is the pivot of a region
    in which both lie. Regions that touch form a cloud; close pairs never leave a cloud.
-3. In a cloud, a few documents serve as pivots. Each document belongs to the region of its
-   nearest pivot and also enters every region whose pivot is at most twice the distance
-   threshold farther. Regions are joined the same way again until small, then compared exactly.
-
-Documents with equal sets are one point, however many they are. Rows of clouds too large for
-one task are joined in pairs of blocks.
+3. In a cloud, a few documents serve as pivots. Documents close to one pivot, or to pivots that are
+   close to each other, belong together without being compared; in a group of near copies these are
+   nearly all, the hub. Only pairs with one of the others are left. Each document belongs to the
+   region of its nearest pivot and also enters every region whose pivot is at most twice the
+   distance threshold farther. Regions are joined the same way again until small, then compared
+   exactly.
+
+Documents with equal sets are one point, however many they are. A cloud too large for one task is
+dealt into blocks: each finds its part of the hub from the same pivots, and then the documents
+outside the hub meet all blocks.
 """
 
 from __future__ import annotations
@@ -29,14 +33,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
 from tillroll.llm.shared import components, keep, small_side
+from tillroll.llm.vectors import link
 from tillroll.llm.words import hash_words, mix, shingle_sets
 
-#: A cloud beyond so many documents or shingles is joined in pairs of blocks of that size.
+#: A cloud beyond so many documents or shingles is dealt into blocks of that size.
 BLOCK_DOCUMENTS = 2_000
 BLOCK_SHINGLES = 4_000_000
 #: Regions up to this size are compared exactly without further pivots.
 LEAF = 256
 PIVOTS = 8
+#: Documents that are compared with a block at once.
+STRIPE = 1_000
 #: Chance that a set leaves too many slices empty for the argument of step 2.
 MISS = 1e-9
 
@@ -185,45 +192,106 @@ class Cloud:
             out += sides[0] @ sides[1].T
         return out
 
-    def compare(self, rows: np.ndarray) -> None:
-        """Link every close pair of ``rows``."""
-        both = self.overlaps(rows, rows).astype(np.float64)
-        union = self.sizes[rows][:, None] + self.sizes[rows][None, :] - both
-        close = 100 * both >= self.percent * union
-        label = self.root[rows]
-        while True:
-            least = np.where(close, label[None, :], len(self.root)).min(axis=1)
-            least = np.minimum(least, label)
-            if (least == label).all():
-                break
-            for old, new in {(a, b) for a, b in zip(label.tolist(), least.tolist()) if a != b}:
-                self.root[self.root == old] = min(new, old)
-            label = self.root[rows]
+    def compare(self, left: np.ndarray, right: np.ndarray) -> None:
+        """Link every close pair of a ``left`` with a ``right`` document."""
+        for low in range(0, len(left), STRIPE):
+            part = left[low : low + STRIPE]
+            both = self.overlaps(part, right).astype(np.float64)
+            a, b = np.nonzero(100 * both >= self.percent * (self.sizes[part][:, None] + self.sizes[right][None, :] - both))
+            link(self.root, part[a], right[b])
+        self._settle()
+
+    def _settle(self) -> None:
+        while (self.root[self.root] != self.root).any():
+            self.root = self.root[self.root]
+
+    def hub(self, rows: np.ndarray) -> np.ndarray:
+        """Marks the members of the largest linked group among ``rows``."""
+        groups, place, count = np.unique(self.root[rows], return_inverse=True, return_counts=True)
+        return place == count.argmax()
 
     def join(self, rows: np.ndarray) -> None:
         if len(rows) <= LEAF:
-            return self.compare(rows)
+            return self.compare(rows, rows)
         pivots = rows[np.linspace(0, len(rows) - 1, PIVOTS).astype(int)]
-        both = self.overlaps(rows, pivots)
-        distance = 1 - both / (self.sizes[rows][:, None] + self.sizes[pivots][None, :] - both)
+        both = self.overlaps(rows, pivots).astype(np.float64)
+        union = self.sizes[rows][:, None] + self.sizes[pivots][None, :] - both
+        a, b = np.nonzero(100 * both >= self.percent * union)
+        link(self.root, rows[a], pivots[b])
+        self._settle()
+        outside = rows[~self.hub(rows)]
+        distance = 1 - both / union
         nearest = distance.argmin(axis=1)
         reach = distance.min(axis=1) + 2 * (1 - self.percent / 100) + 1e-6
         regions = [rows[distance[:, p] <= reach] for p in range(PIVOTS) if (nearest == p).any()]
-        if sum(len(r) ** 2 for r in regions) >= len(rows) ** 2:
-            return self.compare(rows)  # the pivots don't tell these documents apart
+        if sum(len(r) ** 2 for r in regions) >= len(rows) * len(outside):
+            return self.compare(outside, rows)
         for region in regions:
             self.join(region)
 
 
-def _join_cloud(group: pd.DataFrame, percent: int) -> pd.DataFrame:
-    group = group.sort_values("id", ignore_index=True)
-    cloud = Cloud([np.frombuffer(s, np.uint64) for s in group["shingles"]], percent)
-    cloud.join(np.arange(len(group)))
-    ids = group["id"].to_numpy()
+def _read_cloud(group: pd.DataFrame, percent: int) -> tuple[Cloud, np.ndarray]:
+    return Cloud([np.frombuffer(s, np.uint64) for s in group["shingles"]], percent), group["id"].to_numpy()
+
+
+def _links(cloud: Cloud, ids: np.ndarray) -> pd.DataFrame:
     linked = cloud.root != np.arange(len(ids))
     return pd.DataFrame({"id": ids[linked], "other": ids[cloud.root[linked]]})
 
 
+def _join_cloud(group: pd.DataFrame, percent: int) -> pd.DataFrame:
+    cloud, ids = _read_cloud(group.sort_values("id", ignore_index=True), percent)
+    cloud.join(np.arange(len(ids)))
+    return _links(cloud, ids)
+
+
+def _find_hub(group: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """A block's documents, each with the pivot that stands for the hub or, outside it, with none.
+
+    All blocks of a cloud hold the same pivots and so agree on the hub's.
+    """
+    group = group.sort_values(["pivot", "id"], ascending=[False, True], ignore_index=True)
+    cloud, ids = _read_cloud(group, percent)
+    pivots = np.arange(int(group["pivot"].sum()))
+    cloud.compare(pivots, pivots)
+    hub = pivots[cloud.hub(pivots)]
+    rest = np.arange(len(pivots), len(ids))
+    both = cloud.overlaps(rest, hub).astype(np.float64)
+    close = (100 * both >= percent * (cloud.sizes[rest][:, None] + cloud.sizes[hub][None, :] - both)).any(axis=1)
+    other = pd.Series(ids[hub[0]], range(len(rest)), "Int64").where(close)
+    return pd.DataFrame({"cloud": group["cloud"].iloc[0], "id": ids[rest], "other": other})
+
+
+def _join_outside(group: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """Links between documents outside the hub and a block of the whole cloud."""
+    group = group.sort_values("outside", ascending=False, ignore_index=True)
+    cloud, ids = _read_cloud(group, percent)
+    count = int(group["outside"].sum())
+    cloud.compare(np.arange(count), np.arange(len(ids)))
+    return _links(cloud, ids)
+
+
+def _join_large_clouds(sets: DataFrame, percent: int) -> DataFrame:
+    """Links of clouds that are dealt into several ``blocks``; ``sets`` holds their documents."""
+    shape = "cloud long, id long, other long"
+    sets = keep(sets.withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")), "large-clouds")
+    place = F.row_number().over(W.partitionBy("cloud").orderBy(F.xxhash64("id", F.lit(1)), "id"))
+    picked = small_side(keep(sets.select("cloud", "id", place.alias("place")).where(F.col("place") <= PIVOTS).drop("place"), "pivots"))
+    every = lambda df, blocks: df.withColumn("own", F.explode(F.sequence(F.lit(0), F.col(blocks) - 1)))
+    pivots = every(sets.join(picked, ["cloud", "id"]).drop("own"), "blocks").withColumn("pivot", F.lit(True))
+    found = sets.withColumn("pivot", F.lit(False)).unionByName(pivots).select("cloud", "own", "id", "shingles", "pivot")
+    found = keep(found.groupBy("cloud", "own").applyInPandas(lambda g: _find_hub(g, percent), shape), "hubs")
+    outside = found.where("other IS NULL").select("cloud", "id")
+    counts = small_side(outside.groupBy("cloud").agg(F.count("*").alias("n")))
+    sized = sets.join(counts, "cloud").withColumn("parts", F.ceil(F.col("n") * F.col("blocks") / F.col("documents")).cast("int"))
+    part = F.pmod(F.xxhash64("id", F.lit(2)), F.col("parts")).cast("int")
+    others = every(sized.join(outside, ["cloud", "id"]).withColumn("part", part).drop("own"), "blocks").withColumn("outside", F.lit(True))
+    members = sized.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).withColumn("outside", F.lit(False))
+    meeting = members.unionByName(others).select("cloud", "own", "part", "id", "shingles", "outside")
+    links = meeting.groupBy("cloud", "own", "part").applyInPandas(lambda g: _join_outside(g, percent), "id long, other long")
+    return found.where("other IS NOT NULL AND id != other").select("id", "other").unionByName(links.where("id != other"))
+
+
 def jaccard_groups(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80,
     block_documents: int = BLOCK_DOCUMENTS, block_shingles: int = BLOCK_SHINGLES,
@@ -275,21 +343,19 @@ def jaccard_groups(
     )
     clouds = components(stars)
     members = keep(clouds.select(F.col("component").alias("cloud"), "id").union(clouds.select("component", "component").distinct()), "members")
-    sizes = (
+    sizes = keep(
         profiles.where("n > 0").select("id", "n").join(small_side(members), "id").groupBy("cloud")
-        .agg(F.greatest(F.ceil(F.count("*") / block_documents), F.ceil(F.sum("n") / block_shingles)).cast("int").alias("blocks"))
+        .agg(F.greatest(F.ceil(F.count("*") / block_documents), F.ceil(F.sum("n") / block_shingles)).cast("int").alias("blocks"), F.count("*").alias("documents")),
+        "cloud-sizes",
     )
     member = small_side(members)
     sets = docs.join(member, "id").select("cloud", "id", "text").mapInArrow(
         lambda it: _sets(it, words), "cloud long, id long, shingles binary"
     )
-    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    blocks = (
-        sets.join(sizes, "cloud").withColumn("own", own)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("cloud", F.least("own", "other").alias("left"), F.greatest("own", "other").alias("right"), "id", "shingles")
-    )
-    links = blocks.groupBy("cloud", "left", "right").applyInPandas(lambda g: _join_cloud(g, percent), "id long, other long")
+    sets = sets.join(sizes, "cloud")
+    links = sets.where("blocks = 1").select("cloud", "id", "shingles").groupBy("cloud").applyInPandas(lambda g: _join_cloud(g, percent), "id long, other long")
+    if not sizes.where("blocks > 1").isEmpty():
+        links = links.unionByName(_join_large_clouds(sets.where("blocks > 1"), percent))
     groups = small_side(keep(components(links).withColumnRenamed("id", "rep"), "groups"))
     return (
         profiles.select("id", *digest).join(to_rep, digest, "left")
