@@ -99,6 +99,24 @@ def test_clouds_of_any_size_equal_all_pairs(n):
     assert cloud.root.tolist() == root
 
 
+def test_a_cloud_of_many_blocks_equals_all_pairs(spark):
+    rng = random.Random(12)
+    word = lambda: "".join(rng.choices("abcdefgh", k=5))
+    base = [word() for _ in range(120)]
+    rows = []
+    for i in range(420):  # most lie near the base, the others up to a third away from it and from each other
+        text = list(base)
+        for at in rng.sample(range(120), 1 if i % 3 else rng.randint(3, 9)):
+            text[at] = word()
+        rows.append((i, " ".join(text)))
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    expected = brute_groups(rows, 3, 80)
+    assert 2 < len({c for _, c in expected.values()}) < 200
+    for block in (50, 2000):
+        out = jaccard_groups(df, words=3, percent=80, block_documents=block).collect()
+        assert {r[0]: (r[1], r[2]) for r in out} == expected
+
+
 def test_components_of_chains_and_stars(spark):
     pairs = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7)]
     found = {r.id: r.component for r in components(spark.createDataFrame(pairs, "a long, b long")).collect()}
