@@ -19,6 +19,7 @@ from tillroll.schema import (
     TOP_ITEM_SCHEMA,
 )
 from tillroll.sources.csv import READ_OPTIONS, read_items_csv, read_receipts_csv, with_empty_text
+from tillroll.sources.sinks import write_table
 
 RECEIPTS = str(DATA / "edge_receipts.csv")
 ITEMS = str(DATA / "edge_items.csv")
@@ -164,3 +165,30 @@ def test_quotes_and_empty_texts_survive_a_job(spark, scratch):
     jobs.run_report(spark, "analytics2", "1", "csv", scratch + "/share", scratch + "/r.csv", scratch + "/i.csv")
     back = with_empty_text(spark.read.options(header="true", **READ_OPTIONS).csv(scratch + "/share"))
     assert back.first()[:2] == ('LOZO"S, PHARMACY', "")
+
+
+@pytest.mark.parametrize("infer", [False, True])
+def test_texts_with_line_breaks_come_back_unchanged(spark, scratch, edge, infer):
+    receipts, items = edge
+    names = ["Two\nlines", 'a "quoted",\r\nname', '5" pipe', "\n", "plain"]
+    receipts = receipts.withColumn("STORE_NAME", F.array(*map(F.lit, names))[F.pmod(F.xxhash64("RECEIPT_ID"), F.lit(5)).cast("int")])
+    folder = "in" if infer else "in [1]"
+    paths = [f"{scratch}/{folder}/receipts", f"{scratch}/{folder}/items"]
+    for df, path in zip((receipts, items), paths):
+        write_table(df.repartition(3), "csv", path)
+    read = [p.replace("[1]", "*") for p in paths]
+    back = read_receipts_csv(spark, read[0], infer)
+    assert rows(back.select("RECEIPT_ID", "STORE_NAME")) == rows(receipts.select("RECEIPT_ID", "STORE_NAME"))
+    jobs.run_report(spark, "analytics1", "1", "parquet", scratch + "/one", *read, infer=infer)
+    written = jobs.run_all_reports(spark, "1", "csv", scratch + "/all", *read, infer=infer)
+    best, _ = R.split_store_performance(R.store_performance(recent_purchases(receipts, items, 1)))
+    assert any("\n" in r.BEST_SELLING_STORE for r in best.collect())
+    assert rows(spark.read.parquet(scratch + "/one1")) == rows(best)
+    again = spark.read.options(header="true", multiLine="true", **READ_OPTIONS).schema(BEST_STORE_SCHEMA).csv(written["1"])
+    assert rows(with_empty_text(again)) == rows(best)
+
+
+def test_an_unclosed_quote_costs_one_line_only(spark, scratch):
+    with open(scratch + "/items.csv", "w") as handle:
+        handle.write('REWARDS_RECEIPT_ID,RECEIPT_DESCRIPTION,QUANTITY,ITEM_PRICE,DISCOUNTED_PRICE,BRAND,CATEGORY\nr1,"cut\nr2,ok,1,2,2,,\nr3,"a, b",1,2,2,,\n')
+    assert [r[0] for r in rows(read_items_csv(spark, scratch + "/items.csv").select("REWARDS_RECEIPT_ID"))] == ["r1", "r2", "r3"]

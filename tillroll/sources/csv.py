@@ -8,13 +8,15 @@ Two modes:
   header name and converts them with ``try_cast``: one pass, no surprise types, and an
   unreadable value becomes null instead of failing the job.
 
-Either way columns are picked by name, so extra columns and any column order are fine.
+Either way columns are picked by name, so extra columns and any column order are fine. Quoted texts
+may hold line breaks.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,11 +98,33 @@ def _read(
     timestamp_format: str | None,
     options: Mapping[str, str] | None,
 ) -> DataFrame:
-    reader = spark.read.option("header", "true").options(**READ_OPTIONS).options(**dict(options or {}))
+    options = {"header": "true", **READ_OPTIONS, **dict(options or {})}
+    broken = [] if "multiLine" in options else files_with_line_breaks(spark, path, options.get("quote", '"'))
+    reader = spark.read.options(**options)
     if infer:
-        return with_empty_text(reader.option("inferSchema", "true").csv(path).select(*names))
-    text = with_empty_text(reader.csv(path).select(*names))
-    return typed_columns(text, schema, timestamp_format=timestamp_format)
+        return with_empty_text(reader.options(inferSchema="true", **({"multiLine": "true"} if broken else {})).csv(path).select(*names))
+    text = reader.csv(path)
+    if broken:
+        whole = spark.read.options(**options, multiLine="true").schema(text.schema).csv([literal_path(unquote(file)) for file in broken])
+        text = text.where(~F.col("_metadata.file_path").isin(broken)).select(*names).unionByName(whole.select(*names))
+    return typed_columns(with_empty_text(text.select(*names)), schema, timestamp_format=timestamp_format)
+
+
+def literal_path(path: str) -> str:
+    """A path that Spark takes as it is, not as a pattern."""
+    return re.sub(r"([\\*?{}\[\]])", r"\\\1", path)
+
+
+def files_with_line_breaks(spark: SparkSession, path: str | list[str], quote: str = '"') -> list[str]:
+    """The files in which a quoted text goes on over several lines.
+
+    Such a text leaves a line with an odd number of quotes, and another closes it. These files are
+    read whole; all others stay split over tasks. One pass over the lines finds them.
+    """
+    quotes = F.length("value") - F.length(F.replace("value", F.lit(quote), F.lit("")))
+    lines = spark.read.text(path).where(F.contains("value", F.lit(quote))).select(F.col("_metadata.file_path").alias("file"), quotes.alias("n"))
+    files = lines.groupBy("file").agg(F.sum("n").alias("n"), F.max(F.col("n") % 2).alias("odd"))
+    return sorted(row.file for row in files.where("odd = 1 AND n % 2 = 0").select("file").collect())
 
 
 def with_empty_text(df: DataFrame) -> DataFrame:

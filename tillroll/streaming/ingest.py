@@ -8,12 +8,11 @@ counts once across stops and restarts.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.schema import ITEM_SCHEMA, RECEIPT_SCHEMA
+from tillroll.sources.csv import literal_path
 from tillroll.sources.uploads import read_upload_files
 
 _SCHEMAS = {"receipts": RECEIPT_SCHEMA, "items": ITEM_SCHEMA}
@@ -41,7 +40,7 @@ def start_upload_ingest(
     files = reader.option("maxFilesPerTrigger", int(max_files_per_trigger)).load(source).select("path")
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        paths = [re.sub(r"([\\*?{}\[\]])", r"\\\1", row.path) for row in batch.collect()]
+        paths = [literal_path(row.path) for row in batch.collect()]
         if paths:
             rows = read_upload_files(batch.sparkSession, paths, kind, infer=False)
             rows.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
