@@ -135,14 +135,16 @@ def _compare(group: pa.Table, tables: int, least: float) -> pa.Table:
     units = _units(group["vector"].combine_chunks())
     cell, ids, own, copies, home = (group[c].to_numpy() for c in ("cell", "id", "own", "copies", "home"))
     links, root = np.zeros(len(ids), np.int64), np.arange(len(ids))
+    keys, known = np.empty((len(ids), tables, PROBES), np.int64), np.zeros(len(ids), bool)
     for a, b in _pairs(units, cell, least):
         picked = (home[a] | home[b]) & ((own[a] != own[b]) | (not across))
         a, b = a[picked], b[picked]
         for start in range(0, len(a), 10_000):
             left, right = a[start : start + 10_000], b[start : start + 10_000]
-            rows, place = np.unique(np.concatenate([left, right]), return_inverse=True)
-            keys, here = cell_keys(units[rows], tables)[place], cell[left][:, None, None]
-            again = _meet(keys[: len(left)], keys[len(left) :], here) | _meet(keys[len(left) :], keys[: len(left)], here)
+            new = np.unique(np.concatenate([left, right]))
+            new = new[~known[new]]
+            keys[new], known[new], here = cell_keys(units[new], tables), True, cell[left][:, None, None]
+            again = _meet(keys[left], keys[right], here) | _meet(keys[right], keys[left], here)
             np.add.at(links, left[~again], copies[right[~again]])
             np.add.at(links, right[~again], copies[left[~again]])
         link(root, a, b)
