@@ -42,6 +42,11 @@ BLOCK_SHINGLES = 4_000_000
 #: Regions up to this size are compared exactly without further pivots.
 LEAF = 256
 PIVOTS = 8
+#: Regions beyond about so many documents aren't gathered in one task. They are looked for in one of
+#: SAMPLE documents, and so many of them at most are treated apart.
+CROWD = 200_000
+SAMPLE = 100
+MOST_CROWDED = 10_000
 #: Documents that are compared with a block at once.
 STRIPE = 1_000
 #: Chance that a set leaves too many slices empty for the argument of step 2.
@@ -292,9 +297,42 @@ def _join_large_clouds(sets: DataFrame, percent: int) -> DataFrame:
     return found.where("other IS NOT NULL AND id != other").select("id", "other").unionByName(links.where("id != other"))
 
 
+def _crowded(sample: DataFrame, crowd: int) -> list[int]:
+    """Regions that hold more than about ``crowd`` documents, found in a ``sample`` of their entries.
+
+    Which regions are named here changes how the work is dealt out, never the result.
+    """
+    seen = sample.groupBy("region").agg(F.count("*").alias("n")).where(F.col("n") >= max(2, crowd // SAMPLE))
+    return [row.region for row in seen.orderBy(F.desc("n"), "region").limit(MOST_CROWDED).collect()]
+
+
+def _apart(entries: DataFrame, crowded: list[int]) -> tuple[DataFrame, DataFrame]:
+    """Entries of crowded regions, and all others."""
+    named = F.broadcast(entries.sparkSession.createDataFrame([(r,) for r in crowded], "region long"))
+    return entries.join(named, "region", "left_semi"), entries.join(named, "region", "left_anti")
+
+
+def _with_members(entries: DataFrame, crowded: list[int]) -> DataFrame:
+    """Entries of regions with several ``members``. Crowded regions aren't counted but rank before all others."""
+    count = lambda df: df.withColumn("members", F.count("*").over(W.partitionBy("region"))).where("members > 1")
+    if not crowded:
+        return count(entries)
+    many, few = _apart(entries, crowded)
+    return count(few).unionByName(many.withColumn("members", F.lit(1 << 62)))
+
+
+def _with_first(entries: DataFrame, crowded: list[int]) -> DataFrame:
+    """Entries with the smallest id of their region."""
+    first = lambda df: df.withColumn("first", F.min("id").over(W.partitionBy("region")))
+    if not crowded:
+        return first(entries)
+    many, few = _apart(entries, crowded)
+    return first(few).unionByName(many.join(F.broadcast(many.groupBy("region").agg(F.min("id").alias("first"))), "region"))
+
+
 def jaccard_groups(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80,
-    block_documents: int = BLOCK_DOCUMENTS, block_shingles: int = BLOCK_SHINGLES,
+    block_documents: int = BLOCK_DOCUMENTS, block_shingles: int = BLOCK_SHINGLES, crowd: int = CROWD,
 ) -> DataFrame:
     """Groups of documents connected by a Jaccard similarity of at least ``percent`` per cent.
 
@@ -312,11 +350,10 @@ def jaccard_groups(
     )
     digest = ["n", "d1", "d2"]
     copies = keep(profiles.where("n > 0 and id is not null").groupBy(*digest).agg(F.min("id").alias("rep"), F.max("id").alias("most")).where("rep < most").drop("most"), "copies")
-    region, ring = W.partitionBy("region"), W.partitionBy("id", "odd")
-    shared = (
-        profiles.select("id", F.explode("regions").alias("region"))
-        .withColumn("members", F.count("*").over(region)).where("members > 1")
-    )
+    ring = W.partitionBy("id", "odd")
+    listed = profiles.select("id", F.explode("regions").alias("region"))
+    crowded = _crowded(profiles.sample(1 / SAMPLE, 5).select(F.explode("regions").alias("region")), crowd)
+    shared = _with_members(listed, crowded)
     # A close pair has at least ``equal`` regions in common. So a set that shares fewer has no
     # partner, and each side can leave out nearly half of them: those with most members, which
     # hold passages that many documents quote.
@@ -326,15 +363,14 @@ def jaccard_groups(
     shared = (
         shared.join(equal, "id").withColumn("odd", odd).withColumn("equal", F.when(F.col("odd") == 1, F.col("equal1")).otherwise(F.col("equal0")))
         .withColumn("shared", F.count("*").over(ring)).where(F.col("shared") >= F.col("equal"))
-        .select("id", "odd", "equal", "region").withColumn("members", F.count("*").over(region)).where("members > 1")
-        .withColumn("shared", F.count("*").over(ring)).where(F.col("shared") >= F.col("equal"))
-        .withColumn("rank", F.row_number().over(ring.orderBy(F.desc("members"), "region")))
+        .select("id", "odd", "equal", "region")
     )
-    stars = keep(
-        shared.where(F.col("rank") > F.floor((F.col("equal") - 1) / 2)).withColumn("first", F.min("id").over(region))
-        .where("id != first").select("id", "first").distinct(),
-        "stars",
+    shared = (
+        _with_members(shared, crowded).withColumn("shared", F.count("*").over(ring)).where(F.col("shared") >= F.col("equal"))
+        .withColumn("rank", F.row_number().over(ring.orderBy(F.desc("members"), "region")))
     )
+    shared = shared.where(F.col("rank") > F.floor((F.col("equal") - 1) / 2)).select("id", "region")
+    stars = keep(_with_first(shared, crowded).where("id != first").select("id", "first").distinct(), "stars")
     to_rep = small_side(copies)
     reps = small_side(keep(profiles.join(to_rep, digest).where("id != rep").groupBy("id").agg(F.min("rep").alias("rep")), "representatives"))
     stars = (
