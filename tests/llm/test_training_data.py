@@ -15,6 +15,7 @@ import pytest
 import zstandard
 from pyspark.sql import functions as F
 
+from tillroll.llm import jaccard_join
 from tillroll.llm import personal_data as P
 from tillroll.llm import queries
 from tillroll.llm import warc_bundles as Z
@@ -99,7 +100,7 @@ def test_clouds_of_any_size_equal_all_pairs(n):
     assert cloud.root.tolist() == root
 
 
-def test_a_cloud_of_many_blocks_equals_all_pairs(spark):
+def test_a_cloud_of_many_blocks_equals_all_pairs(spark, monkeypatch):
     rng = random.Random(12)
     word = lambda: "".join(rng.choices("abcdefgh", k=5))
     base = [word() for _ in range(120)]
@@ -112,8 +113,9 @@ def test_a_cloud_of_many_blocks_equals_all_pairs(spark):
     df = spark.createDataFrame(rows, "doc_id long, text string")
     expected = brute_groups(rows, 3, 80)
     assert 2 < len({c for _, c in expected.values()}) < 200
-    for block in (50, 2000):
-        out = jaccard_groups(df, words=3, percent=80, block_documents=block).collect()
+    monkeypatch.setattr(jaccard_join, "SAMPLE", 1)
+    for block, crowd in ((50, 200_000), (2000, 100), (2000, 2)):
+        out = jaccard_groups(df, words=3, percent=80, block_documents=block, crowd=crowd).collect()
         assert {r[0]: (r[1], r[2]) for r in out} == expected
 
 
