@@ -9,13 +9,16 @@ tightest compatible bin is found. Longest items are placed first.
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.curriculum import word_count
 from tillroll.llm.shared import keep
+from tillroll.llm.words import chunks, word_starts
 
 #: Items that one task packs on average.
 PART_ITEMS = 20_000
@@ -62,6 +65,13 @@ class Bins:
         return len(self.sources) - 1, 0
 
 
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The number of words in place of the first column, a text."""
+    for part in chunks(batches, 0):
+        _, offsets, starts = word_starts(part.column(0))
+        yield pa.RecordBatch.from_arrays([pa.array(np.diff(np.searchsorted(starts, offsets))), *part.columns[1:]], names=["n", *part.schema.names[1:]])
+
+
 def _pack(items: pd.DataFrame, capacity: int) -> pd.DataFrame:
     items = items.sort_values(["words", "id", "piece"], ascending=[False, True, True], ignore_index=True)
     bins = Bins(capacity)
@@ -97,7 +107,9 @@ def pack_documents(
     its documents takes. A null source is a source. Repeated rows are packed each time.
     """
     cluster = F.xxhash64(text_col) if cluster is None else cluster
-    rows = docs.select(F.col(id_col).alias("id"), word_count(F.col(text_col)).alias("n"), F.coalesce(F.concat(F.lit("="), source_col), F.lit("")).alias("source"), cluster.cast("long").alias("cluster"))
+    source = F.coalesce(F.concat(F.lit("="), source_col), F.lit(""))
+    rows = docs.select(F.col(text_col).alias("text"), F.col(id_col).alias("id"), source.alias("source"), cluster.cast("long").alias("cluster"))
+    rows = rows.mapInArrow(_count_words, f"n long, id {rows.schema['id'].dataType.simpleString()}, source string, cluster long")
     full = F.floor(F.col("n") / capacity)
     rows = keep(
         rows.withColumn("cluster", F.coalesce("cluster", F.xxhash64("id"))).withColumn("full", full.cast("int")).withColumn("rest", (F.col("n") % capacity).cast("int")).withColumn("salt", F.rand(7)),
