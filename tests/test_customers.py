@@ -13,6 +13,7 @@ from tillroll.plans import folder
 from tillroll.plans import reference_sql as S
 from tillroll.plans.claims import duplicate_receipt_claims
 from tillroll.plans.customers import purchase_sequences
+from tillroll.plans.history import item_price_quantiles, price_sketches
 from tillroll.plans.stores import store_name_clusters
 
 CASES = {
@@ -62,6 +63,19 @@ def test_claims_of_a_common_basket_follow_each_other(spark):
     assert got == [("r1", "r0", 3, False, True), ("r2", "r1", 3, False, True), ("r3", "r2", 3, False, True), ("r4", "r3", 3, False, True), ("r6", "r5", 3, False, True)]
 
 
+def test_price_quantiles_are_close_in_rank(spark):
+    prices = [(f"r{i}", " tea0" if i % 2 else " TEAO ", "2020-%02d-15" % (i % 12 + 1), float(i * 7919 % 10_007 + 1), 1.0) for i in range(10_006)]
+    prices += [("x", "RARE", "2021-01-01", p, 2.0) for p in (2.0, 4.0, 6.0, -1.0)] + [("x", None, "2021-01-01", 1.0, 1.0)]
+    df = spark.createDataFrame(prices, "RECEIPT_ID string, RECEIPT_DESCRIPTION string, d string, ITEM_PRICE double, QUANTITY double")
+    got = item_price_quantiles(price_sketches(df.withColumn("RECEIPT_PURCHASE_DATE", F.to_timestamp("d")))).collect()
+    assert len(got) == 12 + 1 + 2
+    (year,) = [r for r in got if r.PERIOD == "year" and r.ITEM == " TEAO"]
+    assert (year.START, year.LINES) == (datetime.date(2020, 1, 1), 10_006)
+    for share, price in ((0.1, year.LOW_PRICE), (0.5, year.MIDDLE_PRICE), (0.9, year.HIGH_PRICE)):
+        assert abs(sum(p[3] <= price for p in prices[:10_006]) / 10_006 - share) <= 0.01
+    assert [(r.LINES, r.LOW_PRICE, r.MIDDLE_PRICE, r.HIGH_PRICE) for r in got if r.ITEM == "RARE"] == [(3, 1.0, 2.0, 3.0)] * 2
+
+
 def follow(history, sequence):
     day = ""
     for value in sequence:

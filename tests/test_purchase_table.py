@@ -2,10 +2,14 @@
 
 import datetime
 import os
+import uuid
 
 import pytest
 
 from support import rows
+from tillroll.operators.prepare import join_receipt_items
+from tillroll.plans.bucketed import read_bucketed, write_bucketed
+from tillroll.plans.purchases import recent_purchases
 from tillroll.plans.purchase_table import read_purchase_table, refresh_purchase_table
 from tillroll.schema import ITEM_SCHEMA, RECEIPTS_TABLE_SCHEMA
 
@@ -57,3 +61,19 @@ def test_a_stopped_refresh_is_finished_by_the_next(spark, scratch, tables):
     april.write.mode("append").partitionBy("MONTH").parquet(scratch + "/t")
     refresh_purchase_table(second, lines, scratch + "/t")
     assert rows(read_purchase_table(spark, scratch + "/t")) == rows(read_purchase_table(spark, scratch + "/done"))
+
+
+def test_stored_by_receipt_the_join_moves_no_row(spark, edge):
+    receipts, items = edge
+    name = f"edge_{uuid.uuid4().hex}"
+    write_bucketed(receipts, items, name, 3)
+    stored = read_bucketed(spark, name)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = join_receipt_items(*stored)
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Exchange" not in plan
+        assert rows(joined) == rows(join_receipt_items(receipts, items))
+        assert rows(recent_purchases(*stored, 1)) == rows(recent_purchases(receipts, items, 1))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -263,6 +263,10 @@ def item_price_changes(spark: SparkSession, folder: str, months: int = 31) -> Da
     return Y.item_price_changes(_purchases(spark, folder, months))
 
 
+def item_price_quantiles(spark: SparkSession, folder: str, months: int = 31) -> DataFrame:
+    return Y.item_price_quantiles(Y.price_sketches(_purchases(spark, folder, months)))
+
+
 def forecast_subcategory_sales(spark: SparkSession, folder: str, months: int = 31) -> DataFrame:
     return Y.forecast_subcategory_sales(_purchases(spark, folder, months))
 

@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import utc_wall_clock, whole_units
 from tillroll.operators.intermediate import keep
+from tillroll.plans.items import folded_description
+
+# Values that a price sketch keeps on its finest level; rank errors stay below 1 %.
+SKETCH_SIZE = 400
 
 
 def purchase_day(purchases: DataFrame) -> Column:
@@ -48,6 +52,32 @@ def item_price_changes(purchases: DataFrame) -> DataFrame:
     return daily.where("PREVIOUS_DAY IS NOT NULL").withColumn("RATIO", F.col("PRICE") / F.col("PREVIOUS_PRICE"))
 
 
+def price_sketches(purchases: DataFrame) -> DataFrame:
+    """``ITEM, MONTH, SKETCH``: a mergeable summary of each item's prices per unit in a month.
+
+    Spellings are folded. Lines without a price or quantity above 0 (coupons, refunds) do not count.
+    """
+    sold = purchases.where("RECEIPT_DESCRIPTION IS NOT NULL AND ITEM_PRICE > 0 AND QUANTITY > 0")
+    price = F.col("ITEM_PRICE") / F.col("QUANTITY")
+    return sold.groupBy(folded_description(F.col("RECEIPT_DESCRIPTION")).alias("ITEM"), purchase_month(purchases).alias("MONTH")).agg(
+        F.kll_sketch_agg_double(price, SKETCH_SIZE).alias("SKETCH"))
+
+
+def item_price_quantiles(sketches: DataFrame) -> DataFrame:
+    """The lower tenth, middle and upper tenth of each item's prices per month and per year.
+
+    Years are merged from the :func:`price_sketches` of their months, so stored months need no second
+    look at their purchases. A quantile's true rank is within 1 % of the asked one, and few prices are
+    kept exactly.
+    """
+    yearly = sketches.groupBy("ITEM", F.trunc("MONTH", "year").alias("START")).agg(F.kll_merge_agg_double("SKETCH").alias("SKETCH"))
+    both = sketches.select("ITEM", F.lit("month").alias("PERIOD"), F.col("MONTH").alias("START"), "SKETCH").unionByName(
+        yearly.withColumn("PERIOD", F.lit("year")))
+    quantile = lambda q: F.kll_sketch_get_quantile_double("SKETCH", F.lit(q))
+    return both.select("ITEM", "PERIOD", "START", F.kll_sketch_get_n_double("SKETCH").alias("LINES"),
+                       quantile(0.1).alias("LOW_PRICE"), quantile(0.5).alias("MIDDLE_PRICE"), quantile(0.9).alias("HIGH_PRICE"))
+
+
 def forecast_subcategory_sales(purchases: DataFrame, season: int = 12) -> DataFrame:
     """Expected list-price sales of each sub-category in the latest three months, beside the real ones.
 
