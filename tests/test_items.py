@@ -3,6 +3,8 @@
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from support import data_root, rows
@@ -74,3 +76,11 @@ def test_predicted_categories_occur_and_cover_every_description(spark):
     missing = items.where("CATEGORY IS NULL AND RECEIPT_DESCRIPTION IS NOT NULL").select("RECEIPT_DESCRIPTION").distinct()
     assert {r.PREDICTED_CATEGORY for r in got} <= known
     assert len(got) == missing.count()
+
+
+def test_votes_are_summed_where_they_arise():
+    customers = pa.table({"USER_ID": ["a", "b", None], "OWNED": [[1, 2], [5_001], [9_999]]})
+    item, partner = np.repeat([1, 2], 5_000), np.tile(np.arange(1, 5_001), 2)
+    pairs = pa.table({"ITEM_NO": item, "WITH_NO": partner, "CONFIDENCE": np.where(partner == 77, 0.9, 0.5)})
+    got = items._vote(customers, pairs, 3).to_pylist()
+    assert got == [{"USER_ID": "a", "ITEM_NO": n, "SCORE": s} for n, s in ((77, 1.8), (3, 1.0), (4, 1.0))]
