@@ -116,6 +116,7 @@ def test_state_partitions_apply_to_the_query_only(spark, scratch, edge):
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
     offsets = open(scratch + "/live/checkpoint/offsets/0").read()
     assert '"spark.sql.shuffle.partitions":"3"' in offsets
+    assert "RocksDBStateStoreProvider" in offsets
     assert rows(live.read_live_report(spark, scratch + "/live")) == rows(R.top_item_by_state(recent_purchases(receipts, items, 1)))
 
 

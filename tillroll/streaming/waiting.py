@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tillroll.schema import ITEMS_TABLE_SCHEMA, RECEIPTS_TABLE_SCHEMA
-from tillroll.streaming.live import session_like
+from tillroll.streaming.live import stream_session
 
 DAY_MICROS = 86_400_000_000
 CHANGES = "RECEIPT_ID string, WHAT string, AT long"
@@ -58,9 +58,7 @@ def start_waiting_receipts(
     restart resumes from the progress under ``work``. ``state_partitions`` chooses over how many
     partitions the receipts' states are spread, for good; use the RocksDB state store for many.
     """
-    session = session_like(spark)
-    if state_partitions is not None:
-        session.conf.set("spark.sql.shuffle.partitions", str(int(state_partitions)))
+    session = stream_session(spark, state_partitions)
 
     def read(schema, path):
         return session.readStream.schema(schema).option("maxFilesPerTrigger", int(max_files_per_trigger)).parquet(path)
