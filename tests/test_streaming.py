@@ -146,3 +146,10 @@ def test_continuous_ingest_drains_and_stops(spark, scratch):
         query.stop()
     got = rows(ingest.read_ingested(spark, scratch + "/table", "items"))
     assert got == [("r1", None, None, 2.5, None, None, "Snacks|"), ("r1", None, None, None, None, None, None)]
+
+
+@pytest.mark.parametrize("report, columns", [
+    ("store_performance", {"STORE_STATE", "STORE_NAME", "RECEIPT_PURCHASE_DATE", "ITEM_PRICE", "DISCOUNTED_PRICE"}),
+])
+def test_state_holds_what_the_report_needs(report, columns):
+    assert set(live.report_columns(report)) == columns
