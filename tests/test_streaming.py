@@ -151,6 +151,7 @@ def test_continuous_ingest_drains_and_stops(spark, scratch):
 @pytest.mark.parametrize("report, columns", [
     ("store_performance", {"STORE_STATE", "STORE_NAME", "RECEIPT_PURCHASE_DATE", "ITEM_PRICE", "DISCOUNTED_PRICE"}),
     ("subcategory_contribution", {"STORE_NAME", "SUB_CATEGORY", "RECEIPT_PURCHASE_DATE", "ITEM_PRICE", "DISCOUNTED_PRICE"}),
+    ("top_item_by_state", {"STORE_STATE", "RECEIPT_DESCRIPTION", "USER_ID", "RECEIPT_PURCHASE_DATE"}),
 ])
 def test_state_holds_what_the_report_needs(report, columns):
     assert set(live.report_columns(report)) == columns
