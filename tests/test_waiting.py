@@ -35,3 +35,13 @@ def test_receipts_are_reported_when_due_and_withdrawn(spark, scratch):
     receipts(("b", 75, 0), ("g", 75, 0))
     assert report() == {"a": (0, 75), "c": (1, 73), "e": (31, 43), "f": (40, 35)}
     assert report() == {"a": (0, 75), "c": (1, 73), "e": (31, 43), "f": (40, 35)}
+
+
+def test_a_batch_reports_at_once_and_again_when_replayed(spark, scratch):
+    watch, day = waiting._Watch(scratch, 30), waiting.DAY_MICROS
+    touched = lambda *rows: spark.createDataFrame(rows, "RECEIPT_ID string, SINCE long, LAST long, LINED boolean")
+    batches = [touched(("a", 0, 0, False), ("b", day, day, False)), touched(("c", 31 * day, 31 * day, False)), touched(("a", 0, 0, True))]
+    for n in (0, 1, 1, 2, 2):
+        watch(batches[n], n)
+    changes = spark.read.parquet(scratch + "/changes").where("WHAT != 'scanned'").select("batch_id", "RECEIPT_ID", "WHAT").collect()
+    assert sorted(map(tuple, changes)) == [(1, "a", "reported"), (2, "a", "withdrawn")]
