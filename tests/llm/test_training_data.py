@@ -224,6 +224,14 @@ def test_trees_add_spans_that_look_like_confirmed_ones(spark):
     assert not P.train_detector(df.limit(0)).trees
 
 
+def test_detector_learns_from_examples_behind_many_others(spark):
+    # Made up: plain order numbers first, addresses only in the last texts.
+    numbers = [(i, " and ".join(f"order {7_000_000 + 50 * i + n} left" for n in range(50))) for i in range(420)]
+    mails = [(1000 + i, f"write to name{i}@host{i}.example.com today") for i in range(40)]
+    docs = spark.createDataFrame(numbers + mails, "doc_id long, text string").coalesce(1)
+    assert P.train_detector(docs).trees
+
+
 def test_trees_add_forms_that_the_rules_miss(spark):
     rng = random.Random(9)  # all numbers and addresses are made up for the test
     number = lambda: f"({rng.randint(200, 999)}) {rng.randint(200, 999)}-{rng.randint(1000, 9999)}"

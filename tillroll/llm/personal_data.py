@@ -48,8 +48,6 @@ REWRITES = {
 }
 #: Words before a span that speak for personal data.
 CUES = r"(?i)(?:phone|tel|call|fax|mobile|mail|contact|card|visa|account|ssn|address|ip)[^\n]{0,12}$"
-#: At most so many labelled proposals are used to fit and to calibrate the trees.
-SAMPLE = 20_000
 PRECISION = 0.98
 CONTEXT = 24
 
@@ -179,33 +177,32 @@ def _examples(docs: DataFrame) -> DataFrame:
     return docs.select(F.explode(F.concat(*found)).alias("example")).select("example.*")
 
 
-def train_detector(docs: DataFrame, text_col: str = "text", sample: int = SAMPLE, precision: float = PRECISION) -> Detector:
-    """Fit the trees on at most ``sample`` examples of what the rules miss and of other numbers.
+def train_detector(docs: DataFrame, text_col: str = "text", precision: float = PRECISION) -> Detector:
+    """Fit the trees on all examples of what the rules miss and of other numbers.
 
-    A quarter of them is held out to find the lowest threshold with at least ``precision``. Without
+    Examples with equal features count as one with their number as its weight, so the table to learn
+    from grows with the variety of formats only. A quarter of the values is held out to find the lowest threshold with at least ``precision``. Without
     both kinds of examples nothing can be learned, and no span is ever added.
     """
     rows = _with_spans(docs.select(F.col(text_col).alias("body")).where(F.col(text_col).rlike("[0-9@]|at[)\\]]")))
-    rows = _examples(rows).limit(sample).select(F.concat("before", "value").alias("body"), F.length("before").alias("start"), "label")
+    rows = _examples(rows).select(F.concat("before", "value").alias("body"), F.length("before").alias("start"), "label")
     whole = F.filter(F.concat(*(spans(F.col("body"), p) for p in PROPOSALS)), lambda s: (s["start"] == F.col("start")) & (s["end"] == F.length("body")))
     rows = rows.withColumn("span", F.get(whole, F.lit(0))).where("span IS NOT NULL")
     features = _features(F.col("body"), F.col("span"))
     names = list(features)
-    rows = keep(
-        rows.select(
-            *(f.alias(n) for n, f in features.items()), "label",
-            (F.pmod(F.xxhash64("span.value"), F.lit(4)) == 0).alias("calibrates"),
-        ),
-        "proposals",
+    rows = rows.select(
+        *(f.alias(n) for n, f in features.items()), "label",
+        (F.pmod(F.xxhash64("span.value"), F.lit(4)) == 0).alias("calibrates"),
     )
+    rows = keep(rows.groupBy(*rows.columns).agg(F.count("*").alias("examples")), "proposals")
     table = VectorAssembler(inputCols=names, outputCol="features").transform(rows)
     learns = table.where("not calibrates")
     if learns.select("label").distinct().count() < 2:
         return Detector([], [], float("inf"))
-    model = GBTClassifier(maxIter=8, maxDepth=3, seed=1).fit(learns)
+    model = GBTClassifier(maxIter=8, maxDepth=3, seed=1, weightCol="examples").fit(learns)
     trees = [t._call_java("rootNode") for t in model.trees]
     margin = F.round(vector_to_array("rawPrediction")[1], 2)
-    steps = model.transform(table.where("calibrates")).groupBy(margin.alias("margin")).agg(F.sum("label").alias("right"), F.count("*").alias("n"))
+    steps = model.transform(table.where("calibrates")).groupBy(margin.alias("margin")).agg(F.sum(F.col("label") * F.col("examples")).alias("right"), F.sum("examples").alias("n"))
     right = n = 0
     threshold = float("inf")
     for row in steps.orderBy(F.desc("margin")).collect():  # margins have two decimals: a few hundred rows
