@@ -77,3 +77,7 @@ def test_stored_by_receipt_the_join_moves_no_row(spark, edge):
         assert rows(recent_purchases(*stored, 1)) == rows(recent_purchases(receipts, items, 1))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_larger_tables_get_more_buckets(spark):
+    assert [bucketed.buckets_for(spark.range(n)) for n in (0, 8_000_000, 8_000_001)] == [8, 8, 9]

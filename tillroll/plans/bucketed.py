@@ -5,6 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 RECEIPTS, ITEMS = "receipts", "receipt_items"
+LINES_PER_BUCKET = 1_000_000
+
+
+def buckets_for(items: DataFrame) -> int:
+    """Enough buckets for one of these lines' to fit in a task, and eight at least."""
+    return max(8, -(-items.count() // LINES_PER_BUCKET))
 
 
 def write_bucketed(receipts: DataFrame, items: DataFrame, name: str, buckets: int) -> None:
