@@ -3,12 +3,14 @@
 import datetime
 from collections import defaultdict
 from itertools import product
+from pathlib import Path
 
 import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from support import data_root, rows
+from tillroll.operators.intermediate import shared_folder
 from tillroll.plans import folder
 from tillroll.plans import reference_sql as S
 from tillroll.plans.claims import duplicate_receipt_claims
@@ -109,6 +111,19 @@ def test_sequences_equal_a_plain_search(spark, name):
     assert expected and rows(purchase_sequences(purchases)) == sorted(expected, key=repr)
 
 
+def test_sequences_are_counted_without_a_row_for_each_customer_that_follows_them(spark):
+    """All 400 customers, made up for the test, buy the same seven values in order: 120 sequences, all frequent."""
+    kept = Path(shared_folder(spark))
+    before = set(kept.glob("*"))
+    day = F.timestamp_seconds(F.col("n") * 86_400)
+    bought = spark.range(400).select(F.concat(F.lit("u"), "id").alias("USER_ID"), F.explode(F.sequence(F.lit(1), F.lit(7))).alias("n"))
+    bought = bought.select("USER_ID", F.concat(F.lit("v"), "n").alias("SUB_CATEGORY"), day.alias("RECEIPT_PURCHASE_DATE"))
+    got = purchase_sequences(bought).collect()
+    assert len(got) == 2**7 - 1 - 7 and {(r.CUSTOMERS, r.CONFIDENCE) for r in got} == {(400, 1.0)}
+    written = sum(spark.read.parquet(str(path)).count() for path in set(kept.glob("*")) - before)
+    assert written <= 400 * 7 + 400
+
+
 def test_no_sequences_without_purchases(spark):
     purchases = folder.recent_purchases(spark, str(data_root() / "sf0.001"), 31)
     assert purchase_sequences(purchases.limit(0)).count() == 0

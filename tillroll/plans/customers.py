@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Iterator
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -16,6 +19,8 @@ from tillroll.schema import OTHER
 
 # Earlier quarters from whose ends the chance of a return is learned.
 QUARTERS = 4
+# A purchase is one number: the value's number, then the day in this many bits.
+DAY_BITS = 22
 
 
 def predict_customer_return(purchases: DataFrame) -> DataFrame:
@@ -63,42 +68,74 @@ def brand_switching(purchases: DataFrame, months: int = 6) -> DataFrame:
         "SUB_CATEGORY", "FROM_BRAND", "TO_BRAND", "CUSTOMERS", (F.col("CUSTOMERS") / F.col("EARLIER")).alias("SHARE"))
 
 
+def _count_longer(batches: Iterator[pa.RecordBatch], sequences: list[tuple[int, ...]], values: int) -> Iterator[pa.RecordBatch]:
+    """How many customers follow each of some sequences, given in order, and then each value.
+
+    The first column holds a customer's purchases, each a value's number and a day. A sequence is
+    followed from the earliest day of one value to the next later one, for all customers of a batch at
+    once; a value can come after it if the customer's last day with that value is later.
+    """
+    total = np.zeros((len(sequences), values), np.int64)
+    for batch in batches:
+        bought = batch.column(0)
+        customer = np.repeat(np.arange(len(bought)), np.diff(bought.offsets.to_numpy()))
+        code = bought.flatten().to_numpy()
+        value, day = code >> DAY_BITS, code & (1 << DAY_BITS) - 1
+        last = np.full((values, len(bought)), -1, np.int32)
+        np.maximum.at(last, (value, customer), day.astype(np.int32))
+        moment = customer << DAY_BITS | day
+        order = np.lexsort((moment, value))
+        # Each value's moments end with one of a customer beyond the last, so that there is always a next.
+        parts = np.split(moment[order], np.searchsorted(value[order], np.arange(1, values)))
+        moments = [np.append(part, len(bought) << DAY_BITS) for part in parts]
+        steps: list[tuple[int, np.ndarray]] = []
+        for i, sequence in enumerate(sequences):
+            shared = next((n for n, (step, _) in enumerate(steps) if step != sequence[n]), len(steps))
+            del steps[shared:]
+            for step in sequence[shared:]:
+                if steps:
+                    before = steps[-1][1]
+                    later = moments[step][np.searchsorted(moments[step], before, side="right")]
+                    reached = later[later >> DAY_BITS == before >> DAY_BITS]
+                else:
+                    reached = moments[step][:-1]
+                    reached = reached[np.diff(reached >> DAY_BITS, prepend=-1) > 0]
+                steps.append((step, reached))
+            done = np.full(len(bought), 1 << DAY_BITS, np.int32)
+            done[steps[-1][1] >> DAY_BITS] = steps[-1][1] & (1 << DAY_BITS) - 1
+            total[i] += np.count_nonzero(last > done, axis=1)
+    before, value = np.nonzero(total)
+    yield pa.RecordBatch.from_arrays([pa.array(before), pa.array(value), pa.array(total[before, value])], names=["before", "value", "n"])
+
+
 def purchase_sequences(purchases: DataFrame, percent: int = 5) -> DataFrame:
     """Sub-categories that at least ``percent`` per cent of all customers buy one after another.
 
-    Sequences grow by one value at a time. For each customer and frequent sequence only the earliest
-    day on which it can be complete is kept; what the customer buys after that day may continue it.
-    Only values that often follow the sequence's last one are tried, as any part of a frequent
-    sequence is frequent.
+    Sequences grow by one value at a time, as any part of a frequent sequence is frequent. Tasks count
+    them over whole purchase histories, so nothing is stored per customer and sequence. The frequent
+    sequences themselves, which do not become more with more customers, are held by the driver.
     """
+    spark = purchases.sparkSession
     named = purchases.where("USER_ID IS NOT NULL").select("USER_ID", "SUB_CATEGORY", purchase_day(purchases).alias("DAY"))
     named = named.where((F.col("SUB_CATEGORY") != OTHER) & (F.col("SUB_CATEGORY") != ""))
     days = keep(named.groupBy("USER_ID", "SUB_CATEGORY").agg(F.collect_set("DAY").alias("DAYS")), "days-bought")
-    customers = days.agg(F.count_distinct("USER_ID")).first()[0]
+    customers, start = days.agg(F.count_distinct("USER_ID"), F.min(F.array_min("DAYS"))).first()
     enough = lambda counts: counts.where(F.col("CUSTOMERS") * 100 >= percent * customers)
 
-    # The earliest day of each value, then of each sequence that ends with it.
-    followed = days.select("USER_ID", F.array("SUB_CATEGORY").alias("VALUES"), F.array_min("DAYS").alias("DAY"))
-    frequent = keep(enough(followed.groupBy("VALUES").agg(F.count("*").alias("CUSTOMERS"))), "frequent-sequences")
-    days = days.join(F.broadcast(frequent.select(F.col("VALUES")[0].alias("SUB_CATEGORY"))), "SUB_CATEGORY")
-    histories = keep(days.groupBy("USER_ID").agg(F.collect_list(F.struct("SUB_CATEGORY", "DAYS")).alias("BOUGHT")), "histories")
-    found, follows = [], None
-    while not frequent.isEmpty():
-        held = followed.join(F.broadcast(frequent.select("VALUES", F.col("CUSTOMERS").alias("BEFORE"))), "VALUES")
-        bought = F.col("BOUGHT")
-        if follows is not None:
-            held = held.join(F.broadcast(follows), F.element_at("VALUES", -1) == F.col("LAST"))
-            bought = F.filter(bought, lambda b: F.array_contains("NEXT", b["SUB_CATEGORY"]))
-        next_day = lambda b: F.array_min(F.filter(b["DAYS"], lambda day: day > F.col("DAY")))
-        steps = F.transform(bought, lambda b: F.struct(b["SUB_CATEGORY"].alias("VALUE"), next_day(b).alias("DAY")))
-        grown = held.join(histories, "USER_ID").select("USER_ID", "VALUES", "BEFORE", F.explode(F.filter(steps, lambda s: s["DAY"].isNotNull())).alias("step"))
-        followed = keep(grown.select("USER_ID", F.concat("VALUES", F.array("step.VALUE")).alias("VALUES"), "BEFORE", "step.DAY"), "followed-sequences")
-        frequent = keep(enough(followed.groupBy("VALUES", "BEFORE").agg(F.count("*").alias("CUSTOMERS"))), "frequent-sequences")
-        found.append(frequent)
-        if follows is None:
-            follows = keep(frequent.groupBy(F.col("VALUES")[0].alias("LAST")).agg(F.collect_list(F.col("VALUES")[1]).alias("NEXT")), "frequent-pairs")
-        followed = followed.drop("BEFORE")
-    if not found:
-        found = [frequent.withColumn("BEFORE", F.lit(1))]
-    return reduce(DataFrame.unionByName, found).select(
-        F.array_join("VALUES", "|").alias("SEQUENCE"), F.size("VALUES").alias("STEPS"), "CUSTOMERS", (F.col("CUSTOMERS") / F.col("BEFORE")).alias("CONFIDENCE"))
+    firsts = enough(days.groupBy("SUB_CATEGORY").agg(F.count("*").alias("CUSTOMERS"))).orderBy("SUB_CATEGORY").collect()
+    names = [row.SUB_CATEGORY for row in firsts]
+    numbers = spark.createDataFrame(list(zip(names, range(len(names)))), "SUB_CATEGORY string, VALUE long")
+    codes = F.transform("DAYS", lambda day: F.shiftleft("VALUE", DAY_BITS) + F.datediff(day, F.lit(start)))
+    histories = days.join(F.broadcast(numbers), "SUB_CATEGORY").groupBy("USER_ID").agg(F.flatten(F.collect_list(codes)).alias("BOUGHT"))
+    histories = keep(histories.select("BOUGHT"), "histories")
+
+    frequent = {(i,): row.CUSTOMERS for i, row in enumerate(firsts)}
+    found = []
+    while frequent:
+        known = sorted(frequent)
+        counts = histories.mapInArrow(partial(_count_longer, sequences=known, values=len(names)), "before long, value long, n long")
+        counts = enough(counts.groupBy("before", "value").agg(F.sum("n").alias("CUSTOMERS"))).collect()
+        longer = {(*known[row.before], row.value): row.CUSTOMERS for row in counts}
+        found += [("|".join(names[i] for i in s), len(s), n, n / frequent[s[:-1]]) for s, n in longer.items()]
+        frequent = longer
+    return spark.createDataFrame(found, "SEQUENCE string, STEPS int, CUSTOMERS long, CONFIDENCE double")
