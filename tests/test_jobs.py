@@ -1,6 +1,7 @@
 """Batch jobs: parameters, formats, output paths, one-pass all-reports run."""
 
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -192,3 +193,15 @@ def test_an_unclosed_quote_costs_one_line_only(spark, scratch):
     with open(scratch + "/items.csv", "w") as handle:
         handle.write('REWARDS_RECEIPT_ID,RECEIPT_DESCRIPTION,QUANTITY,ITEM_PRICE,DISCOUNTED_PRICE,BRAND,CATEGORY\nr1,"cut\nr2,ok,1,2,2,,\nr3,"a, b",1,2,2,,\n')
     assert [r[0] for r in rows(read_items_csv(spark, scratch + "/items.csv").select("REWARDS_RECEIPT_ID"))] == ["r1", "r2", "r3"]
+
+
+def test_reports_read_compressed_tables(spark, edge, scratch):
+    paths = {}
+    for fmt in (None, "gzip"):
+        where = f"{scratch}/{fmt}"
+        for df, name in zip(edge, ("receipts", "items")):
+            write_table(df, "csv", f"{where}/{name}", compression=fmt)
+        paths[fmt] = jobs.run_all_reports(spark, 20, "json", f"{where}/out", f"{where}/receipts", f"{where}/items")
+    assert all(path.name.endswith(".csv.gz") for path in Path(f"{scratch}/gzip/items").glob("part-*"))
+    for tag, path in paths["gzip"].items():
+        assert rows(spark.read.json(path)) == rows(spark.read.json(paths[None][tag])) != []

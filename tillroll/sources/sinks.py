@@ -25,12 +25,13 @@ def check_format(fmt: str) -> str:
     return name
 
 
-def write_table(df: DataFrame, fmt: str, path: str) -> None:
+def write_table(df: DataFrame, fmt: str, path: str, compression: str | None = None) -> None:
     """Write ``df`` to a new ``path``; fails if the path exists.
 
     CSV doubles quotes inside quotes, writes an empty text as ``""`` and a null as nothing,
     and keeps leading and trailing blanks of text values and writes timestamps with
-    microseconds and an explicit zone, so text and instants read back unchanged.
+    microseconds and an explicit zone, so text and instants read back unchanged. Without
+    ``compression`` (such as ``gzip``) each format keeps Spark's own.
     """
     name = check_format(fmt)
     writer = df.write.mode("errorifexists").format(name)
@@ -42,6 +43,8 @@ def write_table(df: DataFrame, fmt: str, path: str) -> None:
             ignoreTrailingWhiteSpace="false",
             timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
         )
+    if compression:
+        writer = writer.option("compression", compression)
     writer.save(path)
 
 
