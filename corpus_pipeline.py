@@ -17,21 +17,23 @@ from tillroll.llm.packing import pack_documents
 from tillroll.llm.personal_data import redact, train_detector
 from tillroll.llm.shared import keep, small_side
 
+# Texts from this length on tell their language more surely than the table does.
+TELLING_CHARS = 100
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told: null texts and texts without a letter.
+    """Tell the language of every document by its text; packing keeps languages apart.
 
-    A missing language is filled with the likeliest of those in the table, and stays null if there are none.
+    Documents in which none can be told are dropped: null texts and texts without a letter. The
+    languages are those in the table; without any, a document keeps what it has. So does one with a
+    language whose text is too short to prove it wrong.
     """
     docs = docs.where(F.col("text").rlike(r"\p{L}"))
-    missing = docs.where("lang IS NULL")
-    if missing.isEmpty():
-        return docs
-    rows = missing.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), "text")
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), "text")
     found = identify_language(rows, learn_profiles(docs), id_col="row")
-    lang = F.nullif("lang_pred", F.lit(UNKNOWN))
-    filled = found.select(*(lang.alias(c) if c == "lang" else F.col("row").getField(c).alias(c) for c in docs.columns))
-    return docs.where("lang IS NOT NULL").unionByName(filled)
+    told = F.when(F.col("row.lang").isNull() | (F.length("row.text") >= TELLING_CHARS), F.nullif("lang_pred", F.lit(UNKNOWN)))
+    lang = F.coalesce(told, F.col("row.lang"))
+    return found.select(*(lang.alias(c) if c == "lang" else F.col("row").getField(c).alias(c) for c in docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,8 +62,8 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the texts into sequences of 2048 words without two copies of one text in any."""
-    return pack_documents(docs)
+    """Pack the texts into sequences of 2048 words of one language, without two copies of one text in any."""
+    return pack_documents(docs, apart_col="lang")
 
 
 STAGES = [

@@ -95,7 +95,7 @@ def _pack(items: pd.DataFrame, capacity: int) -> pd.DataFrame:
 
 def pack_documents(
     docs: DataFrame, cluster: Column | None = None, id_col: str = "doc_id", text_col: str = "text",
-    source_col: str = "source", capacity: int = 2048, part_items: int = PART_ITEMS,
+    source_col: str = "source", capacity: int = 2048, part_items: int = PART_ITEMS, apart_col: str | None = None,
 ) -> DataFrame:
     """Place every word of every document in a bin of ``capacity`` words.
 
@@ -104,23 +104,31 @@ def pack_documents(
     bins, and its rest is packed like a short document; one without words has one piece without
     words in no bin. No bin holds two pieces of one ``cluster`` (by default, equal texts), nor of one
     source; a source with more documents than bins may appear in a bin as often as an even spread of
-    its documents takes. A null source is a source. Repeated rows are packed each time.
+    its documents takes. A null source is a source. Repeated rows are packed each time. Documents that
+    differ in ``apart_col``, a column of few values such as the language, share no bin.
     """
     cluster = F.xxhash64(text_col) if cluster is None else cluster
     source = F.coalesce(F.concat(F.lit("="), source_col), F.lit(""))
-    rows = docs.select(F.col(text_col).alias("text"), F.col(id_col).alias("id"), source.alias("source"), cluster.cast("long").alias("cluster"))
-    rows = rows.mapInArrow(_count_words, f"n long, id {rows.schema['id'].dataType.simpleString()}, source string, cluster long")
+    apart = F.coalesce(F.concat(F.lit("="), F.col(apart_col).cast("string")), F.lit("")) if apart_col else F.lit("")
+    rows = docs.select(F.col(text_col).alias("text"), F.col(id_col).alias("id"), source.alias("source"), cluster.cast("long").alias("cluster"), apart.alias("apart"))
+    rows = rows.mapInArrow(_count_words, f"n long, id {rows.schema['id'].dataType.simpleString()}, source string, cluster long, apart string")
     full = F.floor(F.col("n") / capacity)
     rows = keep(
         rows.withColumn("cluster", F.coalesce("cluster", F.xxhash64("id"))).withColumn("full", full.cast("int")).withColumn("rest", (F.col("n") % capacity).cast("int")).withColumn("salt", F.rand(7)),
         "items",
     )
-    parts = rows.where("rest > 0").count() // part_items + 1
+    # Each value of ``apart`` has parts of its own: their first number and how many there are.
+    parts, total = [], 0
+    for value, n in sorted(rows.where("rest > 0").groupBy("apart").count().collect()) or [("", 0)]:
+        parts += [F.lit(value), F.array(F.lit(total), F.lit(n // part_items + 1))]
+        total += n // part_items + 1
+    span = F.create_map(*parts)[F.col("apart")]
+    part = span[0] + F.floor(F.col("salt") * span[1])
     kind = rows.schema["id"].dataType.simpleString()
     names = ("id", "piece", "start", "words", "bin", "offset")
     rests = (
         rows.where("rest > 0")
-        .select("id", F.col("full").alias("piece"), (F.col("full").cast("long") * capacity).alias("start"), F.col("rest").alias("words"), "source", "cluster", F.floor(F.col("salt") * parts).cast("int").alias("part"))
+        .select("id", F.col("full").alias("piece"), (F.col("full").cast("long") * capacity).alias("start"), F.col("rest").alias("words"), "source", "cluster", part.cast("int").alias("part"))
         .groupBy("part").applyInPandas(lambda g: _pack(g, capacity), f"id {kind}, piece int, start long, words int, bin long, offset int")
     )
     whole = rows.where("full > 0").select("id", F.explode(F.sequence(F.lit(0), F.col("full") - 1)).alias("piece")).select(
