@@ -83,6 +83,23 @@ def test_live_reports_equal_batch_with_late_lines(spark, scratch, edge, report,
         assert not os.path.exists(work + "/pairs")
 
 
+@pytest.mark.parametrize("report", ["store_performance", "top_item_by_state"])
+def test_pairs_are_found_across_merges_without_state(spark, scratch, edge, monkeypatch, report):
+    monkeypatch.setattr(live, "MERGE_EVERY", 2)
+    monkeypatch.setattr(live, "KEEP_REPLACED", 0)
+    receipts, items = edge
+    part = lambda df, key, n: df.where(F.abs(F.hash(key)) % 5 == n)
+    for n in range(5):
+        _write(part(receipts, "RECEIPT_ID", n), f"{scratch}/r/c{n}")
+        _write(part(items, "REWARDS_RECEIPT_ID", (n + 3) % 5), f"{scratch}/i/c{n}")
+    for _ in range(2):
+        _run(lambda: live.start_live_report(
+            spark, scratch + "/r/*", scratch + "/i/*", RECEIPT_SCHEMA, ITEM_SCHEMA, scratch + "/live", report=report, months=1, available_now=True))
+    assert rows(live.read_live_report(spark, scratch + "/live")) == rows(REPORTS[report](recent_purchases(receipts, items, 1)))
+    assert sorted(os.listdir(f"{scratch}/live/arrived")) == ["batch-2", "batch-3", "batch-4", "merged-2", "merged-4"]
+    assert not os.path.exists(scratch + "/live/checkpoint/state")
+
+
 @pytest.mark.parametrize("report", ["recent_purchases", "subcategory_contribution"])
 def test_purchases_leave_and_replaced_folders_go(spark, scratch, monkeypatch, report):
     monkeypatch.setattr(live, "KEEP_REPLACED", 1)
