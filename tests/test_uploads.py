@@ -154,3 +154,15 @@ def test_a_column_far_to_the_right_is_read(spark):
     lines = [("uploads/receipts_1.csv", 0, header), ("uploads/receipts_1.csv", 1, "," * 40 + "r41")]
     table = spark.createDataFrame(lines, "file_name string, line_no long, text string")
     assert scan_receipts_typed(table).first().RECEIPT_ID == "r41"
+
+
+def test_upload_files_are_joined_to_their_headers_without_a_shuffle(spark, scratch):
+    from tillroll.sources.uploads import read_upload_files
+
+    for n in range(2):
+        with open(f"{scratch}/receipt_items_{n}.csv", "w") as handle:
+            handle.write("BRAND,REWARDS_RECEIPT_ID\r\n" f"b{n},r{n}\r\n")
+    df = read_upload_files(spark, scratch, "items", infer=False)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan text") == 1 and "hashpartitioning" not in plan
+    assert sorted(tuple(r) for r in df.select("REWARDS_RECEIPT_ID", "BRAND").collect()) == [("r0", "b0"), ("r1", "b1")]

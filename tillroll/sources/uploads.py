@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillroll.operators.intermediate import keep
 from tillroll.schema import ITEM_COLUMNS, ITEM_SCHEMA, RECEIPT_COLUMNS, RECEIPT_SCHEMA
 from tillroll.sources.csv import typed_columns
 
@@ -64,14 +65,21 @@ def lines_with_headers(lines: DataFrame) -> DataFrame:
     line, and the header is null for a file without one. Measuring the headers runs one small job
     when this is called.
     """
-    clean = lines.select("file_name", "line_no", F.regexp_replace("text", r"\r$", "").alias("line"))
-    first = clean.where(F.col("line_no") == 0)
-    headers = first.select("file_name", _fields(F.col("line")).alias("header"))
+    clean = _without_return(lines)
     body = clean.where(F.col("line_no") > 0).withColumn("fields", _fields(F.col("line")))
+    headers = clean.where(F.col("line_no") == 0).select("file_name", "line")
+    return body.join(_headers(headers), "file_name", "left")
+
+
+def _without_return(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("text", F.regexp_replace("text", r"\r$", "")).withColumnRenamed("text", "line")
+
+
+def _headers(first: DataFrame) -> DataFrame:
+    """The fields of each file's first ``line`` as its ``header``, broadcast if they are small enough."""
     size = first.agg(F.sum(F.length("line") + F.length("file_name"))).first()[0] or 0
-    if size <= MAX_BROADCAST_HEADER_CHARS:
-        headers = F.broadcast(headers)
-    return body.join(headers, "file_name", "left")
+    headers = first.withColumn("header", _fields(F.col("line"))).drop("line")
+    return F.broadcast(headers) if size <= MAX_BROADCAST_HEADER_CHARS else headers
 
 
 def parse_upload_lines(lines: DataFrame, columns: Sequence[str], file_marker: str | None = None) -> DataFrame:
@@ -82,8 +90,11 @@ def parse_upload_lines(lines: DataFrame, columns: Sequence[str], file_marker: st
     """
     if file_marker is not None:
         lines = lines.where(F.col("file_name").contains(file_marker))
-    body = lines_with_headers(lines).where(_data_line(F.col("line")) & F.col("header").isNotNull())
-    return bind_by_header(body, columns)
+    return _data_fields(lines_with_headers(lines), columns)
+
+
+def _data_fields(body: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return bind_by_header(body.where(_data_line(F.col("line")) & F.col("header").isNotNull()), columns)
 
 
 def scan_receipts_typed(lines: DataFrame) -> DataFrame:
@@ -98,21 +109,42 @@ def scan_items_typed(lines: DataFrame) -> DataFrame:
     return typed_columns(text, ITEM_SCHEMA, strict=True)
 
 
-def csv_files_as_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """CSV files under ``path`` as upload lines, so that each file is bound by its own header.
+def _file_lines(spark: SparkSession, path: str | list[str]) -> tuple[DataFrame, DataFrame]:
+    """The lines of the files under ``path``, and each file's first one with its ``first_id``.
 
-    ``line_no`` is 0 for a file's first line and 1 for all others. Large files are split over
-    tasks: the first line is the one with the smallest row id in the part that starts the file.
+    Large files are split over tasks: the first line is the one with the smallest row id in the
+    part that starts the file.
     """
     lines = spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("start"),
         F.monotonically_increasing_id().alias("row_id"), F.col("value").alias("text"),
     )
-    first = lines.where("start = 0").groupBy("file_name").agg(F.min("row_id").alias("first_id"))
-    return lines.join(first, "file_name").select(
+    first = lines.where("start = 0").groupBy("file_name").agg(F.min("row_id").alias("first_id"), F.min_by("text", "row_id").alias("text"))
+    return lines, first
+
+
+def csv_files_as_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """CSV files under ``path`` as upload lines, so that each file is bound by its own header.
+
+    ``line_no`` is 0 for a file's first line and 1 for all others.
+    """
+    lines, first = _file_lines(spark, path)
+    return lines.join(first.drop("text"), "file_name").select(
         "file_name", F.when(F.col("row_id") == F.col("first_id"), 0).otherwise(1).cast("long").alias("line_no"), "text")
 
 
+def file_lines_with_headers(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """The CSV files under ``path`` as :func:`lines_with_headers` gives them, without line numbers.
+
+    The first lines are looked up once and kept, so the files are read twice in all, and their lines
+    are not shuffled while the headers can be broadcast.
+    """
+    lines, first = _file_lines(spark, path)
+    headers = _headers(_without_return(keep(first, "upload-headers")))
+    body = _without_return(lines).join(headers, "file_name").where("row_id != first_id")
+    return body.select("file_name", "line", _fields(F.col("line")).alias("fields"), "header")
+
+
 def infer_text_types(text: DataFrame) -> DataFrame:
     """Give each text column the narrowest type all its non-null values read as.
 
@@ -146,5 +178,5 @@ def read_upload_files(spark: SparkSession, path: str | list[str], kind: str, inf
     from the data; otherwise the fixed schema is applied as in :func:`scan_receipts_typed`.
     """
     columns, schema = (RECEIPT_COLUMNS, RECEIPT_SCHEMA) if kind == "receipts" else (ITEM_COLUMNS, ITEM_SCHEMA)
-    text = parse_upload_lines(csv_files_as_lines(spark, path), columns)
+    text = _data_fields(file_lines_with_headers(spark, path), columns)
     return infer_text_types(text) if infer else typed_columns(text, schema, strict=True)
