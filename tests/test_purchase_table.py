@@ -7,8 +7,9 @@ import uuid
 import pytest
 
 from support import rows
+from tillroll.operators import intermediate
 from tillroll.operators.prepare import join_receipt_items
-from tillroll.plans import bucketed
+from tillroll.plans import bucketed, purchase_table
 from tillroll.plans.bucketed import read_bucketed, write_bucketed
 from tillroll.plans.purchases import recent_purchases
 from tillroll.plans.purchase_table import read_purchase_table, refresh_purchase_table
@@ -53,6 +54,22 @@ def test_refresh_rewrites_only_changed_months(spark, scratch, tables):
     assert untouched and untouched.items() <= files(scratch + "/t").items()
 
 
+def test_only_new_purchases_are_written_twice(spark, scratch, tables, monkeypatch):
+    first, second, lines = tables
+    refresh_purchase_table(first, lines, scratch + "/t")
+    kept = []
+
+    def keep(df, label):
+        df = intermediate.keep(df, label)
+        kept.append(df.count() if "RECEIPT_DESCRIPTION" in df.columns else 0)
+        return df
+
+    monkeypatch.setattr(purchase_table, "keep", keep)
+    refresh_purchase_table(second.where("RECEIPT_ID = 'r2'"), lines, scratch + "/t")
+    assert sum(kept) == 2
+    assert read_purchase_table(spark, scratch + "/t").where("MONTH = '2021-01-01'").count() == 3
+
+
 def test_a_stopped_refresh_is_finished_by_the_next(spark, scratch, tables):
     first, second, lines = tables
     refresh_purchase_table(first, lines, scratch + "/t")

@@ -43,7 +43,8 @@ def refresh_purchase_table(receipts: DataFrame, items: DataFrame, path: str) ->
     held = keep(held.distinct(), "held-versions")
     latest = held.groupBy("RECEIPT_ID").agg(F.max("HELD").alias("HELD"))
     scanned = scanned.join(latest, "RECEIPT_ID", "left")
-    new = scanned.where(F.col("HELD").isNull() | (F.col("VERSION") > F.col("HELD"))).drop("HELD", "VERSION")
+    # Kept, so that the join with all lines knows how few receipts are new.
+    new = keep(scanned.where(F.col("HELD").isNull() | (F.col("VERSION") > F.col("HELD"))).drop("HELD", "VERSION"), "new-receipts")
     stale = scanned.select("RECEIPT_ID", F.greatest("VERSION", "HELD").alias("BEST")).join(held, "RECEIPT_ID").where(F.col("HELD") < F.col("BEST"))
     stale = keep(stale.select("RECEIPT_ID", "HELD", "MONTH"), "stale-versions")
 
@@ -53,7 +54,8 @@ def refresh_purchase_table(receipts: DataFrame, items: DataFrame, path: str) ->
     months = [r.MONTH for r in added.select("MONTH").union(stale.select("MONTH")).distinct().collect()]
     if months:
         left = stored.where(F.col("MONTH").isin(months)).withColumn("HELD", F.struct(*VERSION)).join(stale.drop("MONTH"), ["RECEIPT_ID", "HELD"], "left_anti")
-        content = keep(left.select(TABLE_SCHEMA.names).unionByName(added), "changed-months")
+        # Months are replaced only once all is written, so what stays in them is read from the table itself.
+        content = left.select(TABLE_SCHEMA.names).unionByName(added)
         # A month that has lost its last receipt keeps one row without any, as only written months are replaced.
         gone = spark.createDataFrame([(m,) for m in months], "MONTH date").join(content.select("MONTH").distinct(), "MONTH", "left_anti")
         content = content.unionByName(gone, allowMissingColumns=True).hint("rebalance", "MONTH")
