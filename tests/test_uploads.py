@@ -166,3 +166,18 @@ def test_upload_files_are_joined_to_their_headers_without_a_shuffle(spark, scrat
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan text") == 1 and "hashpartitioning" not in plan
     assert sorted(tuple(r) for r in df.select("REWARDS_RECEIPT_ID", "BRAND").collect()) == [("r0", "b0"), ("r1", "b1")]
+
+
+def test_headers_stay_apart_from_data_when_files_are_split_anew(spark, scratch):
+    from tillroll.sources.uploads import read_upload_files
+
+    expected = []
+    for n in range(3):
+        data = [f"{i},f{n}r{i}" for i in range(20 * (n + 1))]
+        with open(f"{scratch}/receipt_items_{n}.csv", "w") as handle:
+            handle.write("\n".join(["ITEM_PRICE,REWARDS_RECEIPT_ID", *data[:5], *["ITEM_PRICE,REWARDS_RECEIPT_ID"] * n, *data[5:]]) + "\n")
+        expected += [line.split(",")[1] for line in data] + ["REWARDS_RECEIPT_ID"] * n
+    session = spark.newSession()
+    df = read_upload_files(session, scratch, "items", infer=False)
+    session.conf.set("spark.sql.files.maxPartitionBytes", "150")
+    assert sorted(row.REWARDS_RECEIPT_ID for row in df.collect()) == sorted(expected)

@@ -11,8 +11,10 @@ execution splits a file holding many lines.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -109,28 +111,32 @@ def scan_items_typed(lines: DataFrame) -> DataFrame:
     return typed_columns(text, ITEM_SCHEMA, strict=True)
 
 
-def _file_lines(spark: SparkSession, path: str | list[str]) -> tuple[DataFrame, DataFrame]:
-    """The lines of the files under ``path``, and each file's first one with its ``first_id``.
+def _number_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``line_no`` 0 for the first line of the part that starts a file, 1 for all others.
 
-    Large files are split over tasks: the first line is the one with the smallest row id in the
-    part that starts the file.
+    A task reads its parts of files one after another, so a first line is one whose file the line
+    before it did not start.
     """
-    lines = spark.read.text(path, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("start"),
-        F.monotonically_increasing_id().alias("row_id"), F.col("value").alias("text"),
-    )
-    first = lines.where("start = 0").groupBy("file_name").agg(F.min("row_id").alias("first_id"), F.min_by("text", "row_id").alias("text"))
-    return lines, first
+    before = None
+    for batch in batches:
+        if batch.num_rows:
+            name, start, text = batch.columns
+            opened = pc.if_else(pc.equal(start, 0), name, pa.scalar(None, name.type))
+            previous = pa.concat_arrays([pa.array([before], name.type), opened[:-1]])
+            first = pc.and_(opened.is_valid(), pc.fill_null(pc.not_equal(opened, previous), True))
+            before = opened[-1].as_py()
+            yield pa.RecordBatch.from_arrays([name, pc.if_else(first, 0, 1).cast(pa.int64()), text], ["file_name", "line_no", "text"])
 
 
 def csv_files_as_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """CSV files under ``path`` as upload lines, so that each file is bound by its own header.
 
-    ``line_no`` is 0 for a file's first line and 1 for all others.
+    ``line_no`` is 0 for a file's first line and 1 for all others. Large files are split over tasks,
+    and however they are split, the first lines stay the same.
     """
-    lines, first = _file_lines(spark, path)
-    return lines.join(first.drop("text"), "file_name").select(
-        "file_name", F.when(F.col("row_id") == F.col("first_id"), 0).otherwise(1).cast("long").alias("line_no"), "text")
+    return spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("start"), F.col("value").alias("text"),
+    ).mapInArrow(_number_lines, "file_name string, line_no long, text string")
 
 
 def file_lines_with_headers(spark: SparkSession, path: str | list[str]) -> DataFrame:
@@ -139,9 +145,10 @@ def file_lines_with_headers(spark: SparkSession, path: str | list[str]) -> DataF
     The first lines are looked up once and kept, so the files are read twice in all, and their lines
     are not shuffled while the headers can be broadcast.
     """
-    lines, first = _file_lines(spark, path)
+    lines = csv_files_as_lines(spark, path)
+    first = lines.where("line_no = 0").select("file_name", "text").dropDuplicates(["file_name"])
     headers = _headers(_without_return(keep(first, "upload-headers")))
-    body = _without_return(lines).join(headers, "file_name").where("row_id != first_id")
+    body = _without_return(lines.where("line_no > 0")).join(headers, "file_name")
     return body.select("file_name", "line", _fields(F.col("line")).alias("fields"), "header")
 
 
