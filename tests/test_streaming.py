@@ -1,11 +1,13 @@
 """Streaming ingestion and live reports end where the batch queries are, across restarts."""
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from support import rows
+from tillroll.operators.prepare import fill_state, join_receipt_items
 from tillroll.plans import reports as R
 from tillroll.plans.purchases import recent_purchases
 from tillroll.schema import ITEM_SCHEMA, PURCHASE_COLUMNS, PURCHASE_SCHEMA, RECEIPT_SCHEMA
@@ -100,6 +102,26 @@ def test_pairs_are_found_across_merges_without_state(spark, scratch, edge, monke
     assert not os.path.exists(scratch + "/live/checkpoint/state")
 
 
+def test_new_lines_are_read_once(spark, scratch, edge):
+    receipts, items = edge
+    on_batch = live.LiveReport(scratch, "top_item_by_state", months=1)
+    arriving = live.arriving_rows(receipts, items, "top_item_by_state")
+    on_batch(on_batch.pair(spark, arriving.where("SIDE = 'lines'"), 0), 0)
+    assert live.read_progress(spark, scratch).anchor_micros is None
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    try:
+        pairs = on_batch.pair(spark, arriving, 1)
+        plan = pairs._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    scans = [line for line in plan.splitlines() if "FileScan" in line and re.search(r"SIDE#\d+ = lines", line)]
+    assert sum("/batch-1" in line for line in scans) == 1 and sum("/batch-0" in line for line in scans) == 1
+    # All lines came twice, so every pair is found twice.
+    columns = live.report_columns("top_item_by_state")
+    expected = rows(join_receipt_items(fill_state(receipts), items).where("RECEIPT_PURCHASE_DATE IS NOT NULL").select(*columns))
+    assert rows(pairs) == sorted(expected * 2, key=repr)
+
+
 @pytest.mark.parametrize("report", ["recent_purchases", "subcategory_contribution"])
 def test_purchases_leave_and_replaced_folders_go(spark, scratch, monkeypatch, report):
     monkeypatch.setattr(live, "KEEP_REPLACED", 1)
