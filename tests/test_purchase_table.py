@@ -5,6 +5,7 @@ import os
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from support import rows
 from tillroll.operators import intermediate
@@ -70,6 +71,25 @@ def test_only_new_purchases_are_written_twice(spark, scratch, tables, monkeypatc
     assert read_purchase_table(spark, scratch + "/t").where("MONTH = '2021-01-01'").count() == 3
 
 
+def test_receipts_that_are_all_new_are_stored_once(spark, scratch, tables, monkeypatch):
+    first, second, lines = tables
+    kept = []
+    monkeypatch.setattr(purchase_table, "keep", lambda df, label: kept.append(label) or intermediate.keep(df, label))
+    refresh_purchase_table(first, lines, scratch + "/t")
+    assert refresh_purchase_table(second.where("RECEIPT_ID = 'r7'"), lines, scratch + "/t") == [datetime.date(2021, 4, 1)]
+    assert kept == ["scanned", "held-versions", "new-purchases"] * 2
+    assert read_purchase_table(spark, scratch + "/t").count() == 7
+
+
+def test_a_month_that_only_loses_receipts_is_written_without_them(spark, scratch, tables):
+    first, second, lines = tables
+    refresh_purchase_table(first, lines, scratch + "/t")
+    # r6 leaves March, where r4 stays; r3 was the only one of February.
+    undated = second.where("RECEIPT_ID IN ('r3', 'r6')").withColumn("RECEIPT_PURCHASE_DATE", F.lit(None).cast("timestamp"))
+    assert refresh_purchase_table(undated, lines, scratch + "/t") == [datetime.date(2021, 2, 1), datetime.date(2021, 3, 1)]
+    assert [r[0] for r in rows(read_purchase_table(spark, scratch + "/t").select("RECEIPT_ID"))] == ["r1", "r2", "r2", "r4"]
+
+
 def test_a_stopped_refresh_is_finished_by_the_next(spark, scratch, tables):
     first, second, lines = tables
     refresh_purchase_table(first, lines, scratch + "/t")
