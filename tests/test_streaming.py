@@ -102,6 +102,21 @@ def test_pairs_are_found_across_merges_without_state(spark, scratch, edge, monke
     assert not os.path.exists(scratch + "/live/checkpoint/state")
 
 
+def test_store_performance_keeps_one_line_for_each_receipt(spark, scratch, edge):
+    receipts, items = edge
+    receipts = receipts.unionByName(receipts)  # repeated ids still multiply
+    items = items.withColumn("ITEM_PRICE", F.when(F.col("REWARDS_RECEIPT_ID") != "r01", F.col("ITEM_PRICE")))
+    arriving = live.arriving_rows(receipts, items, "store_performance")
+    on_batch = live.LiveReport(scratch, "store_performance", months=1)
+    on_batch(on_batch.pair(spark, arriving, 0), 0)
+    kept = spark.read.parquet(f"{scratch}/arrived/batch-0")
+    heads = [c for c in arriving.columns if c not in ("ITEM_PRICE", "DISCOUNTED_PRICE")]
+    assert rows(kept.where("SIDE = 'receipts'").select(heads)) == rows(arriving.where("SIDE = 'receipts'").select(heads))
+    lines = kept.where("SIDE = 'lines'").select("REWARDS_RECEIPT_ID")
+    assert rows(lines) == rows(items.where("REWARDS_RECEIPT_ID IS NOT NULL").select("REWARDS_RECEIPT_ID").distinct())
+    assert rows(live.read_live_report(spark, scratch)) == rows(R.store_performance(recent_purchases(receipts, items, 1)))
+
+
 def test_new_lines_are_read_once(spark, scratch, edge):
     receipts, items = edge
     on_batch = live.LiveReport(scratch, "top_item_by_state", months=1)

stream_store_performance: sum the lines of a receipt as they arrive

Symptom: every batch read and joined all single lines that came before it, though the report needs only their sums.
Evidence: on 116 thousand receipts with 430 thousand lines in six batches, event logs show 7.73 million rows read, most of them to write the source files, 109 MB shuffled and 39.6 CPU seconds.
Fix: lines are summed by receipt while a batch is stored, so later batches read and join one line for each receipt.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1600 -> 1186 s, shuffle 12.08 -> 9.35 GB, spill 0.00 -> 0.00 GB, read 13.97 -> 10.51 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 336 -> 294 MB; at 6 GB of input CPU 6435 -> 4766 s, shuffle 73.14 -> 56.08 GB, spill 0.00 -> 0.00 GB, read 84.19 -> 62.80 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 302 -> 537 MB; with hot keys, at 1 GB of input CPU 1433 -> 1235 s, shuffle 11.95 -> 9.20 GB, spill 0.00 -> 0.00 GB, read 13.80 -> 10.33 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 336 -> 302 MB.

@@ -88,6 +88,17 @@ def arriving_rows(receipts: DataFrame, items: DataFrame, report: str) -> DataFra
     return heads.withColumn("SIDE", F.lit("receipts")).unionByName(lines.withColumn("SIDE", F.lit("lines")), allowMissingColumns=True)
 
 
+def with_receipt_sums(rows: DataFrame) -> DataFrame:
+    """Arriving rows with one line for each receipt, whose prices are the sums of its whole prices.
+
+    Receipts stay as they are, repeated ones too: each has a number of its own while lines are summed.
+    """
+    prices = ("ITEM_PRICE", "DISCOUNTED_PRICE")
+    numbered = rows.withColumn("NUMBER", F.when(F.col("SIDE") == "receipts", F.monotonically_increasing_id()))
+    sums = numbered.groupBy(*(c for c in numbered.columns if c not in prices)).agg(*(F.sum(whole_units(F.col(c))).alias(c) for c in prices))
+    return sums.select(*rows.columns).sortWithinPartitions("SIDE")
+
+
 def report_columns(report: str) -> tuple[str, ...]:
     """The columns of the pairs that a report needs."""
     if report == RECENT_PURCHASES:
@@ -145,7 +156,7 @@ def _added(batch: DataFrame, report: str, table: str) -> DataFrame:
     if report == "subcategory_contribution":
         batch = batch.where(F.col("STORE_NAME").isNotNull())
     day = F.date_from_unix_date(F.floor(F.unix_micros("RECEIPT_PURCHASE_DATE") / F.lit(_DAY_MICROS)).cast("int"))
-    # Sums of single lines: they are added up when the table is merged or read.
+    # Sums of single lines or receipts: they are added up when the table is merged or read.
     return batch.select(
         *keys, day.alias("PURCHASE_DAY"), "RECEIPT_PURCHASE_DATE",
         whole_units(F.col("ITEM_PRICE")).alias("LIST_SALES"), whole_units(F.col("DISCOUNTED_PRICE")).alias("DISCOUNTED_SALES"),
@@ -244,6 +255,9 @@ class LiveReport:
     def pair(self, spark: SparkSession, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store the arriving rows of a batch and return the pairs that they complete, read by ``spark``."""
         folder = f"{self.work}/{ARRIVED}"
+        if self.report == "store_performance":
+            # It needs nothing else of a line, so every later batch has fewer lines to read and join.
+            rows = with_receipt_sums(rows)
         anchor = read_progress(spark, self.work, before=batch_id).anchor_micros
         start = None if anchor is None else window_start_micros(anchor, self.months)
 
